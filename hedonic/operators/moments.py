@@ -64,13 +64,16 @@ class Moments:
         return Moments(self.gram + other.gram)
 
 
-def _partial_gram_fn(design: Design, n_inputs: list[str]):
+def _partial_gram_fn(design: Design):
+    """A self-contained partition function (it captures only plain tuples,
+    so Python workers need nothing but NumPy and pandas to run it)."""
     offsets = []
     pos = 1
     for b in design.blocks:
         offsets.append((b.kind, pos, b.width))
         pos += b.width
     product_pos = pos
+    n_products = len(design.products)
     d = design.width + 2
     iu = np.triu_indices(d)
     cells = (iu[0] * d + iu[1]).astype(np.int32)
@@ -91,7 +94,7 @@ def _partial_gram_fn(design: Design, n_inputs: list[str]):
                 z[rows, start + idx[ok].astype(np.int64)] = 1.0
             else:
                 z[:, start] = col.to_numpy(dtype="float64", na_value=np.nan)
-        for j in range(len(design.products)):
+        for j in range(n_products):
             z[:, product_pos + j] = pdf[f"p{j}"].to_numpy(dtype="float64", na_value=np.nan)
         z[:, -1] = pdf["_y"].to_numpy(dtype="float64", na_value=np.nan)
         return z
@@ -129,7 +132,7 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     for c in numeric:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
     frame = frame.where(cond)
-    fn, d = _partial_gram_fn(design, frame.columns)
+    fn, d = _partial_gram_fn(design)
     partials = frame.mapInPandas(fn, "_g string, cell int, value double")
     merged = partials.groupBy("_g", "cell").agg(F.sum("value").alias("value"))
     out: dict[str, Moments] = {}

@@ -31,30 +31,30 @@ from hedonic.operators.records import latest_records
 from hedonic.sources import tables as T
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for lineage cuts and job outputs.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise the
+    SparkContext's checkpoint folder; otherwise a folder under the SQL
+    warehouse, which a cluster keeps on shared storage.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return warehouse.rstrip("/") + "/_hedonic"
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared checkpoint folder for a job's outputs."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    return "/".join([base.rstrip("/"), *parts, uuid.uuid4().hex])
+    return "/".join([checkpoint_dir(spark).rstrip("/"), *parts, uuid.uuid4().hex])
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused input when a checkpoint folder is set."""
+    """Cut the lineage of a reused input by checkpointing it to shared storage."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        base = checkpoint_dir(spark)
-        if not base:
-            return df
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "lineage"))
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_dir(spark), "lineage"))
     return df.checkpoint(eager=True)
 
 
