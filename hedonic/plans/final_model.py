@@ -201,10 +201,11 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     return reloaded.transform(rows).select("order_no", "prediction")
 
 
-def listing_frame(d: SaleData, design: Design) -> DataFrame:
-    """Listings repaired like clean rows, keeping those with every numeric
-    term of ``design`` present (products need both factors' values)."""
-    listings = prepare_listings(d.table(T.LISTINGS), d.roles)
+def listing_frame_from(listings: DataFrame, roles: T.Roles, design: Design) -> DataFrame:
+    """Listings repaired like clean rows (tokens to null, absent labels),
+    keeping those with every numeric term of ``design`` present; a product
+    also needs its categorical factor to be a fitted level."""
+    prepared = prepare_listings(listings, roles)
     needed = set()
     for b in design.blocks:
         if b.kind == "numeric":
@@ -220,7 +221,11 @@ def listing_frame(d: SaleData, design: Design) -> DataFrame:
             conds.append(F.col(name).isNotNull())
     if "year_built" in needed or "year_remod_add" in needed:
         conds.append(F.col("yr_sold").isNotNull())
-    return listings.where(reduce(lambda a, b: a & b, conds, F.lit(True)))
+    return prepared.where(reduce(lambda a, b: a & b, conds, F.lit(True)))
+
+
+def listing_frame(d: SaleData, design: Design) -> DataFrame:
+    return listing_frame_from(d.table(T.LISTINGS), d.roles, design)
 
 
 def score_pending_sales(spark: SparkSession, data_dir: str) -> DataFrame:

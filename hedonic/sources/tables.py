@@ -75,8 +75,8 @@ class Roles:
         out: dict[str, tuple[str, list[str]]] = {}
         for a in self.attributes:
             if a.structure:
-                size, cols = out.get(a.structure, (a.size_column, []))
-                out[a.structure] = (size, cols + [a.name])
+                size, cols = out.get(a.structure, (None, []))
+                out[a.structure] = (size or a.size_column, cols + [a.name])
         return out
 
     def absent_labels(self, structural: bool | None = None) -> dict[str, str]:
