@@ -159,6 +159,14 @@ def design_inputs(df: DataFrame, design: Design) -> list[Column]:
     return cols
 
 
+def _one_hot_block(idx: Column, width: int) -> Column:
+    """k-1 slots with 1.0 at the row's index; unseen or missing sets none."""
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda i: F.coalesce((idx == i).cast("double"), F.lit(0.0)),
+    )
+
+
 def feature_array(df: DataFrame, design: Design) -> Column:
     """Dense feature vector: one-hot blocks (k-1 slots, unseen or missing
     level all zero) then numerics and products, as array<double>."""
@@ -167,13 +175,7 @@ def feature_array(df: DataFrame, design: Design) -> Column:
         if b.kind == "categorical":
             if b.width == 0:
                 continue
-            idx = index_expr(df, b.name, b.levels)
-            parts.append(
-                F.transform(
-                    F.sequence(F.lit(0), F.lit(b.width - 1)),
-                    lambda i, idx=idx: F.coalesce((idx == i).cast("double"), F.lit(0.0)),
-                )
-            )
+            parts.append(_one_hot_block(index_expr(df, b.name, b.levels), b.width))
         else:
             parts.append(F.array(F.col(b.name).cast("double")))
     for a, c in design.products:
