@@ -4,14 +4,13 @@ the current records and the clean modelling table.
 ``SaleData`` builds each input lazily and once per job.  Inputs reused by
 several passes of a job (the clean table feeds the level dictionary, the
 moment aggregation and scoring) are cut from their lineage with
-``checkpoint`` into the cluster's shared checkpoint folder when one is
-configured, so a lost executor never forces the latest-version shuffle to
-be recomputed from the raw feed.
+a Parquet table written into the cluster's shared checkpoint folder, so a
+lost executor never forces the latest-version shuffle to be recomputed
+from the raw feed.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from functools import cached_property
 
@@ -50,12 +49,14 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark).rstrip("/"), *parts, uuid.uuid4().hex])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused input by checkpointing it to shared storage."""
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Cut the lineage of a reused input: write it as a Parquet table in the
+    shared checkpoint folder and read it back.  Later passes then prune to
+    the columns they use and survive the loss of any executor."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_dir(spark), "lineage"))
-    return df.checkpoint(eager=True)
+    path = workspace(spark, "lineage", name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 class SaleData:
@@ -94,7 +95,7 @@ class SaleData:
     def clean(self) -> DataFrame:
         """The clean modelling table, all sale columns and types."""
         df = self.stages[-1]
-        return materialize(df) if self.reuse else df
+        return materialize(df, "clean") if self.reuse else df
 
     @cached_property
     def frame(self) -> DataFrame:
