@@ -53,7 +53,7 @@ def csv_sink_run(spark: SparkSession, data_dir: str) -> DataFrame:
     model = PriceModel(SaleData(spark, data_dir))
     table = M.coefficient_table(spark, model.design, model.ols)
     path = write_run(table, workspace(spark, "runs"), "run_ols")
-    return csv_io.read_csv(spark, path, RUN_SCHEMA, header=False)
+    return csv_io.read_csv(spark, path, RUN_SCHEMA, header=False, empty_is_null=False)
 
 
 def run_parts_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """CSV and Parquet readers and writers for sale tables and run outputs.
 
 CSV is written and read with explicit options so a round trip keeps every
-value: leading and trailing blanks are preserved, an empty string is
-quoted (and so stays a string) while a null is an empty field, and
-timestamps keep their microseconds.  Files are always read with a declared
+value: leading and trailing blanks are preserved and timestamps keep their
+microseconds.  A null is written as an empty field; delivered files use an
+empty field for "missing", so the default reader returns it as null, and
+tables without nulls can be read keeping empty text as ''.  Files are always read with a declared
 schema built from the role spec; inference is only offered for files
 whose schema is unknown.
 """
@@ -53,10 +54,20 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", header).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read CSV with a declared schema; an empty field is null, a quoted
-    empty string stays ''."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("header", header).schema(schema).csv(path)
+# Null token for tables that hold no nulls but may hold empty strings.
+NEVER_NULL = "\\N"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
+             empty_is_null: bool = True) -> DataFrame:
+    """Read CSV with a declared schema.  By default an empty field is null
+    (as delivered files spell a missing value); with ``empty_is_null`` off,
+    empty text stays '' (for tables that hold no nulls, such as run
+    coefficient tables)."""
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", header).schema(schema)
+    if not empty_is_null:
+        reader = reader.option("nullValue", NEVER_NULL)
+    return reader.csv(path)
 
 
 def read_delivered_csv(spark: SparkSession, path: str, roles: Roles, columns: list[str] | None = None) -> DataFrame:
@@ -76,6 +87,7 @@ def read_run_parts(spark: SparkSession, root: str, schema: T.StructType, pattern
     df = (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("header", False)
+        .option("nullValue", NEVER_NULL)
         .schema(schema)
         .csv(f"{root.rstrip('/')}/{pattern}")
     )
