@@ -123,7 +123,7 @@ def structure_violation(df: DataFrame, size: str, descriptors: list[str]) -> Col
     return (F.col(size) > 0) & _any([missing(df, c) for c in descriptors])
 
 
-def clean_stages(sales: DataFrame, roles: Roles) -> list[DataFrame]:
+def clean_stages(sales: DataFrame, roles: Roles, current: DataFrame | None = None) -> list[DataFrame]:
     """The repair recipe, one DataFrame per stage.
 
     Stage 0 is the latest delivery per sale with NA and '' as null; stage k
@@ -135,13 +135,14 @@ def clean_stages(sales: DataFrame, roles: Roles) -> list[DataFrame]:
       5 zero missing basement baths where there is no basement
       6 drop basements with a missing descriptor, then label 'No Basement'
       7 drop rows missing any modelled column
+    ``current`` may pass stage 0 already computed (e.g. materialized).
     """
     structures = roles.structures()
     garage_size, garage_cols = structures.get("garage", ("garage_area", []))
     basement_size, basement_cols = structures.get("basement", (BASEMENT_TOTAL, []))
     absent = roles.absent_labels()
 
-    s0 = tokens_to_null(latest_records(sales))
+    s0 = current if current is not None else tokens_to_null(latest_records(sales))
     s1 = exclude_value(s0, "garage_yr_blt", IMPOSSIBLE_GARAGE_YEAR)
     s2 = fill_constants(s1, roles.absent_labels(structural=False))
     s3 = fill_constants(

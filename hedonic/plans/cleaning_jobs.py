@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hedonic.functions.columns import tokens_to_null
 from hedonic.operators import cleaning as C
 from hedonic.operators import quality as Q
-from hedonic.plans.context import SaleData
+from hedonic.plans.context import SaleData, materialize
 
 
 def exclude_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +134,15 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and nulls per column after each step of the repair recipe."""
+    """Rows and nulls per column after each step of the repair recipe.
+
+    Stage 0 (latest delivery per sale, tokens as null) is written once to
+    the shared checkpoint folder, so the eight stage profiles share one
+    latest-version shuffle instead of repeating it."""
     d = SaleData(spark, data_dir, reuse=False)
+    stage0 = materialize(tokens_to_null(d.current), "stage0")
     parts = []
-    for k, stage in enumerate(d.stages):
+    for k, stage in enumerate(C.clean_stages(d.sales, d.roles, current=stage0)):
         prof = Q.null_profile(stage, only_missing=False)
         parts.append(prof.select(F.lit(k).alias("stage"), "column_name", "n_rows", "n_missing"))
     out = reduce(DataFrame.unionByName, parts)

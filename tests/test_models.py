@@ -118,3 +118,18 @@ def test_product_terms_use_level_index(spark, sf_tiny):
     out = FJ.product_terms(spark, sf_tiny).join(d.clean.select("order_no", "gr_liv_area", "land_contour"), "order_no").collect()
     for r in out[:200]:
         assert r.gr_liv_area_x_land_contour == pytest.approx(r.gr_liv_area * levels.index(r.land_contour))
+
+
+def test_stage_profile_laws(spark, sf_small):
+    from hedonic.plans import cleaning_jobs as CJ
+
+    prof = CJ.null_profile_by_stage(spark, sf_small).collect()
+    rows_by_stage = {}
+    for r in prof:
+        rows_by_stage.setdefault(r.stage, set()).add(r.n_rows)
+    counts = [rows_by_stage[k].pop() for k in sorted(rows_by_stage)]
+    assert counts == sorted(counts, reverse=True)
+    d = SaleData(spark, sf_small, reuse=False)
+    assert counts[-1] == d.clean.count()
+    modelled = set(d.roles.modelled)
+    assert all(r.n_missing == 0 for r in prof if r.stage == 7 and r.column_name in modelled)
