@@ -147,7 +147,8 @@ def term_value(df: DataFrame, design: Design, name: str) -> Column:
 
 def design_inputs(df: DataFrame, design: Design) -> list[Column]:
     """Compact per-row inputs of the design: one int index per categorical
-    block and one double per numeric or product term, named ``t<i>``."""
+    block and one double per numeric or product term, named ``t<i>`` and
+    ``p<j>``.  Use ``design_frame`` when the design has many products."""
     cols = []
     for i, b in enumerate(design.blocks):
         if b.kind == "categorical":
@@ -159,6 +160,34 @@ def design_inputs(df: DataFrame, design: Design) -> list[Column]:
     return cols
 
 
+def design_frame(df: DataFrame, design: Design, keep: list[Column | str] = ()) -> DataFrame:
+    """``keep`` plus the design inputs ``t<i>`` / ``p<j>``.
+
+    Each term's value (a level index or a numeric) is computed once in a
+    first projection and products are formed from those columns, so 190
+    products do not repeat 380 level lookups per row."""
+    names = [b.name for b in design.blocks]
+    for a, c in design.products:
+        names += [t for t in (a, c) if t not in names]
+    base_cols = []
+    for k, name in enumerate(names):
+        blk = next((b for b in design.blocks if b.name == name), None)
+        if blk is not None and blk.kind == "categorical":
+            base_cols.append(index_expr(df, name, blk.levels).alias(f"_b{k}"))
+        else:
+            base_cols.append(F.col(name).cast("double").alias(f"_b{k}"))
+    keep_cols = [F.col(c) if isinstance(c, str) else c for c in keep]
+    base = df.select(*keep_cols, *base_cols)
+    keep_names = base.columns[: len(keep_cols)]
+    pos = {n: k for k, n in enumerate(names)}
+    outs = [F.col(f"_b{pos[b.name]}").alias(f"t{i}") for i, b in enumerate(design.blocks)]
+    outs += [
+        (F.col(f"_b{pos[a]}").cast("double") * F.col(f"_b{pos[c]}").cast("double")).alias(f"p{j}")
+        for j, (a, c) in enumerate(design.products)
+    ]
+    return base.select(*keep_names, *outs)
+
+
 def _one_hot_block(idx: Column, width: int) -> Column:
     """k-1 slots with 1.0 at the row's index; unseen or missing sets none."""
     return F.transform(

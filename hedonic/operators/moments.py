@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.operators.features import Design, design_inputs
+from hedonic.operators.features import Design, design_frame
 
 
 @dataclass
@@ -124,8 +124,9 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     enter a least-squares fit); a missing or unseen level gives an
     all-zero block, as in scoring.
     """
-    inputs = design_inputs(df, design)
-    frame = df.select(F.col(group).cast("string").alias("_g"), *inputs, F.col(label).cast("double").alias("_y"))
+    frame = design_frame(
+        df, design, keep=[F.col(group).cast("string").alias("_g"), F.col(label).cast("double").alias("_y")]
+    )
     numeric = [c for c, b in zip([f"t{i}" for i in range(len(design.blocks))], design.blocks) if b.kind != "categorical"]
     numeric += [f"p{j}" for j in range(len(design.products))] + ["_y"]
     cond = F.lit(True)

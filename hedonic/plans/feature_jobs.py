@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hedonic.functions.columns import split_label
 from hedonic.operators.cleaning import prepare_listings
 from hedonic.operators.features import (
+    design_frame,
     feature_array,
     log_label as add_log_label,
     one_hot_long,
@@ -93,13 +94,13 @@ def product_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairwise_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 190 pairwise products of the selected attributes, in long form."""
     d = SaleData(spark, data_dir)
-    design = d.design_for(SELECTED_ATTRIBUTES)
-    df = with_ages(d.clean)
+    pairs = pairwise(SELECTED_ATTRIBUTES)
+    design = d.design_for(SELECTED_ATTRIBUTES, pairs)
+    frame = design_frame(with_ages(d.clean), design, keep=["order_no"])
     structs = [
-        F.struct(F.lit(f"{a}*{b}").alias("product"), (term_value(df, design, a) * term_value(df, design, b)).alias("value"))
-        for a, b in pairwise(SELECTED_ATTRIBUTES)
+        F.struct(F.lit(f"{a}*{b}").alias("product"), F.col(f"p{j}").alias("value")) for j, (a, b) in enumerate(pairs)
     ]
-    return df.select("order_no", F.explode(F.array(*structs)).alias("_p")).select("order_no", "_p.*")
+    return frame.select("order_no", F.explode(F.array(*structs)).alias("_p")).select("order_no", "_p.*")
 
 
 def log_label(spark: SparkSession, data_dir: str) -> DataFrame:

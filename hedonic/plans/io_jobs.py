@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hedonic.operators import modeling as M
 from hedonic.plans.context import SaleData, workspace
@@ -19,13 +18,8 @@ from hedonic.sources import csv_io
 from hedonic.sources import ingest as I
 from hedonic.sources import tables as TB
 
-RUN_SCHEMA = T.StructType(
-    [
-        T.StructField("variable", T.StringType()),
-        T.StructField("level", T.StringType()),
-        T.StructField("coefficient", T.DoubleType()),
-    ]
-)
+RUN_SCHEMA = csv_io.RUN_SCHEMA
+write_run = csv_io.write_run
 
 
 def csv_sink_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +31,6 @@ def csv_sink_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, path, csv_io.declared_schema(d.roles, d.clean.columns))
 
 
-def write_run(table: DataFrame, root: str, run: str, parts: int | None = None) -> str:
-    """Write a coefficient table's variable, level and coefficient without a
-    header to ``root/run``; fails when the run folder exists."""
-    out = table.select("variable", "level", "coefficient")
-    if parts:
-        out = out.repartition(parts)
-    path = f"{root.rstrip('/')}/{run}"
-    csv_io.write_csv(out, path, header=False, mode="errorifexists")
-    return path
-
-
 def csv_sink_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the least-squares coefficient table to a new run folder and read it back."""
     model = PriceModel(SaleData(spark, data_dir))

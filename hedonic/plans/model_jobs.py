@@ -20,7 +20,8 @@ from hedonic.operators import modeling as M
 from hedonic.operators import solvers as S
 from hedonic.operators.features import Design
 from hedonic.operators.moments import Moments, moment_matrices
-from hedonic.plans.context import SaleData
+from hedonic.plans.context import SaleData, workspace
+from hedonic.sources import csv_io
 
 # Default penalty settings: lambda 1.3 for the lasso; lambda 0.4 with
 # alpha 0.9 for the elastic net.
@@ -281,6 +282,8 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     best = min(valid, key=lambda r: (r[2], r[0], r[1])) if valid else None
     out = [(lam, alpha, mse, best is not None and (lam, alpha) == best[:2]) for lam, alpha, mse in sorted(rows)]
     if best is not None:
+        # keep the chosen pair's refit on all training rows as a coefficient table
         refit = S.elastic_net(f0 + f1, best[0], best[1])
-        d.chosen_model = (best[0], best[1], refit)
+        csv_io.write_run(M.coefficient_table(spark, design, refit), workspace(spark, "cross_validate"),
+                         f"run_{best[0]}_{best[1]}")
     return spark.createDataFrame(out, "reg_param double, elastic_net_param double, avg_mse double, is_best boolean")

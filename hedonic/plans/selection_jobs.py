@@ -14,7 +14,8 @@ from hedonic.operators import modeling as M
 from hedonic.operators import selection as Sel
 from hedonic.operators.features import Design, pairwise, product_name
 from hedonic.operators.moments import Moments, moment_matrices
-from hedonic.plans.context import SaleData
+from hedonic.plans.context import SaleData, workspace
+from hedonic.sources import csv_io
 
 STEP_SCHEMA = "step int, term string, r2_before double, r2_after double"
 
@@ -55,9 +56,12 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Greedy attribute selection from the intercept-only model."""
+    """Greedy attribute selection from the intercept-only model; the refit of
+    the selected terms is kept as a coefficient table."""
     s = AttributeSearch(SaleData(spark, data_dir))
-    trace, _ = s.run()
+    trace, chosen = s.run()
+    kept = M.coefficient_table(spark, s.data.design_for(chosen), s.model_fit)
+    csv_io.write_run(kept, workspace(spark, "forward_select"), "selected")
     return spark.createDataFrame([(t.step, t.term, t.r2_before, t.r2_after) for t in trace], STEP_SCHEMA)
 
 

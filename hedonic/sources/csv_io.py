@@ -93,3 +93,23 @@ def read_run_parts(spark: SparkSession, root: str, schema: T.StructType, pattern
     )
     run = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     return df.select(run.alias("run"), *schema.fieldNames())
+
+
+RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("variable", T.StringType()),
+        T.StructField("level", T.StringType()),
+        T.StructField("coefficient", T.DoubleType()),
+    ]
+)
+
+
+def write_run(table: DataFrame, root: str, run: str, parts: int | None = None) -> str:
+    """Write a coefficient table's variable, level and coefficient without a
+    header to ``root/run``; fails when the run folder exists."""
+    out = table.select("variable", "level", "coefficient")
+    if parts:
+        out = out.repartition(parts)
+    path = f"{root.rstrip('/')}/{run}"
+    write_csv(out, path, header=False, mode="errorifexists")
+    return path
