@@ -28,6 +28,28 @@ CONSTANT_TOL = 1e-12
 RCOND = 1e-10
 
 
+# Smallest squared Cholesky pivot, relative to the largest, for which a
+# system is solved directly; below it the minimum-norm solve is used.
+PIVOT_RATIO = 1e-8
+
+
+def solve_symmetric(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Solve a symmetric positive semi-definite system.
+
+    A well-conditioned system is solved directly after a Cholesky check;
+    a singular or nearly singular one gets the minimum-norm least-squares
+    solution (singular values below ``RCOND`` of the largest dropped)."""
+    if a.shape[0] == 0:
+        return np.zeros(0)
+    try:
+        piv = np.diag(np.linalg.cholesky(a)) ** 2
+        if piv.min() > PIVOT_RATIO * piv.max():
+            return np.linalg.solve(a, b)
+    except np.linalg.LinAlgError:
+        pass
+    return np.linalg.lstsq(a, b, rcond=RCOND)[0]
+
+
 @dataclass
 class LinearFit:
     intercept: float
@@ -52,7 +74,7 @@ def ols(moments: Moments) -> LinearFit:
             d = np.sqrt(np.diag(cxx)[u])
             a = cxx[np.ix_(u, u)] / np.outer(d, d)
             b = cxy[u] / d
-            w = np.linalg.lstsq(a, b, rcond=RCOND)[0]
+            w = solve_symmetric(a, b)
             coef[u] = w / d
     intercept = my - float(mx @ coef) if n > 0 else float("nan")
     return LinearFit(intercept, coef)
@@ -83,7 +105,7 @@ def _feature_sign(q: np.ndarray, r: np.ndarray, l1: float, w0: np.ndarray | None
             theta[j] = np.sign(g[j])
         idx = np.flatnonzero(active)
         cur = w[idx]
-        target = np.linalg.lstsq(q[np.ix_(idx, idx)], r[idx] - l1 * theta[idx], rcond=RCOND)[0]
+        target = solve_symmetric(q[np.ix_(idx, idx)], r[idx] - l1 * theta[idx])
         step = target - cur
         candidates = [target]
         crossing = (np.sign(target) != theta[idx]) & (step != 0)
