@@ -4,11 +4,14 @@ Every job reads its feed as a file stream with a declared schema and keeps
 its progress in a checkpoint folder, so a stop and restart resumes where
 it stopped.  Sinks are written by ``foreachBatch`` as idempotent steps:
 
-* a keyed table is stored as versions ``v=<batch>``; batch k merges its
-  rows into the newest version committed before k and writes version k
-  (overwriting a half-written attempt), then records k in a commit log.
-  Replaying a batch after a restart therefore rewrites the same version
-  from the same inputs, and no delivery is applied twice in effect;
+* a keyed table is stored in hash buckets of its key, each bucket as
+  versions ``v=<batch>/bucket=<b>``; batch k merges its rows into the
+  newest versions committed before k of only the buckets its keys fall in,
+  writes version k of those buckets (overwriting a half-written attempt),
+  then records (k, bucket) in a commit log.  Replaying a batch after a
+  restart rewrites the same version from the same inputs, so no delivery is
+  applied twice in effect, and a micro-batch costs its own rows plus the
+  buckets it touches, not the whole table;
 * appended outputs are written per batch to ``batch=<k>`` with overwrite.
 
 No watermark is set: a delivery is never dropped for being late, however
@@ -28,35 +31,52 @@ from hedonic.plans.final_model import fit_final_model, listing_frame_from
 from hedonic.sources import tables as T
 
 
-class VersionedTable:
-    """A table stored as committed versions under one folder."""
+class BucketedTable:
+    """A keyed table stored as per-bucket committed versions under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: str = "order_no", buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
 
-    def _commits(self) -> DataFrame | None:
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+
+    def _latest(self, before: int | None, only: list[int] | None = None) -> list[tuple[int, int]]:
         try:
-            return self.spark.read.parquet(f"{self.path}/_commits")
+            commits = self.spark.read.parquet(f"{self.path}/_commits")
         except Exception:  # no commit yet
-            return None
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
+            return []
         if before is not None:
             commits = commits.where(F.col("version") < before)
-        row = commits.agg(F.max("version").alias("v")).first()
-        return row["v"] if row else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        v = self.latest_version(before)
-        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{self.path}/_commits")
+        if only is not None:
+            commits = commits.where(F.col("bucket").isin(*only))
+        # at most one row per bucket
+        rows = commits.groupBy("bucket").agg(F.max("version").alias("v")).collect()
+        return [(r["bucket"], r["v"]) for r in rows]
+
+    def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame | None:
+        latest = self._latest(before, only)
+        if not latest:
+            return None
+        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in latest]
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop("v")
+
+    def upsert(self, batch: DataFrame, version: int, merge) -> None:
+        """Merge ``batch`` into the buckets it touches with ``merge`` (a
+        DataFrame -> DataFrame function over old and new rows of a bucket)."""
+        staged = self.bucket_of(batch)
+        touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        prev = self.read(before=version, only=touched)
+        rows = staged if prev is None else prev.unionByName(staged)
+        merged = merge(rows)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}")
+        self.spark.createDataFrame([(version, b) for b in touched], "version bigint, bucket int").write.mode(
+            "append"
+        ).parquet(f"{self.path}/_commits")
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -74,17 +94,22 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def ingest_current_sales(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Stream deliveries into the current-sale table (latest per order_no)."""
-    table = VersionedTable(spark, f"{root}/current_sales")
+def ingest_stream(spark: SparkSession, deliveries: DataFrame, root: str) -> DataFrame | None:
+    """Run a delivery stream into the current-sale table under ``root``
+    (latest per order_no) and return the table after all available input."""
+    table = BucketedTable(spark, f"{root}/current_sales")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(before=batch_id)
-        rows = batch if prev is None else prev.unionByName(batch)
-        table.commit(R.latest_records(rows), batch_id)
+        table.upsert(batch, batch_id, R.latest_records)
+
+    _run(deliveries.writeStream.foreachBatch(upsert), f"{root}/_checkpoint")
+    current = table.read()
+    return None if current is None else current.drop("bucket")
 
-    _run(stream_source(spark, data_dir, T.SALES).writeStream.foreachBatch(upsert), f"{root}/_checkpoint")
-    return table.read()
+
+def ingest_current_sales(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Stream the delivered sale file of ``data_dir`` into the current-sale table."""
+    return ingest_stream(spark, stream_source(spark, data_dir, T.SALES), root)
 
 
 def stream_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,45 +144,45 @@ def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*").orderBy("_order").drop("_order")
 
 
-def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the correction stream to the current sale table in any order:
-    per cell the valid correction with the greatest (corrected_at,
-    correction_id) wins, whenever it arrives."""
-    d = SaleData(spark, data_dir)
-    root = workspace(spark, "stream_corrections")
-    current = d.current
+def apply_correction_stream(spark: SparkSession, corrections: DataFrame, current: DataFrame,
+                            attributes: DataFrame, roles: T.Roles, root: str) -> DataFrame:
+    """Run a correction stream against ``current`` (one row per sale) and
+    return the corrected table after all available input.  Per cell the
+    valid correction with the greatest (corrected_at, correction_id) wins,
+    whatever order and batching the feed arrives in."""
     keys = current.select("order_no")
-    winners = VersionedTable(spark, f"{root}/winners")
-    applied = VersionedTable(spark, f"{root}/applied")
+    winners = BucketedTable(spark, f"{root}/winners")
+    applied = BucketedTable(spark, f"{root}/applied")
+
+    def latest_per_cell(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("bucket", "order_no", "target").agg(
+            F.max(F.struct("corrected_at", "correction_id", "value")).alias("_w")
+        ).select("bucket", "order_no", "target", "_w.corrected_at", "_w.correction_id", "_w.value")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        classified = R.classify_corrections(batch, keys, d.attributes)
+        classified = R.classify_corrections(batch, keys, attributes).cache()
         classified.where(F.col("reason").isNotNull()).select(
             "correction_id", "order_no", "column_name", "new_value", "reason"
         ).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
         valid = classified.where(F.col("reason").isNull())
-        prev_w = winners.read(before=batch_id)
-        cells = valid.select("order_no", "target", "corrected_at", "correction_id", "value")
-        if prev_w is not None:
-            cells = prev_w.unionByName(cells)
-        merged = cells.groupBy("order_no", "target").agg(
-            F.max(F.struct("corrected_at", "correction_id", "value")).alias("_w")
-        ).select("order_no", "target", "_w.corrected_at", "_w.correction_id", "_w.value")
-        winners.commit(merged, batch_id)
-        prev_a = applied.read(before=batch_id)
-        ids = valid.select("order_no", "correction_id")
-        if prev_a is not None:
-            ids = prev_a.unionByName(ids)
-        applied.commit(ids.distinct(), batch_id)
+        winners.upsert(valid.select("order_no", "target", "corrected_at", "correction_id", "value"), batch_id, latest_per_cell)
+        applied.upsert(valid.select("order_no", "correction_id"), batch_id, lambda ids: ids.distinct())
+        classified.unpersist()
 
-    stream = stream_source(spark, data_dir, T.CORRECTIONS)
-    _run(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoint")
+    _run(corrections.writeStream.foreachBatch(merge), f"{root}/_checkpoint")
     w = winners.read()
-    a = applied.read()
     if w is None:
         return current.withColumn("n_corrections", F.lit(0).cast("long"))
-    classified_ids = a.withColumn("reason", F.lit(None).cast("string"))
-    return R.apply_corrections(current, w, classified_ids, d.roles)
+    ids = applied.read().drop("bucket").withColumn("reason", F.lit(None).cast("string"))
+    return R.apply_corrections(current, w.drop("bucket"), ids, roles)
+
+
+def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the correction feed to the current sale table as corrections stream in."""
+    d = SaleData(spark, data_dir)
+    root = workspace(spark, "stream_corrections")
+    stream = stream_source(spark, data_dir, T.CORRECTIONS)
+    return apply_correction_stream(spark, stream, d.current, d.attributes, d.roles, root)
 
 
 def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:

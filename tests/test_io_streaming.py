@@ -60,3 +60,45 @@ def test_corrections_apply_idempotently(spark, sf_small):
     assert sorted(once.select(*cols).collect()) == sorted(twice.select(*cols).collect())
     assert once.count() == d.current.count()
     assert once.where(F.col("n_corrections") > 0).count() > 0
+
+
+def _parts(spark, df, folder, n, seed):
+    """Write ``df`` as ``n`` files in shuffled order, one file per folder write."""
+    shuffled = df.orderBy(F.rand(seed)).withColumn("_part", (F.monotonically_increasing_id() % n).cast("int")).cache()
+    for k in range(n):
+        shuffled.where(F.col("_part") == k).drop("_part").coalesce(1).write.mode("append").parquet(folder)
+    return shuffled.drop("_part")
+
+
+def test_stream_ingest_any_batching_with_restart(spark, sf_tiny, tmp_path):
+    sales = spark.read.parquet(f"{sf_tiny}/home_sales.parquet")
+    feed = str(tmp_path / "feed")
+    first, rest = sales.randomSplit([0.4, 0.6], seed=7)
+    _parts(spark, first, feed, 2, seed=1)
+    root = str(tmp_path / "state")
+
+    def stream():
+        return spark.readStream.schema(sales.schema).option("maxFilesPerTrigger", 1).parquet(feed)
+
+    SJ.ingest_stream(spark, stream(), root)
+    _parts(spark, rest, feed, 3, seed=2)  # more deliveries arrive after a stop
+    got = SJ.ingest_stream(spark, stream(), root)
+    want = Q.latest_sale_records(spark, sf_tiny)
+    cols = ["order_no", "recorded_at", "sale_price", "garage_type", "pid"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_correction_stream_equals_batch_merge(spark, sf_small, tmp_path):
+    from hedonic.operators import records as R
+
+    d = SaleData(spark, sf_small, reuse=False)
+    corrections = d.table("sale_corrections")
+    feed = str(tmp_path / "corrections")
+    # the feed arrives shuffled, in four files, with every message sent twice
+    _parts(spark, corrections.unionByName(corrections), feed, 4, seed=3)
+    stream = spark.readStream.schema(corrections.schema).option("maxFilesPerTrigger", 1).parquet(feed)
+    current = d.current.cache()
+    got = SJ.apply_correction_stream(spark, stream, current, d.attributes, d.roles, str(tmp_path / "state"))
+    want, _ = R.correct_sales(d.sales, corrections, d.attributes, d.roles)
+    cols = ["order_no", "sale_price", "garage_type", "total_bsmt_sf", "kitchen_qual", "n_corrections"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
