@@ -8,6 +8,7 @@ version of each sale.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,6 +129,12 @@ FROM home_sales
 """
 
 
+# The clean table as a DuckDB common table expression named clean_sales.
+CLEAN_SALES_CTE = (Path(__file__).parent / "clean_sales_cte.sql").read_text()
+
+CLEAN_TABLE_SQL = CLEAN_SALES_CTE + "SELECT * FROM clean_sales\n"
+
+
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean modelling table from the current records by the repair recipe."""
     return SaleData(spark, data_dir, reuse=False).clean

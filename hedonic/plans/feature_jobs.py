@@ -22,6 +22,7 @@ from hedonic.operators.features import (
     with_ages,
 )
 from hedonic.operators.moments import moment_matrices
+from hedonic.plans.cleaning_jobs import CLEAN_SALES_CTE
 from hedonic.plans.context import SaleData
 from hedonic.sources import tables as T
 
@@ -45,10 +46,24 @@ def index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return SaleData(spark, data_dir, reuse=False).level_index
 
 
-INDEX_LEVELS_SQL_TEMPLATE = """
-SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, level) - 1 AS INT) AS index,
-       n, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, level) = count(*) OVER (PARTITION BY column_name) AS is_baseline
-FROM (SELECT column_name, level, CAST(count(*) AS BIGINT) AS n FROM clean_long GROUP BY 1, 2)
+# The modelled categorical columns of the clean table as text, in long form.
+_CLEAN_LEVELS_SQL = (
+    "UNPIVOT (SELECT sale_price, CAST(ms_subclass AS VARCHAR) AS ms_subclass, CAST(ms_zoning AS VARCHAR) AS ms_zoning, CAST(alley AS VARCHAR) AS alley, CAST(lot_shape AS VARCHAR) AS lot_shape, CAST(land_contour AS VARCHAR) AS land_contour, CAST(lot_config AS VARCHAR) AS lot_config, CAST(land_slope AS VARCHAR) AS land_slope, CAST(neighborhood AS VARCHAR) AS neighborhood, CAST(condition_1 AS VARCHAR) AS condition_1, CAST(bldg_type AS VARCHAR) AS bldg_type, CAST(house_style AS VARCHAR) AS house_style, CAST(roof_style AS VARCHAR) AS roof_style, CAST(exterior_1st AS VARCHAR) AS exterior_1st, CAST(exterior_2nd AS VARCHAR) AS exterior_2nd, CAST(mas_vnr_type AS VARCHAR) AS mas_vnr_type, CAST(exter_qual AS VARCHAR) AS exter_qual, CAST(exter_cond AS VARCHAR) AS exter_cond, CAST(foundation AS VARCHAR) AS foundation, CAST(bsmt_qual AS VARCHAR) AS bsmt_qual, CAST(bsmt_cond AS VARCHAR) AS bsmt_cond, CAST(bsmt_exposure AS VARCHAR) AS bsmt_exposure, CAST(bsmtfin_type_1 AS VARCHAR) AS bsmtfin_type_1, CAST(bsmtfin_type_2 AS VARCHAR) AS bsmtfin_type_2, CAST(heating_qc AS VARCHAR) AS heating_qc, CAST(central_air AS VARCHAR) AS central_air, CAST(electrical AS VARCHAR) AS electrical, CAST(kitchen_qual AS VARCHAR) AS kitchen_qual, CAST(functional AS VARCHAR) AS functional, CAST(fireplace_qu AS VARCHAR) AS fireplace_qu, CAST(garage_type AS VARCHAR) AS garage_type, CAST(garage_finish AS VARCHAR) AS garage_finish, CAST(garage_qual AS VARCHAR) AS garage_qual, CAST(garage_cond AS VARCHAR) AS garage_cond, CAST(paved_drive AS VARCHAR) AS paved_drive, CAST(fence AS VARCHAR) AS fence, CAST(misc_feature AS VARCHAR) AS misc_feature, CAST(mo_sold AS VARCHAR) AS mo_sold, CAST(yr_sold AS VARCHAR) AS yr_sold, CAST(sale_type AS VARCHAR) AS sale_type, CAST(sale_condition AS VARCHAR) AS sale_condition FROM clean_sales)\n"
+    "ON ms_subclass, ms_zoning, alley, lot_shape, land_contour, lot_config, land_slope, neighborhood, condition_1, bldg_type, house_style, roof_style, exterior_1st, exterior_2nd, mas_vnr_type, exter_qual, exter_cond, foundation, bsmt_qual, bsmt_cond, bsmt_exposure, bsmtfin_type_1, bsmtfin_type_2, heating_qc, central_air, electrical, kitchen_qual, functional, fireplace_qu, garage_type, garage_finish, garage_qual, garage_cond, paved_drive, fence, misc_feature, mo_sold, yr_sold, sale_type, sale_condition\n"
+    "INTO NAME column_name VALUE level"
+)
+
+INDEX_LEVELS_SQL = CLEAN_SALES_CTE + f"""
+SELECT column_name, level,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, level) - 1 AS INT) AS index, n,
+       row_number() OVER (PARTITION BY column_name ORDER BY n DESC, level) = count(*) OVER (PARTITION BY column_name) AS is_baseline
+FROM (SELECT column_name, level, CAST(count(*) AS BIGINT) AS n FROM ({_CLEAN_LEVELS_SQL}) GROUP BY 1, 2)
+"""
+
+LEVEL_LABEL_MEANS_SQL = CLEAN_SALES_CTE + f"""
+SELECT column_name, level, n, mean_price, n / sum(n) OVER (PARTITION BY column_name) AS share
+FROM (SELECT column_name, level, CAST(count(*) AS BIGINT) AS n, avg(sale_price) AS mean_price
+      FROM ({_CLEAN_LEVELS_SQL}) GROUP BY 1, 2)
 """
 
 
@@ -120,6 +135,23 @@ SPLIT_SQL_EXPR = (
     "THEN 'train' ELSE 'holdout' END"
 )
 
+TRAIN_TEST_SPLIT_SQL = CLEAN_SALES_CTE + f"SELECT order_no, {SPLIT_SQL_EXPR} AS split FROM clean_sales\n"
+
+FOLD_ASSIGNMENT_SQL = CLEAN_SALES_CTE + f"""
+SELECT order_no,
+       CAST((('0x' || substr(md5('961228:fold:' || CAST(order_no AS VARCHAR)), 1, 8))::BIGINT % 10000) % 2 AS INT) AS fold
+FROM clean_sales WHERE {SPLIT_SQL_EXPR} = 'train'
+"""
+
+YEARS_TO_AGE_SQL = CLEAN_SALES_CTE + """
+SELECT order_no, CAST(yr_sold - year_built AS INT) AS year_built, CAST(yr_sold - year_remod_add AS INT) AS year_remod_add
+FROM clean_sales
+"""
+
+LOG_LABEL_SQL = CLEAN_SALES_CTE + """
+SELECT order_no, sale_price, CASE WHEN sale_price > 0 THEN ln(sale_price) END AS log_price FROM clean_sales
+"""
+
 
 def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two cross-validation folds of the training rows, by a salted key hash."""

@@ -4,6 +4,8 @@ the same tables."""
 import pytest
 
 from hedonic.plans import cleaning_jobs as C
+from hedonic.plans import feature_jobs as FJ
+from hedonic.plans import profile_jobs as PJ
 from hedonic.plans import quality_jobs as Q
 
 from helpers import assert_rows_equal, duck
@@ -22,6 +24,14 @@ CASES = [
     (C.fill_from_column, C.FILL_FROM_COLUMN_SQL, None),
     (C.patch_cells, C.PATCH_CELLS_SQL, None),
     (C.collapse_levels, C.COLLAPSE_LEVELS_SQL, None),
+    (C.clean_table, C.CLEAN_TABLE_SQL, ["order_no", "recorded_at", "alley", "fireplace_qu", "garage_type", "bsmt_qual",
+                                        "bsmt_full_bath", "total_bsmt_sf", "garage_yr_blt", "sale_price", "misc_feature"]),
+    (FJ.train_test_split, FJ.TRAIN_TEST_SPLIT_SQL, None),
+    (FJ.fold_assignment, FJ.FOLD_ASSIGNMENT_SQL, None),
+    (FJ.years_to_age, FJ.YEARS_TO_AGE_SQL, None),
+    (FJ.log_label, FJ.LOG_LABEL_SQL, None),
+    (FJ.index_levels, FJ.INDEX_LEVELS_SQL, None),
+    (PJ.level_label_means, FJ.LEVEL_LABEL_MEANS_SQL, None),
 ]
 
 
