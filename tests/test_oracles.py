@@ -6,6 +6,7 @@ import pytest
 from hedonic.plans import cleaning_jobs as C
 from hedonic.plans import feature_jobs as FJ
 from hedonic.plans import profile_jobs as PJ
+from hedonic.plans import profile_sql as PS
 from hedonic.plans import quality_jobs as Q
 
 from helpers import assert_rows_equal, duck
@@ -32,6 +33,14 @@ CASES = [
     (FJ.log_label, FJ.LOG_LABEL_SQL, None),
     (FJ.index_levels, FJ.INDEX_LEVELS_SQL, None),
     (PJ.level_label_means, FJ.LEVEL_LABEL_MEANS_SQL, None),
+    (PJ.level_frequencies, PS.LEVEL_FREQUENCIES_SQL, None),
+    (PJ.quartiles, PS.QUARTILES_SQL, None),
+    (PJ.subset_aggregates, PS.SUBSET_AGGREGATES_SQL, None),
+    (PJ.feature_label_points, PS.FEATURE_LABEL_POINTS_SQL, None),
+    (Q.null_profile, PS.NULL_PROFILE_SQL, None),
+    (Q.validate_levels, PS.VALIDATE_LEVELS_SQL, None),
+    (C.drop_incomplete, PS.DROP_INCOMPLETE_SQL, ["order_no", "recorded_at", "sale_price", "fence"]),
+    (C.fill_categoricals, PS.FILL_CATEGORICALS_SQL, None),
 ]
 
 
