@@ -5,10 +5,11 @@ one grouped aggregation covers every column: the number of scans does not
 grow with the number of columns, and the final merge runs one task per
 column instead of one task for all.
 
-Exact quartiles use ``percentile``, whose buffer is a value -> count map:
-its size is bounded by the number of distinct values of a group, not by
-the group's row count, so a hot level (one neighborhood holding a third of
-the rows) is pre-aggregated on the map side.  ``approx_*`` variants use
+Exact quartiles first count rows per (group, value) with a map-side
+combine and then run ``percentile`` weighted by those counts: the work and
+memory of a group are bounded by its number of distinct values, not by its
+row count, so a hot level (one neighborhood holding a third of the rows)
+costs no more than a small one.  ``approx_*`` variants use
 ``percentile_approx`` / HyperLogLog for unbounded value domains.
 """
 
@@ -47,9 +48,23 @@ def _quartile_cols(value: str = "value", exact: bool = True, accuracy: int = 100
     return q
 
 
+def value_counts(long: DataFrame, keys=("column_name",)) -> DataFrame:
+    """(keys..., value, n): rows per distinct value of each group, nulls
+    kept as their own row.  A hash aggregate with a map-side combine, so a
+    hot group leaves each task as one row per distinct value."""
+    return long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def quartiles(long: DataFrame, keys=("column_name",), exact: bool = True) -> DataFrame:
-    """q1, median, q3 per group; linear interpolation when exact."""
-    q = long.groupBy(*keys).agg(_quartile_cols(exact=exact).alias("_q"))
+    """q1, median, q3 per group; linear interpolation when exact.
+
+    The exact path weights each distinct value by its count, which gives
+    the same interpolated quantiles as the raw rows."""
+    if exact:
+        counted = value_counts(long, keys)
+        q = counted.groupBy(*keys).agg(F.percentile(F.col("value"), QUARTILES, F.col("n")).alias("_q"))
+    else:
+        q = long.groupBy(*keys).agg(_quartile_cols(exact=False).alias("_q"))
     return q.select(
         *keys,
         F.col("_q")[0].cast("double").alias("q1"),
@@ -93,23 +108,31 @@ def with_fences(q: DataFrame) -> DataFrame:
 def box_stats(long: DataFrame, keys=("column_name",), bounded_keys: bool = True) -> DataFrame:
     """Quartiles, fences, whiskers and outlier count per group.
 
-    Two passes: quartiles first, then the fences are joined back to the
-    values for the whisker and outlier aggregates.  With ``bounded_keys``
-    (one group per column) the fence table is broadcast; per-level fences
-    use an ordinary join that adaptive execution may turn into a broadcast.
+    Values are first counted per (group, value); quartiles, whiskers and
+    outliers are then computed over those counts, so both passes read the
+    pre-aggregated table instead of the rows.  With ``bounded_keys`` (one
+    group per column) the fence table is broadcast; per-level fences use an
+    ordinary join that adaptive execution may turn into a broadcast.
     """
-    stats = with_fences(quartiles(long, keys))
+    all_counts = value_counts(long, keys)
+    counted = all_counts.where(F.col("value").isNotNull())
+    q = counted.groupBy(*keys).agg(F.percentile(F.col("value"), QUARTILES, F.col("n")).alias("_q"))
+    stats = with_fences(
+        q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    )
     fences = F.broadcast(stats) if bounded_keys else stats
     v = F.col("value")
     inside_low = F.when(v >= F.col("lower_fence"), v)
     inside_high = F.when(v <= F.col("upper_fence"), v)
     outside = (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
-    extra = long.join(fences.select(*keys, "q1", "q3", "lower_fence", "upper_fence"), list(keys)).groupBy(*keys).agg(
+    extra = counted.join(fences.select(*keys, "lower_fence", "upper_fence"), list(keys)).groupBy(*keys).agg(
         F.min(inside_low).alias("_lo"),
         F.max(inside_high).alias("_hi"),
-        F.count_if(outside).alias("n_outliers"),
+        F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).alias("n_outliers"),
     )
-    out = stats.join(extra, list(keys), "left")
+    # every group appears, also one whose values are all missing
+    groups = all_counts.select(*keys).distinct()
+    out = groups.join(stats, list(keys), "left").join(extra, list(keys), "left")
     return out.select(
         *keys,
         "q1",
