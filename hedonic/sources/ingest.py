@@ -33,16 +33,21 @@ def reject_reason(label: str = "sale_price"):
 
 
 def validate(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with a ``reason`` column)."""
-    typed = tokens_to_null(records).withColumn("_reason", reject_reason())
-    accepted = typed.where(F.col("_reason").isNull()).drop("_reason")
-    rejected = typed.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    """(accepted rows with NA and '' as null, rejected rows as delivered with
+    a ``reason`` column).  The tests read only integer columns, so the
+    missing-value tokens do not change a row's fate."""
+    flagged = records.withColumn("_reason", reject_reason())
+    accepted = tokens_to_null(flagged.where(F.col("_reason").isNull()).drop("_reason"))
+    # rejected rows keep their input values, for fixing at the source
+    rejected = flagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return accepted, rejected
 
 
 def load(records: DataFrame, sale_table: str, quarantine: str, partition: str = "yr_sold") -> None:
     """Write accepted rows into ``sale_table`` (replacing only the loaded
-    partitions) and rejected rows into ``quarantine``."""
+    partitions) and rejected rows into ``quarantine``.  ``records`` must not
+    be read from ``sale_table`` itself: Spark cannot overwrite files it is
+    reading."""
     accepted, rejected = validate(records)
     (
         accepted.write.mode("overwrite")
