@@ -62,10 +62,13 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 class SaleData:
     """Inputs of the sale jobs for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = True, clean: DataFrame | None = None):
+        """``reuse`` cuts the clean table's lineage for jobs that read it
+        several times; ``clean`` supplies a stored clean table instead."""
         self.spark = spark
         self.data_dir = data_dir
         self.reuse = reuse
+        self._clean = clean
 
     def table(self, name: str) -> DataFrame:
         return T.read_table(self.spark, self.data_dir, name)
@@ -94,6 +97,8 @@ class SaleData:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean modelling table, all sale columns and types."""
+        if self._clean is not None:
+            return self._clean
         df = self.stages[-1]
         return materialize(df, "clean") if self.reuse else df
 

@@ -76,9 +76,7 @@ def lasso_full_features(spark: SparkSession, data_dir: str, run: str = "lasso_fu
     clean_path = f"{root}/clean"
     d.clean.write.mode("overwrite").parquet(clean_path)
     stored = spark.read.schema(csv_io.declared_schema(d.roles, d.clean.columns)).parquet(clean_path)
-    reread = SaleData(spark, data_dir, reuse=False)
-    reread.__dict__["clean"] = stored
-    model = PriceModel(reread)
+    model = PriceModel(SaleData(spark, data_dir, clean=stored))
     fit = model.fit(reg_param, alpha)
     write_run(M.coefficient_table(spark, model.design, fit), f"{root}/runs", run)
     m = model.moment_metrics(fit)
