@@ -74,26 +74,28 @@ def quartiles(long: DataFrame, keys=("column_name",), exact: bool = True) -> Dat
 
 
 def numeric_summary(long: DataFrame) -> DataFrame:
-    """Counts, mean, sample deviation, extremes and exact quartiles per column."""
+    """Counts, mean, sample deviation, extremes and exact quartiles per column.
+
+    Moments and extremes are fixed-size partial aggregates over the rows;
+    the quartiles come from per-value counts (see ``quartiles``)."""
     s = long.groupBy("column_name").agg(
         F.count("value").alias("n_present"),
         F.count_if(F.col("value").isNull()).alias("n_missing"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min_value"),
-        F.percentile(F.col("value"), QUARTILES).alias("_q"),
         F.max("value").alias("max_value"),
     )
-    return s.select(
+    return s.join(quartiles(long), "column_name", "left").select(
         "column_name",
         F.col("n_present").cast("long"),
         F.col("n_missing").cast("long"),
         "mean",
         nan_to_null(F.col("std")).alias("std"),
         "min_value",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        "q1",
+        "median",
+        "q3",
         "max_value",
     )
 
