@@ -73,3 +73,20 @@ def test_elastic_net_is_a_minimiser(lam, alpha):
         c = fit.coef + step
         b0 = y.mean() - x.mean(axis=0) @ c
         assert _objective(x, y, lam, alpha, b0, c) >= best - 1e-12
+
+
+@pytest.mark.parametrize("lam,alpha", [(0.5, 1.0), (2.0, 0.5), (5.0, 0.9)])
+def test_elastic_net_matches_mllib(spark, lam, alpha):
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import LinearRegression
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1500, 4)) * [1.0, 3.0, 0.5, 2.0] + [0.0, 1.0, -2.0, 5.0]
+    y = x @ [2.0, -1.0, 0.0, 0.3] + 10 + rng.normal(size=1500) * 2
+    df = spark.createDataFrame([(Vectors.dense(r), float(t)) for r, t in zip(x, y)], ["features", "label"])
+    # the normal-equation solver standardises with the population deviation, as here
+    lr = LinearRegression(regParam=lam, elasticNetParam=alpha, maxIter=2000, tol=1e-14, solver="normal")
+    model = lr.fit(df)
+    fit = elastic_net(gram(x, y), lam, alpha)
+    np.testing.assert_allclose(fit.coef, model.coefficients.toArray(), rtol=1e-4, atol=1e-6)
+    assert fit.intercept == pytest.approx(model.intercept, rel=1e-4)
