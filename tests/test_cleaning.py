@@ -73,3 +73,17 @@ def test_split_is_stable_under_repartitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     share = a.where("s = 'train'").count() / 5000
     assert 0.63 < share < 0.69
+
+
+def test_drop_columns_checks_names(spark):
+    import pytest
+
+    from hedonic.operators.columns import drop_columns, keep_columns
+
+    df = frame(spark)
+    with pytest.warns(UserWarning):
+        out = drop_columns(df, ["alley", "no_such_column"])
+    assert "alley" not in out.columns and len(out.columns) == len(df.columns) - 1
+    with pytest.raises(ValueError):
+        drop_columns(df, ["no_such_column"], strict=True)
+    assert keep_columns(df, ["garage_area", "order_no"], label="alley").columns == ["garage_area", "order_no", "alley"]

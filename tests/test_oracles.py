@@ -4,6 +4,7 @@ the same tables."""
 import pytest
 
 from hedonic.plans import cleaning_jobs as C
+from hedonic.plans import column_jobs as CO
 from hedonic.plans import feature_jobs as FJ
 from hedonic.plans import profile_jobs as PJ
 from hedonic.plans import profile_sql as PS
@@ -41,6 +42,10 @@ CASES = [
     (Q.validate_levels, PS.VALIDATE_LEVELS_SQL, None),
     (C.drop_incomplete, PS.DROP_INCOMPLETE_SQL, ["order_no", "recorded_at", "sale_price", "fence"]),
     (C.fill_categoricals, PS.FILL_CATEGORICALS_SQL, None),
+    (CO.drop_columns, CO.DROP_COLUMNS_SQL, ["order_no", "ms_zoning", "alley", "sale_price", "recorded_at"]),
+    (CO.keep_columns, CO.KEEP_COLUMNS_SQL, None),
+    (CO.filter_compare, CO.FILTER_COMPARE_SQL, ["order_no", "total_bsmt_sf", "recorded_at"]),
+    (CO.filter_missing, CO.FILTER_MISSING_SQL, ["order_no", "garage_type", "garage_area"]),
 ]
 
 
