@@ -249,12 +249,21 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(_path_rows(PriceModel(SaleData(spark, data_dir))), PATH_SCHEMA)
 
 
+def pick_best_run(rows: list[tuple], tie: float = 1e-9) -> list[tuple]:
+    """(reg_param, r2_holdout, mse_holdout) of the run with the greatest
+    holdout R^2; runs within ``tie`` of it go to the smaller lambda."""
+    scored = [r for r in rows if r[4] is not None]
+    if not scored:
+        return []
+    top = max(r[4] for r in scored)
+    best = min((r for r in scored if r[4] >= top - tie), key=lambda r: r[0])
+    return [(best[0], best[4], best[3])]
+
+
 def best_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path run with the highest holdout R^2 (ties to the smaller lambda)."""
-    path = regularization_path(spark, data_dir)
-    best = path.where(F.col("r2_holdout").isNotNull()).agg(F.max("r2_holdout").alias("_b"))
-    near = path.join(best, F.col("r2_holdout") >= F.col("_b") - 1e-9)
-    return near.orderBy("reg_param").limit(1).select("reg_param", "r2_holdout", "mse_holdout")
+    rows = _path_rows(PriceModel(SaleData(spark, data_dir)))
+    return spark.createDataFrame(pick_best_run(rows), "reg_param double, r2_holdout double, mse_holdout double")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:

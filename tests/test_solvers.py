@@ -90,3 +90,11 @@ def test_elastic_net_matches_mllib(spark, lam, alpha):
     fit = elastic_net(gram(x, y), lam, alpha)
     np.testing.assert_allclose(fit.coef, model.coefficients.toArray(), rtol=1e-4, atol=1e-6)
     assert fit.intercept == pytest.approx(model.intercept, rel=1e-4)
+
+
+def test_best_run_ties_go_to_smaller_lambda():
+    from hedonic.plans.model_jobs import pick_best_run
+
+    rows = [(0.0, 1.0, 0.5, 10.0, 0.80), (0.3, 1.0, 0.5, 9.0, 0.85), (0.1, 1.0, 0.5, 9.0, 0.85 - 1e-12), (0.2, 1, 1, 1, None)]
+    assert pick_best_run(rows) == [(0.1, 0.85 - 1e-12, 9.0)]
+    assert pick_best_run([]) == []
