@@ -102,3 +102,13 @@ def test_correction_stream_equals_batch_merge(spark, sf_small, tmp_path):
     want, _ = R.correct_sales(d.sales, corrections, d.attributes, d.roles)
     cols = ["order_no", "sale_price", "garage_type", "total_bsmt_sf", "kitchen_qual", "n_corrections"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_streamed_scores_equal_batch_scores(spark, sf_tiny):
+    from hedonic.plans import final_model as FM
+
+    batch = {r.listing_id: r.predicted_log_price for r in FM.score_pending_sales(spark, sf_tiny).collect()}
+    streamed = {r.listing_id: r.predicted_log_price for r in SJ.stream_score_listings(spark, sf_tiny).collect()}
+    assert batch.keys() == streamed.keys() and len(batch) > 0
+    for k, v in batch.items():
+        assert streamed[k] == pytest.approx(v, rel=1e-9)
