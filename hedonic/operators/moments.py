@@ -117,12 +117,21 @@ def _partial_gram_fn(design: Design):
     return fn, d
 
 
-def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> dict[str, Moments]:
+# Map tasks per core for the moment pass: each task emits one partial
+# upper triangle per group, so the shuffle grows with tasks, not rows.
+PARTIALS_PER_CORE = 4
+
+
+def moment_matrices(df: DataFrame, design: Design, label: str, group: str,
+                    max_partials: int | None = None) -> dict[str, Moments]:
     """Z'Z per value of ``group`` over the rows of ``df``.
 
     Rows with a missing numeric term or label are left out (they cannot
     enter a least-squares fit); a missing or unseen level gives an
-    all-zero block, as in scoring.
+    all-zero block, as in scoring.  The input is coalesced (no shuffle) to
+    at most ``max_partials`` tasks, by default a few per core, so the
+    partial matrices shuffled stay bounded by the cluster size however many
+    files the input has.
     """
     frame = design_frame(
         df, design, keep=[F.col(group).cast("string").alias("_g"), F.col(label).cast("double").alias("_y")]
@@ -133,6 +142,8 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     for c in numeric:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
     frame = frame.where(cond)
+    limit = max_partials or PARTIALS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    frame = frame.coalesce(limit)
     fn, d = _partial_gram_fn(design)
     partials = frame.mapInPandas(fn, "_g string, cell int, value double")
     merged = partials.groupBy("_g", "cell").agg(F.sum("value").alias("value"))
