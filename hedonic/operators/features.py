@@ -145,21 +145,6 @@ def term_value(df: DataFrame, design: Design, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def design_inputs(df: DataFrame, design: Design) -> list[Column]:
-    """Compact per-row inputs of the design: one int index per categorical
-    block and one double per numeric or product term, named ``t<i>`` and
-    ``p<j>``.  Use ``design_frame`` when the design has many products."""
-    cols = []
-    for i, b in enumerate(design.blocks):
-        if b.kind == "categorical":
-            cols.append(index_expr(df, b.name, b.levels).alias(f"t{i}"))
-        else:
-            cols.append(F.col(b.name).cast("double").alias(f"t{i}"))
-    for j, (a, c) in enumerate(design.products):
-        cols.append((term_value(df, design, a) * term_value(df, design, c)).alias(f"p{j}"))
-    return cols
-
-
 def design_frame(df: DataFrame, design: Design, keep: list[Column | str] = ()) -> DataFrame:
     """``keep`` plus the design inputs ``t<i>`` / ``p<j>``.
 

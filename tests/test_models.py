@@ -133,3 +133,24 @@ def test_stage_profile_laws(spark, sf_small):
     assert counts[-1] == d.clean.count()
     modelled = set(d.roles.modelled)
     assert all(r.n_missing == 0 for r in prof if r.stage == 7 and r.column_name in modelled)
+
+
+def test_design_sql_handles_awkward_level_text(spark):
+    from pyspark.ml.feature import SQLTransformer
+
+    from hedonic.operators.features import Block, Design, feature_array
+
+    # made-up level texts for the test: quotes, a backslash, blanks
+    levels = ("plain", "it's", "back\\slash", " padded ", "last")
+    design = Design((Block("code", "categorical", levels), Block("area", "numeric")), (("area", "code"),))
+    rows = [(lv, 10) for lv in levels] + [("unseen", 10), (None, 10)]
+    df = spark.createDataFrame(rows, "code string, area int")
+    statement, names = FMJ.design_sql(design, age_columns=())
+    out = SQLTransformer(statement=statement).transform(df).select("code", *names).collect()
+    want = {r.code: r.f for r in df.select("code", feature_array(df, design).alias("f")).collect()}
+    for r in out:
+        got = [r[n] for n in names]
+        if r.code in levels:
+            assert got == want[r.code]
+        else:
+            assert got[:4] == [0.0] * 4 and got[-1] is None
