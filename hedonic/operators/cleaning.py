@@ -123,6 +123,14 @@ def structure_violation(df: DataFrame, size: str, descriptors: list[str]) -> Col
     return (F.col(size) > 0) & _any([missing(df, c) for c in descriptors])
 
 
+def _fill_nulls(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in labels.items()})
+
+
+def _any_null(columns) -> Column:
+    return _any([F.col(c).isNull() for c in columns])
+
+
 def clean_stages(sales: DataFrame, roles: Roles, current: DataFrame | None = None) -> list[DataFrame]:
     """The repair recipe, one DataFrame per stage.
 
@@ -136,6 +144,11 @@ def clean_stages(sales: DataFrame, roles: Roles, current: DataFrame | None = Non
       6 drop basements with a missing descriptor, then label 'No Basement'
       7 drop rows missing any modelled column
     ``current`` may pass stage 0 already computed (e.g. materialized).
+
+    From stage 0 on the only missing value is null, so every later step
+    refers to each column once (``coalesce``, ``isNull``); the optimizer
+    inlines the steps into one filter and projection without the
+    expressions growing from step to step.
     """
     structures = roles.structures()
     garage_size, garage_cols = structures.get("garage", ("garage_area", []))
@@ -144,18 +157,15 @@ def clean_stages(sales: DataFrame, roles: Roles, current: DataFrame | None = Non
 
     s0 = current if current is not None else tokens_to_null(latest_records(sales))
     s1 = exclude_value(s0, "garage_yr_blt", IMPOSSIBLE_GARAGE_YEAR)
-    s2 = fill_constants(s1, roles.absent_labels(structural=False))
-    s3 = fill_constants(
-        s2.where(~F.coalesce(structure_violation(s2, garage_size, garage_cols), F.lit(False))),
-        {c: absent[c] for c in garage_cols},
-    )
+    s2 = _fill_nulls(s1, roles.absent_labels(structural=False))
+    garage_gap = F.coalesce((F.col(garage_size) > 0) & _any_null(garage_cols), F.lit(False))
+    s3 = _fill_nulls(s2.where(~garage_gap), {c: absent[c] for c in garage_cols})
     s4 = s3.where(sum_identity_holds())
-    s5 = patch_zero_basement_baths(s4)
-    s6 = fill_constants(
-        s5.where(~F.coalesce(structure_violation(s5, basement_size, basement_cols), F.lit(False))),
-        {c: absent[c] for c in basement_cols},
-    )
-    s7 = drop_incomplete(s6, roles.modelled)
+    no_basement = F.col(BASEMENT_TOTAL) == 0
+    s5 = s4.withColumns({c: F.coalesce(F.col(c), F.when(no_basement, F.lit(0))) for c in BASEMENT_BATHS})
+    basement_gap = F.coalesce((F.col(basement_size) > 0) & _any_null(basement_cols), F.lit(False))
+    s6 = _fill_nulls(s5.where(~basement_gap), {c: absent[c] for c in basement_cols})
+    s7 = s6.where(~_any_null(roles.modelled))
     return [s0, s1, s2, s3, s4, s5, s6, s7]
 
 
