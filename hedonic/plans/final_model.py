@@ -136,8 +136,8 @@ def fit_final_model(d: SaleData) -> FinalModel:
     return FinalModel(design, model, frame)
 
 
-def _metrics_row(fm: FinalModel) -> DataFrame:
-    scored = fm.scored().select("split", F.col(LOG_LABEL).alias("label"), "prediction")
+def _metrics_row(fm: FinalModel, scored: DataFrame | None = None) -> DataFrame:
+    scored = (fm.scored() if scored is None else scored).select("split", F.col(LOG_LABEL).alias("label"), "prediction")
     per = M.split_metrics(scored)
     p = fm.design.width
 
@@ -157,8 +157,8 @@ def _metrics_row(fm: FinalModel) -> DataFrame:
     return row.select("n_train", "n_holdout", "mse_train", "r2_train", adj.alias("adj_r2_train"), "mse_holdout", "r2_holdout")
 
 
-def holdout_residuals(fm: FinalModel) -> DataFrame:
-    s = fm.scored().where(F.col("split") == "holdout")
+def holdout_residuals(fm: FinalModel, scored: DataFrame | None = None) -> DataFrame:
+    s = (fm.scored() if scored is None else scored).where(F.col("split") == "holdout")
     return s.select(
         "order_no",
         "neighborhood",
@@ -172,13 +172,16 @@ def export_final_model(spark: SparkSession, fm: FinalModel, run_dir: str) -> Dat
     """Write metrics, the named coefficient table, holdout residuals and the
     whole pipeline model under ``run_dir``; every write fails if its folder
     exists.  Metrics are written first, as a reloaded model has no summary."""
-    metrics = _metrics_row(fm).cache()
+    # metrics and residuals read the same scored rows: score them once
+    scored = fm.scored().select("order_no", "neighborhood", "split", LOG_LABEL, "prediction").persist()
+    metrics = _metrics_row(fm, scored).cache()
     metrics.write.mode("errorifexists").option("header", True).csv(f"{run_dir}/metrics")
     coefs = M.coefficient_table(spark, fm.design, fm.fit)
     coefs.select("variable", "level", "coefficient").write.mode("errorifexists").csv(f"{run_dir}/coefficients")
-    holdout_residuals(fm).select("order_no", "label", "prediction", "residual").write.mode("errorifexists").csv(
-        f"{run_dir}/residuals"
-    )
+    holdout_residuals(fm, scored).select("order_no", "label", "prediction", "residual").write.mode(
+        "errorifexists"
+    ).csv(f"{run_dir}/residuals")
+    scored.unpersist()
     fm.model.write().save(f"{run_dir}/model")
     return metrics
 
