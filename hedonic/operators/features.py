@@ -97,19 +97,19 @@ class Design:
         return names
 
 
-def level_dictionary(index: DataFrame, columns: list[str]) -> dict[str, tuple[str, ...]]:
-    """Collect the (bounded) level dictionary: column -> levels in index order."""
-    rows = (
-        index.where(F.col("column_name").isin(*columns))
-        .select("column_name", "level", "index")
-        .limit(MAX_SLOTS + len(columns) + 1)
-        .collect()
-    )
+def fit_level_dictionary(df: DataFrame, columns: list[str]) -> dict[str, tuple[str, ...]]:
+    """column -> levels in index order (descending rows, ties by text).
+
+    Level counts are aggregated in Spark and the bounded result is ranked on
+    the driver (Python orders text by code point, as Spark orders UTF-8),
+    which spares the ranking window ``index_levels`` runs for its report."""
+    counts = level_long(df, columns, unknown=None).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
+    rows = counts.limit(MAX_SLOTS + len(columns) + 1).collect()
     if len(rows) > MAX_SLOTS + len(columns):
         raise ValueError(f"more than {MAX_SLOTS} one-hot slots; use a sparse or approximate method")
     out: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for r in rows:
-        out[r["column_name"]].append((r["index"], r["level"]))
+        out[r["column_name"]].append((-r["n"], r["level"]))
     return {c: tuple(lv for _, lv in sorted(v)) for c, v in out.items()}
 
 

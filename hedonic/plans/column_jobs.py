@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.operators import columns as Co
-from hedonic.operators.features import build_design, feature_array, index_levels, level_dictionary, with_ages
+from hedonic.operators.features import build_design, feature_array, fit_level_dictionary
 from hedonic.plans.cleaning_jobs import CLEAN_SALES_CTE
 from hedonic.plans.context import SaleData
 from hedonic.plans.feature_jobs import SELECTED_ATTRIBUTES
@@ -64,6 +64,6 @@ def encode_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     d = SaleData(spark, data_dir)
     train = d.frame.where(F.col("split") == "train")
     columns = d.roles.model("categorical")
-    design = build_design(d.roles, level_dictionary(index_levels(train, columns), columns))
+    design = build_design(d.roles, fit_level_dictionary(train, columns))
     frame = d.frame
     return frame.select("order_no", "split", feature_array(frame, design).alias("features"))

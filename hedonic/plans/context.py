@@ -23,7 +23,7 @@ from hedonic.operators.features import (
     Design,
     build_design,
     index_levels,
-    level_dictionary,
+    fit_level_dictionary,
     with_ages,
 )
 from hedonic.operators.records import latest_records
@@ -113,7 +113,7 @@ class SaleData:
 
     @cached_property
     def dictionary(self) -> dict[str, tuple[str, ...]]:
-        return level_dictionary(self.level_index, self.roles.model("categorical"))
+        return fit_level_dictionary(self.clean, self.roles.model("categorical"))
 
     @cached_property
     def design(self) -> Design:

@@ -154,3 +154,14 @@ def test_design_sql_handles_awkward_level_text(spark):
             assert got == want[r.code]
         else:
             assert got[:4] == [0.0] * 4 and got[-1] is None
+
+
+def test_fitted_dictionary_matches_level_index(spark, sf_small):
+    from hedonic.plans import feature_jobs as FJ2
+
+    d = SaleData(spark, sf_small)
+    index = {}
+    for r in FJ2.index_levels(spark, sf_small).collect():
+        index.setdefault(r["column_name"], []).append((r["index"], r["level"]))
+    for c, levels in d.dictionary.items():
+        assert list(levels) == [lv for _, lv in sorted(index[c])]
