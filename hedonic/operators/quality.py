@@ -165,13 +165,14 @@ def validate_levels(sales: DataFrame, levels: DataFrame) -> DataFrame:
     ).select("_v.*")
     present_values = long.where(F.col("value").isNotNull() & ~F.col("value").isin("NA", ""))
     counts = present_values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    # The level dictionary has one row per column and level (a few hundred).
+    # The level dictionary is small; adaptive execution broadcasts it after
+    # measuring its size at run time.
     exact = levels.select("column_name", F.col("level").alias("value")).distinct()
-    unknown = counts.join(F.broadcast(exact), ["column_name", "value"], "left_anti")
+    unknown = counts.join(exact, ["column_name", "value"], "left_anti")
     folded = levels.select("column_name", F.lower(F.trim(F.col("level"))).alias("_fold"), "level").distinct()
     matches = (
         unknown.withColumn("_fold", F.lower(F.trim(F.col("value"))))
-        .join(F.broadcast(folded), ["column_name", "_fold"], "left")
+        .join(folded, ["column_name", "_fold"], "left")
         .groupBy("column_name", "value", "n_rows")
         .agg(F.count("level").alias("_n_levels"))
     )
@@ -206,7 +207,7 @@ def column_roles(schema: T.StructType, attributes: DataFrame) -> DataFrame:
         [(f.name, i + 1) for i, f in enumerate(schema.fields)], "column_name string, position int"
     )
     roles = attributes.select("column_name", "model_role")
-    joined = stored.join(F.broadcast(roles), "column_name", "left")
+    joined = stored.join(roles, "column_name", "left")
     role = F.when(
         F.col("model_role").isin("dropped", "numeric", "label", "meta"), F.col("model_role")
     ).otherwise(F.lit("categorical"))

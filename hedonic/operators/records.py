@@ -83,7 +83,7 @@ def classify_corrections(
     keys = sale_keys.select(F.col(KEY).alias("_sale")).distinct()
     with_target = (
         messages.withColumn("_norm", _normalised_name(F.col("column_name")))
-        .join(F.broadcast(allowed), F.col("_norm") == F.col("target"), "left")
+        .join(allowed, F.col("_norm") == F.col("target"), "left")
         .join(keys, F.col(KEY) == F.col("_sale"), "left")
     )
     raw = F.col("new_value")
