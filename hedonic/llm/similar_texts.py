@@ -9,8 +9,7 @@ such projection is a signature; linked sets share at least one.
 
 Sets that share signatures, directly or through others, form a candidate
 cluster; each cluster is compared exactly, in blocks of bounded size, by
-counting common shingles.  Equal sets are merged before all this, so copies
-cost one row each.
+counting common shingles.  Equal sets are one node, so copies aren't compared.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hedonic.llm.components import connected_components
-from hedonic.llm.tables import materialize, read
+from hedonic.llm.tables import materialize, read, sent_if_small
 from hedonic.llm.words import mix, shingle_sets
 
 #: Cells of a part; a signature leaves out one of them.
@@ -95,23 +94,42 @@ def set_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _describe(size: int, percent: int):
+def _sums(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+
+
+def _describe(size: int):
+    """Size and 128-bit identity of each text's shingle set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 sets = shingle_sets(part.column("text"), size)
-                signatures = [set_signatures(s, percent) for s in sets]
-                ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                        pa.array(np.array([mix(s ^ np.uint64(size)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                        pa.ListArray.from_arrays(ends, np.concatenate(signatures).view(np.int64)),
-                    ],
-                    ["doc_id", "n_shingles", "set_low", "set_high", "signatures"],
+                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(_sums(sets)), pa.array(_sums([mix(~s) for s in sets]))],
+                    ["doc_id", "n_shingles", "set_low", "set_high"],
+                )
+
+    return run
+
+
+def _sign(size: int, percent: int):
+    """Rows (signature, set_low); a set that repeats within the task is signed once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                sets = shingle_sets(batch.column("text").slice(at, 2000), size)
+                signatures, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                for shingles, name in zip(sets, _sums(sets)):
+                    if int(name) not in seen:
+                        seen.add(int(name))
+                        signatures.append(set_signatures(shingles, percent))
+                        names.append(np.full(len(signatures[-1]), name))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(signatures).view(np.int64)), pa.array(np.concatenate(names))], ["signature", "set_low"]
                 )
 
     return run
@@ -188,29 +206,25 @@ def similar_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = materialize(
-        docs.mapInArrow(
-            _describe(shingle_words, percent),
-            "doc_id long, n_shingles long, set_low long, set_high long, signatures array<long>",
-        ),
-        "shingle_features",
+        docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_low long, set_high long"), "shingle_sets"
     )
     same_set = ["n_shingles", "set_low", "set_high"]
     known = features.where("n_shingles > 0 and doc_id is not null")
-    classes = materialize(
-        known.groupBy(*same_set).agg(F.min("doc_id").alias("node"), F.min_by("signatures", "doc_id").alias("signatures")),
-        "shingle_sets",
-    )
+    classes = known.groupBy(*same_set).agg(F.min("doc_id").alias("node"))
 
-    bucket = Window.partitionBy("signature").orderBy("node")
+    bucket = Window.partitionBy("signature").orderBy("set_low")
     candidates = (
-        classes.select("node", F.explode("signatures").alias("signature"))
-        .withColumn("first", F.first("node").over(bucket))
-        .where("node <> first")
-        .select(F.col("node").alias("a"), F.col("first").alias("b"))
+        docs.where("doc_id is not null")
+        .select("text")
+        .mapInArrow(_sign(shingle_words, percent), "signature long, set_low long")
+        .withColumn("first", F.first("set_low").over(bucket))
+        .where("set_low <> first")
+        .select(F.col("set_low").alias("a"), F.col("first").alias("b"))
     )
     clusters = connected_components(candidates)
-    members = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
-    links = _verified_links(docs, classes, members, shingle_words, percent)
+    clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
+    members = clusters.withColumnRenamed("node", "set_low").join(classes, "set_low").select("node", "root", "n_shingles")
+    links = _verified_links(docs, members, shingle_words, percent)
     copies = known.join(classes.select(*same_set, "node"), same_set).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     roots = connected_components(links.unionByName(copies))
     return features.join(roots, features.doc_id == roots.node, "left").select(
@@ -218,14 +232,13 @@ def similar_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int =
     )
 
 
-def _verified_links(docs: DataFrame, classes: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Exact links (a, b) inside the candidate clusters.
+def _verified_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Exact links (a, b) inside the candidate clusters, given as ``members`` (node, root, n_shingles).
 
     A cluster is one piece of work while its shingles fit in a block.  A
     larger one is dealt into blocks, and every two blocks meet in one piece
     of work, so no link is lost and no task holds more than two blocks.
     """
-    members = members.join(classes.select("node", "n_shingles"), "node")
     totals = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     work = (
@@ -240,7 +253,7 @@ def _verified_links(docs: DataFrame, classes: DataFrame, members: DataFrame, shi
         .distinct()
     )
     return (
-        docs.join(work, "doc_id")
+        docs.join(sent_if_small(work, "compared_texts"), "doc_id")
         .repartition("work")
         .sortWithinPartitions("work", "doc_id")
         .mapInArrow(_compare(shingle_words, percent), "a long, b long")
