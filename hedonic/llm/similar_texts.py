@@ -7,8 +7,10 @@ can spoil: some part holds one difference at most, and leaving out one of its
 three cells gives a projection on which both sets agree.  The hash of every
 such projection is a signature; linked sets share at least one.
 
-Sets that share signatures, directly or through others, form a candidate
-cluster; each cluster is compared exactly, in blocks of bounded size, by
+Sets with a shared signature are first compared by small histograms of their
+shingles, whose distance never exceeds the sets' own, so passing it loses no
+link.  Sets that pass, directly or through others, form a candidate cluster;
+each cluster is compared exactly, in blocks of bounded size, by
 counting common shingles.  Equal sets are one node, so copies aren't compared.
 """
 
@@ -30,6 +32,8 @@ from hedonic.llm.words import mix, shingle_sets
 CELLS = 3
 #: Projections with fewer shingles than this say little; they are left out where the guarantee allows.
 THIN = 2
+#: Sets that share a signature up to which their histograms are compared; more are taken as candidates without.
+COMPARED_SETS = 20_000
 #: Shingles of the texts compared in one piece of work, on average.
 BLOCK_SHINGLES = 1_000_000
 
@@ -94,12 +98,72 @@ def set_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def histogram(shingles: np.ndarray) -> bytes:
+    """Shingles per hash range, 255 at most, with about four to eight in a range."""
+    ranges = 1 << max(5, len(shingles).bit_length() - 3)
+    return np.minimum(np.bincount((shingles >> np.uint64(24)).astype(np.int64) & (ranges - 1), minlength=ranges), 255).astype(np.uint8).tobytes()
+
+
+def possible_links(sizes: np.ndarray, histograms: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets whose histograms leave a link possible.
+
+    Sets of other sizes have longer histograms; these are folded to the
+    shortest length, which only brings them nearer.
+    """
+    ranges = min(map(len, histograms))
+    rows = np.array([np.frombuffer(h, np.uint8).reshape(-1, ranges).sum(axis=0) for h in histograms], np.int32)
+    left, pairs = np.arange(len(rows)), []
+    while len(left):
+        front, left = [left[0]], left[1:]
+        while front and len(left):
+            one = front.pop()
+            apart = np.abs(rows[left] - rows[one]).sum(axis=1)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[left] + sizes[one])
+            front.extend(left[near])
+            pairs.extend((int(x), int(one)) for x in left[near])
+            left = left[~near]
+    return pairs
+
+
+def _candidates(percent: int):
+    """Candidate edges (a, b) among rows (signature, set_low, n_shingles, histogram) sorted by signature."""
+
+    def edges(rows: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
+        if len(rows) < 2:
+            return []
+        names, sizes, histograms = zip(*rows)
+        return [(names[x], names[y]) for x, y in possible_links(np.array(sizes), histograms, percent)]
+
+    def batch_of(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*pairs) if pairs else ([], []))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows, first, many = None, [], None, False
+        for batch in batches:
+            found: set[tuple[int, int]] = set()
+            for signature, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if signature != current:
+                    found.update(edges(rows))
+                    current, rows, first, many = signature, [], row[0], False
+                if many:
+                    found.add((row[0], first))
+                    continue
+                rows.append(row)
+                if len(rows) > COMPARED_SETS:
+                    found.update((r[0], first) for r in rows)
+                    rows, many = [], True
+            yield batch_of(found)
+        yield batch_of(set(edges(rows)))
+
+    return run
+
+
 def _sums(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
 
 
 def _describe(size: int):
-    """Size and 128-bit identity of each text's shingle set."""
+    """Size, 128-bit identity and histogram of each text's shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,8 +171,8 @@ def _describe(size: int):
                 part = batch.slice(at, 2000)
                 sets = shingle_sets(part.column("text"), size)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(_sums(sets)), pa.array(_sums([mix(~s) for s in sets]))],
-                    ["doc_id", "n_shingles", "set_low", "set_high"],
+                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(_sums(sets)), pa.array(_sums([mix(~s) for s in sets])), pa.array(map(histogram, sets), pa.binary())],
+                    ["doc_id", "n_shingles", "set_low", "set_high", "histogram"],
                 )
 
     return run
@@ -206,20 +270,27 @@ def similar_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = materialize(
-        docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_low long, set_high long"), "shingle_sets"
+        docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, set_low long, set_high long, histogram binary"), "shingle_sets"
     )
     same_set = ["n_shingles", "set_low", "set_high"]
     known = features.where("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy(*same_set).agg(F.min("doc_id").alias("node"))
 
     bucket = Window.partitionBy("signature").orderBy("set_low")
-    candidates = (
+    shared = (
         docs.where("doc_id is not null")
         .select("text")
         .mapInArrow(_sign(shingle_words, percent), "signature long, set_low long")
-        .withColumn("first", F.first("set_low").over(bucket))
-        .where("set_low <> first")
-        .select(F.col("set_low").alias("a"), F.col("first").alias("b"))
+        .withColumns({"before": F.lag("set_low").over(bucket), "after": F.lead("set_low").over(bucket)})
+        # A signature of one set only links nothing; a set signed in several tasks has one row or two left.
+        .where("before <> set_low or after <> set_low")
+    )
+    candidates = (
+        shared.join(known.groupBy("set_low").agg(F.first("n_shingles").alias("n_shingles"), F.first("histogram").alias("histogram")), "set_low")
+        .select("signature", "set_low", "n_shingles", "histogram")
+        .repartition("signature")
+        .sortWithinPartitions("signature")
+        .mapInArrow(_candidates(percent), "a long, b long")
     )
     clusters = connected_components(candidates)
     clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
