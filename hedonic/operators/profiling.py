@@ -238,10 +238,10 @@ def screen_attributes(
     )
 
 
-def approx_level_cardinality(df: DataFrame, columns: list[str], rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct present values per column: HyperLogLog, replaced by an exact
-    count for columns whose estimate is small (a bounded second pass over
-    only those columns)."""
+def approx_level_cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct present values per column, estimated by HyperLogLog sketches
+    of 2^14 registers: exact in effect for small columns, within about 1% for
+    large ones."""
     long = df.select(
         F.explode(
             F.array(
@@ -252,21 +252,9 @@ def approx_level_cardinality(df: DataFrame, columns: list[str], rsd: float = 0.0
             )
         ).alias("_v")
     ).select("_v.*")
-    estimate = long.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("approx"))
-    small = [r["column_name"] for r in estimate.where(F.col("approx") <= exact_below).collect()]
-    if small:
-        exact = (
-            long.where(F.col("column_name").isin(*small) & F.col("v").isNotNull())
-            .groupBy("column_name", "v")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("exact"))
-        )
-        estimate = estimate.join(exact, "column_name", "left")
-        value = F.when(F.col("column_name").isin(*small), F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("approx"))
-    else:
-        value = F.col("approx")
-    return estimate.select("column_name", value.cast("long").alias("approx_distinct"))
+    return long.groupBy("column_name").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("v", F.lit(14))).alias("approx_distinct")
+    )
 
 
 def level_label_means(df: DataFrame, columns: list[str], label: str) -> DataFrame:

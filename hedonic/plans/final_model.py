@@ -27,7 +27,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import safe_ln
+from hedonic.functions.columns import safe_ln, split_label
 from hedonic.operators import modeling as M
 from hedonic.operators.cleaning import prepare_listings
 from hedonic.operators.features import Design
@@ -114,7 +114,7 @@ def fit_final_model(d: SaleData) -> FinalModel:
     frame = (
         d.clean.where(F.col(d.roles.label) > 0)
         .withColumn(LOG_LABEL, safe_ln(F.col(d.roles.label)))
-        .join(d.frame.select("order_no", "split"), "order_no")
+        .withColumn("split", split_label(F.col("order_no")))
     )
     statement, inputs = design_sql(design)
     pipeline = Pipeline(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import nan_to_null, safe_ln
@@ -135,8 +135,15 @@ def level_label_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.level_label_means(d.clean, d.roles.model("categorical"), d.roles.label)
 
 
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation over the rows that have both values; null when one of them doesn't vary."""
+    both = x.isNotNull() & y.isNotNull()
+    spread = F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))
+    return F.try_divide(F.covar_pop(x, y), spread)
+
+
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of each modelled numeric with the price and its log."""
+    """Pearson correlation of each modelled numeric with the price and its log, null where either is constant."""
     d = SaleData(spark, data_dir, reuse=False)
     label = d.roles.label
     rows = with_ages(d.clean).where(F.col(label) > 0)
@@ -146,7 +153,7 @@ def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [F.corr(x, y).alias(f"{i}__p"), F.corr(x, ly).alias(f"{i}__l"), F.count(x).alias(f"{i}__n")]
+        aggs += [_correlation(x, y).alias(f"{i}__p"), _correlation(x, ly).alias(f"{i}__l"), F.count(x).alias(f"{i}__n")]
     wide = rows.agg(*aggs)
     structs = [
         F.struct(

@@ -21,6 +21,7 @@ late its ``recorded_at``.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,10 @@ class BucketedTable:
     def _latest(self, before: int | None, only: list[int] | None = None) -> list[tuple[int, int]]:
         try:
             commits = self.spark.read.parquet(f"{self.path}/_commits")
-        except Exception:  # no commit yet
+        except AnalysisException as error:
+            # Only a missing or empty log means that nothing is committed; any other failure must stop the batch.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return []
         if before is not None:
             commits = commits.where(F.col("version") < before)
