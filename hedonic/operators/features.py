@@ -1,15 +1,14 @@
 """Feature encoding: level dictionaries, one-hot blocks, ages, products,
 the log label and the stable train/holdout/fold assignment.
 
-A level dictionary is model-sized (one entry per level of a modelled
-column) and becomes literal maps inside Spark expressions, so encoding a
-row is a projection with no join: the large table is never shuffled to be
-encoded.  ``MAX_SLOTS`` bounds the dictionary before it is collected, like
-MLlib's limit for its normal-equation solver.
+Jobs that only code levels join the stored dictionary table.  Models hold
+their dictionary (one entry per coefficient) as constant arrays inside Spark
+expressions, so encoding a row for them is a projection with no join.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -24,9 +23,6 @@ from hedonic.sources.tables import Roles
 AGE_COLUMNS = ("year_built", "year_remod_add")
 AGE_REFERENCE = "yr_sold"
 
-# Most slots a dense moment matrix is built for.
-MAX_SLOTS = 4096
-
 
 def with_ages(df: DataFrame, columns=AGE_COLUMNS, reference: str = AGE_REFERENCE) -> DataFrame:
     """Replace each year by ``reference - year`` under the same name."""
@@ -100,15 +96,12 @@ class Design:
 def fit_level_dictionary(df: DataFrame, columns: list[str]) -> dict[str, tuple[str, ...]]:
     """column -> levels in index order (descending rows, ties by text).
 
-    Level counts are aggregated in Spark and the bounded result is ranked on
-    the driver (Python orders text by code point, as Spark orders UTF-8),
+    Level counts are aggregated in Spark and the result, which a model holds
+    anyway with one coefficient per level, is ranked on the driver (Python orders text by code point, as Spark orders UTF-8),
     which spares the ranking window ``index_levels`` runs for its report."""
     counts = level_long(df, columns, unknown=None).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.limit(MAX_SLOTS + len(columns) + 1).collect()
-    if len(rows) > MAX_SLOTS + len(columns):
-        raise ValueError(f"more than {MAX_SLOTS} one-hot slots; use a sparse or approximate method")
     out: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    for r in rows:
+    for r in counts.collect():
         out[r["column_name"]].append((-r["n"], r["level"]))
     return {c: tuple(lv for _, lv in sorted(v)) for c, v in out.items()}
 
@@ -130,10 +123,26 @@ def build_design(roles: Roles, dictionary: dict[str, tuple[str, ...]], terms: li
     return Design(tuple(blocks), tuple(products))
 
 
+def constant_array(values, element: str) -> Column:
+    """A constant array, passed as one JSON text however many entries it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")
+
+
+def _level_position(df: DataFrame, column: str, levels: tuple[str, ...]) -> Column:
+    """Position of the row's level from 1; 0 when never seen in fitting, null when missing."""
+    return F.array_position(constant_array(levels, "string"), level_text(df, column, None)).cast("int")
+
+
 def index_expr(df: DataFrame, column: str, levels: tuple[str, ...]) -> Column:
     """Index of the row's level; null when missing or never seen in fitting."""
-    mapping = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(i))])
-    return F.element_at(mapping, level_text(df, column, None)).cast("int")
+    return F.nullif(_level_position(df, column, levels), F.lit(0)) - 1
+
+
+def join_level_index(df: DataFrame, levels: DataFrame, column: str, name: str) -> DataFrame:
+    """``df`` with the index of its ``column`` level as ``name``, from the
+    dictionary table of ``index_levels``; null for a level it doesn't hold."""
+    one = levels.where(F.col("column_name") == column).select(F.col("level").alias("_level"), F.col("index").alias(name))
+    return df.withColumn("_level", level_text(df, column, None)).join(one, "_level", "left").drop("_level")
 
 
 def term_value(df: DataFrame, design: Design, name: str) -> Column:
@@ -173,12 +182,17 @@ def design_frame(df: DataFrame, design: Design, keep: list[Column | str] = ()) -
     return base.select(*keep_names, *outs)
 
 
-def _one_hot_block(idx: Column, width: int) -> Column:
-    """k-1 slots with 1.0 at the row's index; unseen or missing sets none."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.coalesce((idx == i).cast("double"), F.lit(0.0)),
-    )
+def _one_hot_block(df: DataFrame, block: Block) -> Column:
+    """k-1 slots with 1.0 at the row's index; the baseline, an unseen or a missing level sets none.
+
+    The block is a window of ``width`` slots over constant zeros with a single
+    1.0 after the first ``width`` of them; it starts the later the lower the index."""
+    width = block.width
+    row = F.concat(F.array_repeat(F.lit(0.0), width), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), width - 1))
+    position = F.coalesce(_level_position(df, block.name, block.levels), F.lit(0))
+    # Position 0 (unseen) and the baseline's both become index ``width``, outside the slots.
+    index = (position + width) % (width + 1)
+    return F.slice(row, F.lit(width + 1) - index, F.lit(width))
 
 
 def feature_array(df: DataFrame, design: Design) -> Column:
@@ -189,7 +203,7 @@ def feature_array(df: DataFrame, design: Design) -> Column:
         if b.kind == "categorical":
             if b.width == 0:
                 continue
-            parts.append(_one_hot_block(index_expr(df, b.name, b.levels), b.width))
+            parts.append(_one_hot_block(df, b))
         else:
             parts.append(F.array(F.col(b.name).cast("double")))
     for a, c in design.products:
@@ -199,21 +213,12 @@ def feature_array(df: DataFrame, design: Design) -> Column:
     return F.concat(*parts)
 
 
-def one_hot_long(df: DataFrame, design: Design, key: str = "order_no") -> DataFrame:
-    """(key, column_name, slot) for every set slot (baseline rows set none)."""
-    structs = []
-    for b in design.blocks:
-        if b.kind != "categorical":
-            continue
-        idx = index_expr(df, b.name, b.levels)
-        structs.append(
-            F.struct(F.lit(b.name).alias("column_name"), F.when(idx < b.width, idx).alias("slot"))
-        )
-    return (
-        df.select(key, F.explode(F.array(*structs)).alias("_s"))
-        .select(key, "_s.*")
-        .where(F.col("slot").isNotNull())
-    )
+def one_hot_long(df: DataFrame, levels: DataFrame, columns: list[str], key: str = "order_no") -> DataFrame:
+    """(key, column_name, slot) for every set slot (baseline rows set none);
+    ``levels`` is the dictionary table of ``index_levels``."""
+    slots = levels.where(~F.col("is_baseline")).select("column_name", "level", F.col("index").alias("slot"))
+    coded = level_long(df, columns, extra=(F.col(key),), unknown=None).join(slots, ["column_name", "level"])
+    return coded.select(key, "column_name", "slot")
 
 
 def pairwise(terms: list[str]) -> tuple[tuple[str, str], ...]:

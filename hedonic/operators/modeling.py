@@ -1,7 +1,7 @@
 """Scoring and reporting of linear models fitted from moments.
 
 A fitted model is an intercept plus one coefficient per design slot.
-Scoring is a Spark expression (a literal level -> coefficient map per
+Scoring is a Spark expression (a constant array of coefficients per
 categorical block, a product per numeric term), so predictions stay inside
 whole-stage code generation and need no join or Python worker.
 """
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import level_text
-from hedonic.operators.features import Design, term_value
+from hedonic.operators.features import Design, constant_array, index_expr, term_value
 from hedonic.operators.solvers import LinearFit
 
 
@@ -25,11 +24,8 @@ def prediction_expr(df: DataFrame, design: Design, fit: LinearFit) -> Column:
         if b.kind == "categorical":
             if width == 0:
                 continue
-            pairs = []
-            for i, lv in enumerate(b.levels[:width]):
-                pairs += [F.lit(lv), F.lit(float(fit.coef[start + i]))]
-            mapping = F.create_map(*pairs)
-            terms.append(F.coalesce(F.element_at(mapping, level_text(df, b.name, None)), F.lit(0.0)))
+            coefficients = constant_array([float(c) for c in fit.coef[start : start + width]], "double")
+            terms.append(F.coalesce(F.get(coefficients, index_expr(df, b.name, b.levels)), F.lit(0.0)))
         else:
             terms.append(F.col(b.name).cast("double") * F.lit(float(fit.coef[start])))
     for a, c in design.products:
@@ -82,11 +78,3 @@ def split_metrics(scored: DataFrame, label: str = "label", prediction: str = "pr
     )
     r2 = F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst"))
     return g.select(group, F.col("n").cast("long"), "mse", r2.alias("r2"), "mean_residual")
-
-
-def metrics_by_split(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> dict[str, dict]:
-    """Collected per-split metrics (two rows)."""
-    out = {"train": {"n": 0, "mse": None, "r2": None}, "holdout": {"n": 0, "mse": None, "r2": None}}
-    for r in split_metrics(scored, label, prediction).collect():
-        out[r["split"]] = {"n": r["n"], "mse": r["mse"], "r2": r["r2"]}
-    return out

@@ -7,7 +7,7 @@ count is one Spark aggregation:
 1. ``mapInPandas`` builds Z for each Arrow batch from the compact design
    inputs (an int index per categorical block, a double per numeric term)
    and accumulates Z'Z per group for the whole partition in NumPy.
-2. Each partition emits the upper triangle once per group as
+2. Each partition emits the filled cells of the upper triangle per group as
    ``(group, cell, value)``; ``groupBy(group, cell).sum()`` merges the
    partials across partitions.
 
@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from hedonic.operators.features import Design, design_frame
 
 
+# Most cells of the dense row matrix Z that a task holds at once.
+DENSE_CELLS = 4_000_000
+
+
 @dataclass
 class Moments:
     """Z'Z of one group, Z = [1, x_1..x_p, y]."""
@@ -75,8 +79,7 @@ def _partial_gram_fn(design: Design):
     product_pos = pos
     n_products = len(design.products)
     d = design.width + 2
-    iu = np.triu_indices(d)
-    cells = (iu[0] * d + iu[1]).astype(np.int32)
+    step = max(1, DENSE_CELLS // d)
 
     def build(pdf: pd.DataFrame) -> np.ndarray:
         n = len(pdf)
@@ -105,33 +108,25 @@ def _partial_gram_fn(design: Design):
             if len(pdf) == 0:
                 continue
             for g, part in pdf.groupby("_g", sort=False):
-                z = build(part)
-                gram = z.T @ z
-                if g in acc:
-                    acc[g] += gram
-                else:
-                    acc[g] = gram
+                gram = acc.setdefault(g, np.zeros((d, d)))
+                for at in range(0, len(part), step):
+                    z = build(part.iloc[at : at + step])
+                    gram += z.T @ z
         for g, gram in acc.items():
-            yield pd.DataFrame({"_g": g, "cell": cells, "value": gram[iu]})
+            i, j = np.nonzero(np.triu(gram))
+            yield pd.DataFrame({"_g": g, "cell": i * d + j, "value": gram[i, j]})
 
     return fn, d
 
 
-# Map tasks per core for the moment pass: each task emits one partial
-# upper triangle per group, so the shuffle grows with tasks, not rows.
-PARTIALS_PER_CORE = 4
-
-
-def moment_matrices(df: DataFrame, design: Design, label: str, group: str,
-                    max_partials: int | None = None) -> dict[str, Moments]:
+def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> dict[str, Moments]:
     """Z'Z per value of ``group`` over the rows of ``df``.
 
     Rows with a missing numeric term or label are left out (they cannot
     enter a least-squares fit); a missing or unseen level gives an
-    all-zero block, as in scoring.  The input is coalesced (no shuffle) to
-    at most ``max_partials`` tasks, by default a few per core, so the
-    partial matrices shuffled stay bounded by the cluster size however many
-    files the input has.
+    all-zero block, as in scoring.  Each task of the input emits the filled
+    cells of one partial matrix per group: about half a megabyte for 300
+    slots, little beside the rows it read.
     """
     frame = design_frame(
         df, design, keep=[F.col(group).cast("string").alias("_g"), F.col(label).cast("double").alias("_y")]
@@ -142,10 +137,8 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str,
     for c in numeric:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
     frame = frame.where(cond)
-    limit = max_partials or PARTIALS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
-    frame = frame.coalesce(limit)
     fn, d = _partial_gram_fn(design)
-    partials = frame.mapInPandas(fn, "_g string, cell int, value double")
+    partials = frame.mapInPandas(fn, "_g string, cell bigint, value double")
     merged = partials.groupBy("_g", "cell").agg(F.sum("value").alias("value"))
     out: dict[str, Moments] = {}
     table = merged.toPandas()
@@ -156,8 +149,3 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str,
         gram[j, i] = part["value"].to_numpy()
         out[g] = Moments(gram)
     return out
-
-
-def empty_moments(design: Design) -> Moments:
-    d = design.width + 2
-    return Moments(np.zeros((d, d)))

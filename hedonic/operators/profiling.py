@@ -107,44 +107,34 @@ def with_fences(q: DataFrame) -> DataFrame:
     )
 
 
-def box_stats(long: DataFrame, keys=("column_name",), bounded_keys: bool = True) -> DataFrame:
-    """Quartiles, fences, whiskers and outlier count per group.
-
-    Values are first counted per (group, value); quartiles, whiskers and
-    outliers are then computed over those counts, so both passes read the
-    pre-aggregated table instead of the rows.  With ``bounded_keys`` (one
-    group per column) the fence table is broadcast; per-level fences use an
-    ordinary join that adaptive execution may turn into a broadcast.
+def box_stats(long: DataFrame, keys=("column_name",)) -> DataFrame:
+    """Rows, quartiles, fences, whiskers and outlier count per group.
+
+    Values are counted per (group, value) once; the fences are then set
+    beside each group's counts by a window, so the rows are read a single
+    time and the last aggregation needs no shuffle of its own.  A group with
+    no value has null statistics and no outliers.
     """
-    all_counts = value_counts(long, keys)
-    counted = all_counts.where(F.col("value").isNotNull())
-    q = counted.groupBy(*keys).agg(F.percentile(F.col("value"), QUARTILES, F.col("n")).alias("_q"))
-    stats = with_fences(
-        q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    )
-    fences = F.broadcast(stats) if bounded_keys else stats
-    v = F.col("value")
-    inside_low = F.when(v >= F.col("lower_fence"), v)
-    inside_high = F.when(v <= F.col("upper_fence"), v)
-    outside = (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
-    extra = counted.join(fences.select(*keys, "lower_fence", "upper_fence"), list(keys)).groupBy(*keys).agg(
-        F.min(inside_low).alias("_lo"),
-        F.max(inside_high).alias("_hi"),
-        F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).alias("n_outliers"),
+    quartile = F.percentile(F.col("value"), QUARTILES, F.col("n")).over(Window.partitionBy(*keys))
+    counted = value_counts(long, keys).withColumn("_q", quartile)
+    fenced = with_fences(
+        counted.select(*keys, "value", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     )
-    # every group appears, also one whose values are all missing
-    groups = all_counts.select(*keys).distinct()
-    out = groups.join(stats, list(keys), "left").join(extra, list(keys), "left")
-    return out.select(
+    v, low, high = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
+    stats = ("q1", "median", "q3", "lower_fence", "upper_fence")
+    return fenced.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("n"),
+        *[F.max(s).alias(s) for s in stats],
+        F.min(F.when(v >= low, v)).alias("_lo"),
+        F.max(F.when(v <= high, v)).alias("_hi"),
+        F.sum(F.when((v < low) | (v > high), F.col("n")).otherwise(F.lit(0))).cast("long").alias("n_outliers"),
+    ).select(
         *keys,
-        "q1",
-        "median",
-        "q3",
-        "lower_fence",
-        "upper_fence",
-        F.least(F.col("_lo"), F.col("q1")).alias("lower_whisker"),
-        F.greatest(F.col("_hi"), F.col("q3")).alias("upper_whisker"),
-        F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"),
+        "n",
+        *stats,
+        F.least("_lo", "q1").alias("lower_whisker"),
+        F.greatest("_hi", "q3").alias("upper_whisker"),
+        "n_outliers",
     )
 
 

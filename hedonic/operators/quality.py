@@ -112,18 +112,12 @@ def audit_null_is_absent(current: DataFrame, roles: Roles) -> DataFrame:
 
 def structural_violations(current: DataFrame, roles: Roles, key: str = "order_no") -> DataFrame:
     """Sales that have a structure (size above 0) but miss a descriptor."""
-    parts = []
+    found = []
     for structure, (size, cols) in roles.structures().items():
         n_missing = reduce(lambda a, b: a + b, [missing(current, c).cast("int") for c in cols])
-        parts.append(
-            current.select(
-                key,
-                F.lit(structure).alias("structure"),
-                F.col(size).cast("long").alias("size"),
-                n_missing.alias("n_missing"),
-            ).where((F.col("size") > 0) & (F.col("n_missing") > 0))
-        )
-    return reduce(DataFrame.unionByName, parts)
+        found.append(F.struct(F.lit(structure).alias("structure"), F.col(size).cast("long").alias("size"), n_missing.alias("n_missing")))
+    each = current.select(key, F.explode(F.array(*found)).alias("_s")).select(key, "_s.*")
+    return each.where((F.col("size") > 0) & (F.col("n_missing") > 0))
 
 
 def sum_identity_check(current: DataFrame) -> DataFrame:

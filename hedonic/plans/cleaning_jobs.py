@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from hedonic.functions.columns import tokens_to_null
 from hedonic.operators import cleaning as C
 from hedonic.operators import quality as Q
-from hedonic.plans.context import SaleData, materialize
+from hedonic.plans.context import SaleData, materialize, workspace
+from hedonic.sources import csv_io
 
 
 def exclude_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +35,11 @@ WHERE garage_yr_blt IS DISTINCT FROM 2207
 def exclude_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records without the sales flagged by the structure and sum audits."""
     d = SaleData(spark, data_dir)
-    flagged = Q.structural_violations(d.current, d.roles).select("order_no").unionByName(
-        Q.sum_identity_violations(d.current).select("order_no")
-    )
-    return C.exclude_keys(d.current, flagged)
+    # A sale is one row here, so its key is flagged exactly when its own row fails an audit.
+    fails = [~C.sum_identity_holds()]
+    for size, descriptors in d.roles.structures().values():
+        fails.append(F.coalesce(C.structure_violation(d.current, size, descriptors), F.lit(False)))
+    return d.current.where(~reduce(lambda a, b: a | b, fails))
 
 
 def fill_constants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +137,14 @@ CLEAN_SALES_CTE = (Path(__file__).parent / "clean_sales_cte.sql").read_text()
 CLEAN_TABLE_SQL = CLEAN_SALES_CTE + "SELECT * FROM clean_sales\n"
 
 
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean modelling table from the current records by the repair recipe."""
-    return SaleData(spark, data_dir, reuse=False).clean
+def clean_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The clean modelling table from the current records by the repair recipe.
+
+    It is written as CSV with a header to ``path``, replacing the table there
+    (by default to a new folder of the shared workspace)."""
+    clean = SaleData(spark, data_dir).clean
+    csv_io.write_csv(clean, path or workspace(spark, "clean_table"), header=True, mode="overwrite")
+    return clean
 
 
 def null_profile_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ class SaleData:
 
     @cached_property
     def roles(self) -> T.Roles:
-        return T.load_roles(self.attributes)
+        return T.read_roles(self.spark, self.data_dir)
 
     @cached_property
     def current(self) -> DataFrame:

@@ -15,15 +15,16 @@ from hedonic.operators.cleaning import prepare_listings
 from hedonic.operators.features import (
     design_frame,
     feature_array,
+    index_levels as index_levels_of,
+    join_level_index,
     log_label as add_log_label,
     one_hot_long,
     pairwise,
-    term_value,
     with_ages,
 )
 from hedonic.operators.moments import moment_matrices
 from hedonic.plans.cleaning_jobs import CLEAN_SALES_CTE
-from hedonic.plans.context import SaleData
+from hedonic.plans.context import SaleData, materialize
 from hedonic.sources import tables as T
 
 # The twenty attributes the attribute search selected, in selection order;
@@ -70,7 +71,7 @@ FROM (SELECT column_name, level, CAST(count(*) AS BIGINT) AS n, avg(sale_price)
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set one-hot slots of every clean row, in long form."""
     d = SaleData(spark, data_dir)
-    return one_hot_long(d.clean, d.design)
+    return one_hot_long(d.clean, materialize(d.level_index, "levels"), d.roles.model("categorical"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +99,12 @@ def years_to_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Living area times the land-contour and first-exterior indexes."""
     d = SaleData(spark, data_dir)
-    design = d.design_for(["gr_liv_area", "land_contour", "exterior_1st"])
+    levels = materialize(index_levels_of(d.clean, [coded for _, coded in FINAL_PRODUCTS]), "levels")
     df = d.clean
-    exprs = [
-        (term_value(df, design, a) * term_value(df, design, b)).alias(f"{a}_x_{b}") for a, b in FINAL_PRODUCTS
-    ]
-    return df.select("order_no", *exprs)
+    for _, coded in FINAL_PRODUCTS:
+        df = join_level_index(df, levels, coded, f"_{coded}")
+    products = [(F.col(a).cast("double") * F.col(f"_{b}")).alias(f"{a}_x_{b}") for a, b in FINAL_PRODUCTS]
+    return df.select("order_no", *products)
 
 
 def pairwise_products(spark: SparkSession, data_dir: str) -> DataFrame:

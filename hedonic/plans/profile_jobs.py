@@ -49,16 +49,14 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of each numeric column and the price."""
     d = SaleData(spark, data_dir)
-    return P.box_stats(P.numeric_long(d.current, _numeric_profile_columns(d)))
+    return P.box_stats(P.numeric_long(d.current, _numeric_profile_columns(d))).drop("n")
 
 
 def box_stats_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of the price within each level of every categorical."""
     d = SaleData(spark, data_dir)
     long = P.level_long(d.current, d.roles.profile("categorical"), extra=(F.col(d.roles.label).cast("double").alias("value"),))
-    counts = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    stats = P.box_stats(long, keys=("column_name", "level"), bounded_keys=False)
-    return counts.join(stats, ["column_name", "level"], "left").select(
+    return P.box_stats(long, keys=("column_name", "level")).select(
         "column_name", "level", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"
     )
 
@@ -190,7 +188,7 @@ def explore_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(s).alias("statistic"), F.col(s).cast("double").alias("value")) for s in stat_names])).alias("_s"),
     ).select("profile", "column_name", "level", "_s.*")
     long = P.level_long(collapsed, categorical, extra=(F.col(d.roles.label).cast("double").alias("value"),))
-    box = P.box_stats(long, keys=("column_name", "level"), bounded_keys=False)
+    box = P.box_stats(long, keys=("column_name", "level"))
     box_names = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]
     boxes = box.select(
         F.lit("label_by_level").alias("profile"),

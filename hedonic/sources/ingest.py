@@ -9,6 +9,7 @@ and a rerun of the same load changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +44,36 @@ def validate(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def _partitions(table: DataFrame, partition: str) -> set:
+    """The partition values of a table, bounded by its number of folders."""
+    return {r[0] for r in table.select(partition).distinct().collect()}
+
+
+def _replace_partitions(rows: DataFrame, path: str, partition: str, loaded: set) -> None:
+    """Write ``rows`` over the ``loaded`` partitions of the table at ``path``.
+
+    Dynamic overwrite replaces only partitions that ``rows`` has rows for; a
+    stored partition that was loaded and has none left is overwritten as empty."""
+    spark = rows.sparkSession
+    try:
+        stored = _partitions(spark.read.parquet(path), partition) & loaded
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        stored = set()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    if stored:
+        empty = spark.createDataFrame([], rows.drop(partition).schema)
+        for value in stored - _partitions(rows, partition):
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            empty.write.mode("overwrite").parquet(f"{path}/{partition}={folder}")
+
+
 def load(records: DataFrame, sale_table: str, quarantine: str, partition: str = "yr_sold") -> None:
-    """Write accepted rows into ``sale_table`` (replacing only the loaded
-    partitions) and rejected rows into ``quarantine``.  ``records`` must not
-    be read from ``sale_table`` itself: Spark cannot overwrite files it is
-    reading."""
-    accepted, rejected = validate(records)
-    (
-        accepted.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(sale_table)
-    )
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(quarantine)
+    """Write accepted rows into ``sale_table`` and rejected rows into
+    ``quarantine``, replacing in both only the partitions that ``records``
+    has rows of.  ``records`` must not be read from either table: Spark
+    cannot overwrite files it is reading."""
+    loaded = _partitions(records, partition)
+    for rows, path in zip(validate(records), (sale_table, quarantine)):
+        _replace_partitions(rows, path, partition, loaded)

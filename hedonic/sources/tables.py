@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SALES = "home_sales"
 LISTINGS = "pending_sales"
@@ -21,9 +22,6 @@ CORRECTIONS = "sale_corrections"
 ATTRIBUTES = "attributes"
 LEVELS = "attribute_levels"
 
-# Upper bound on the rows of the role spec; it has one row per sale column.
-MAX_ATTRIBUTES = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -94,9 +92,6 @@ class Roles:
 
 
 def load_roles(attributes: DataFrame) -> Roles:
-    rows = attributes.limit(MAX_ATTRIBUTES + 1).collect()
-    if len(rows) > MAX_ATTRIBUTES:
-        raise ValueError("attributes table is larger than a column-role spec can be")
     attrs = sorted(
         (
             Attribute(
@@ -109,7 +104,7 @@ def load_roles(attributes: DataFrame) -> Roles:
                 structure=r["structure"],
                 size_column=r["size_column"],
             )
-            for r in rows
+            for r in attributes.collect()
         ),
         key=lambda a: a.position,
     )
@@ -117,4 +112,6 @@ def load_roles(attributes: DataFrame) -> Roles:
 
 
 def read_roles(spark: SparkSession, data_dir: str) -> Roles:
-    return load_roles(read_table(spark, data_dir, ATTRIBUTES))
+    """Roles of the columns that the sale feed has; other rows of the spec are left out."""
+    columns = read_table(spark, data_dir, SALES).columns
+    return load_roles(read_table(spark, data_dir, ATTRIBUTES).where(F.col("column_name").isin(columns)))

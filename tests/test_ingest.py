@@ -48,3 +48,17 @@ def test_load_replaces_only_loaded_years_and_is_rerunnable(spark, tmp_path):
     I.load(df.where(F.col("order_no") == 6).withColumn("order_no", F.lit(60).cast("long")), table, quarantine)
     got = sorted(r.order_no for r in spark.read.parquet(table).collect())
     assert got == [1, 60]
+
+
+def test_reloading_a_repaired_year_leaves_no_stale_row(spark, tmp_path):
+    table, quarantine = str(tmp_path / "sales"), str(tmp_path / "quarantine")
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    I.load(df, table, quarantine)
+    repaired = df.where("yr_sold = 2021").withColumns({"mo_sold": F.lit(6), "year_built": F.lit(2000)})
+    I.load(repaired, table, quarantine)
+    assert sorted(r.order_no for r in spark.read.parquet(table).collect()) == [1, 6, 7]
+    assert sorted(r.order_no for r in spark.read.parquet(quarantine).collect()) == [2, 3, 4, 5]
+    # and back: a year whose rows all fail empties its accepted partition
+    I.load(repaired.withColumn("sale_price", F.lit(0).cast("long")), table, quarantine)
+    assert sorted(r.order_no for r in spark.read.parquet(table).collect()) == [1]
+    assert sorted(r.order_no for r in spark.read.parquet(quarantine).collect()) == [2, 3, 4, 5, 6, 7]
