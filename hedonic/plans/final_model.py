@@ -17,7 +17,6 @@ The level dictionary the transformer embeds is fitted on all clean rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 
@@ -120,7 +119,8 @@ def fit_final_model(d: SaleData) -> FinalModel:
     pipeline = Pipeline(
         stages=[
             SQLTransformer(statement=statement),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
+            # A row that lacks a term can't be priced: it is left out.
+            VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip"),
             LinearRegression(
                 featuresCol="features",
                 labelCol=LOG_LABEL,
@@ -196,51 +196,35 @@ def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the whole final pipeline, reload it and score the clean rows."""
     d = SaleData(spark, data_dir)
-    fm = fit_final_model(d)
-    path = workspace(spark, "models") + "/final_model"
-    fm.model.write().save(path)
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.load(saved_model(d))
     rows = d.clean.where(F.col(d.roles.label) > 0)
     return reloaded.transform(rows).select("order_no", "prediction")
 
 
-def listing_frame_from(listings: DataFrame, roles: T.Roles, design: Design) -> DataFrame:
-    """Listings repaired like clean rows (tokens to null, absent labels),
-    keeping those with every numeric term of ``design`` present; a product
-    also needs its categorical factor to be a fitted level."""
-    prepared = prepare_listings(listings, roles)
-    needed = set()
-    for b in design.blocks:
-        if b.kind == "numeric":
-            needed.add(b.name)
-    for a, c in design.products:
-        needed.update([a, c])
-    conds = []
-    for name in sorted(needed):
-        blk = next((b for b in design.blocks if b.name == name), None)
-        if blk is not None and blk.kind == "categorical":
-            conds.append(F.col(name).cast("string").isin(*blk.levels))
-        else:
-            conds.append(F.col(name).isNotNull())
-    if "year_built" in needed or "year_remod_add" in needed:
-        conds.append(F.col("yr_sold").isNotNull())
-    return prepared.where(reduce(lambda a, b: a & b, conds, F.lit(True)))
+def price_listings(model: PipelineModel, listings: DataFrame, roles: T.Roles) -> DataFrame:
+    """Prices of ``listings`` by a fitted or loaded model, after repairing them
+    like clean rows.  A listing that lacks a numeric term, or whose product
+    term has a level never seen in fitting, is left out."""
+    return model.transform(prepare_listings(listings, roles)).select(
+        "listing_id",
+        F.col("prediction").alias("predicted_log_price"),
+        F.exp("prediction").alias("predicted_price"),
+    )
 
 
-def listing_frame(d: SaleData, design: Design) -> DataFrame:
-    return listing_frame_from(d.table(T.LISTINGS), d.roles, design)
+def saved_model(d: SaleData) -> str:
+    """Fit the final model and save it whole; returns its folder."""
+    path = workspace(d.spark, "models") + "/final_model"
+    fit_final_model(d).model.write().save(path)
+    return path
 
 
-def score_pending_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price the listings awaiting sale with the final log-price model."""
+def score_pending_sales(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Price the listings awaiting sale with the final log-price model: the one
+    saved in ``model_dir``, or one fitted now."""
     d = SaleData(spark, data_dir)
-    fm = fit_final_model(d)
-    scored = fm.model.transform(listing_frame(d, fm.design))
-    return scored.select(
-        "listing_id",
-        F.col("prediction").alias("predicted_log_price"),
-        F.exp("prediction").alias("predicted_price"),
-    )
+    model = PipelineModel.load(model_dir) if model_dir else fit_final_model(d).model
+    return price_listings(model, d.table(T.LISTINGS), d.roles)
 
 
 def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

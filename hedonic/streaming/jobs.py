@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from hedonic.functions.columns import missing
 from hedonic.operators import records as R
 from hedonic.plans.context import SaleData, workspace
-from hedonic.plans.final_model import fit_final_model, listing_frame_from
+from hedonic.plans.final_model import price_listings, saved_model
 from hedonic.sources import tables as T
 
 
@@ -116,14 +116,16 @@ def ingest_current_sales(spark: SparkSession, data_dir: str, root: str) -> DataF
     return ingest_stream(spark, stream_source(spark, data_dir, T.SALES), root)
 
 
-def stream_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the current-sale table up to date as deliveries stream in."""
-    return ingest_current_sales(spark, data_dir, workspace(spark, "stream_ingest"))
+def stream_ingest_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the current-sale table under ``root`` up to date as deliveries
+    stream in; a run on the same folder resumes there."""
+    return ingest_current_sales(spark, data_dir, root or workspace(spark, "stream_ingest"))
 
 
-def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running row and missing-value counts per column of the delivery stream."""
-    root = workspace(spark, "stream_null_profile")
+def stream_null_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running row and missing-value counts per column of the delivery stream,
+    kept under ``root``; a run on the same folder resumes there."""
+    root = root or workspace(spark, "stream_null_profile")
     stream = stream_source(spark, data_dir, T.SALES)
     names = stream.columns
     counts = stream.agg(
@@ -181,31 +183,25 @@ def apply_correction_stream(spark: SparkSession, corrections: DataFrame, current
     return R.apply_corrections(current, w.drop("bucket"), ids, roles)
 
 
-def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the correction feed to the current sale table as corrections stream in."""
+def stream_apply_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the correction feed to the current sale table as corrections
+    stream in; a run on the same ``root`` folder resumes there."""
     d = SaleData(spark, data_dir)
-    root = workspace(spark, "stream_corrections")
+    root = root or workspace(spark, "stream_corrections")
     stream = stream_source(spark, data_dir, T.CORRECTIONS)
     return apply_correction_stream(spark, stream, d.current, d.attributes, d.roles, root)
 
 
-def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price listings as they stream in with the saved final model."""
+def stream_score_listings(spark: SparkSession, data_dir: str, root: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Price listings as they stream in with the final model saved in
+    ``model_dir`` (fitted and saved first if none is given).  Scores and
+    progress are kept under ``root``; a run on the same folder resumes there."""
     d = SaleData(spark, data_dir)
-    root = workspace(spark, "stream_scores")
-    fm = fit_final_model(d)
-    fm.model.write().save(f"{root}/model")
-    model = PipelineModel.load(f"{root}/model")  # loaded once per run
-    design = fm.design
+    root = root or workspace(spark, "stream_scores")
+    model = PipelineModel.load(model_dir or saved_model(d))  # loaded once per run
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        ready = listing_frame_from(batch, d.roles, design)
-        out = model.transform(ready).select(
-            "listing_id",
-            F.col("prediction").alias("predicted_log_price"),
-            F.exp("prediction").alias("predicted_price"),
-        )
-        out.write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
+        price_listings(model, batch, d.roles).write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
 
     stream = stream_source(spark, data_dir, T.LISTINGS)
     _run(stream.writeStream.foreachBatch(score), f"{root}/_checkpoint")
