@@ -37,6 +37,11 @@ class Moments:
 
     gram: np.ndarray
 
+    @classmethod
+    def empty(cls, slots: int) -> "Moments":
+        """Moments of no rows for ``slots`` features."""
+        return cls(np.zeros((slots + 2, slots + 2)))
+
     @property
     def n(self) -> float:
         return float(self.gram[0, 0])

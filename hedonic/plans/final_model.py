@@ -1,139 +1,66 @@
 """The final log-price model and the jobs around it.
 
-The model is an ordinary MLlib ``PipelineModel`` so it can be saved,
-reloaded anywhere and applied to clean (unencoded) rows:
-
-1. ``SQLTransformer`` derives the design from clean columns: ages, one
-   0/1 column per one-hot slot (an unseen or missing level sets none),
-   numerics as double, and the two products, where a categorical enters
-   by its frequency index;
-2. ``VectorAssembler`` packs them into ``features``;
-3. ``LinearRegression`` (normal-equation solver: one aggregation pass,
-   solved on the driver) fits ln(price).
-
-The level dictionary the transformer embeds is fitted on all clean rows.
+The model is least squares of ln(price) on twenty attributes and two products,
+solved from one aggregation pass over the training rows (see ``moments``).  It
+is kept as a ``PipelineModel`` that holds one SQL formula (see ``formula``), so
+it can be saved, reloaded anywhere and applied to clean, unencoded rows or to
+listings.  Levels and their indexes come from all rows the model knows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import safe_ln, split_label
 from hedonic.operators import modeling as M
-from hedonic.operators.cleaning import prepare_listings
-from hedonic.operators.features import Design
+from hedonic.operators.features import Design, build_design, with_ages
+from hedonic.operators.formula import formula_model
+from hedonic.operators.moments import Moments, moment_matrices
 from hedonic.operators.profiling import QUARTILES, WHISKER_RANGE
-from hedonic.operators.solvers import LinearFit
+from hedonic.operators.solvers import LinearFit, ols
 from hedonic.plans.context import SaleData, workspace
 from hedonic.plans.feature_jobs import FINAL_PRODUCTS, SELECTED_ATTRIBUTES
 from hedonic.sources import tables as T
 
 LOG_LABEL = "log_price"
 
-# Solver settings: the normal-equation solver with a vanishing ridge term,
-# so that a singular design (two descriptors sharing their 'No Garage'
-# slot) still has a Cholesky factor; the fit tends to the minimum-norm
-# least-squares solution and keeps its fitted values.
-SOLVER_RIDGE = 1e-10
-SOLVER_MAX_ITER = 1000
-SOLVER_TOL = 1e-12
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def design_sql(design: Design, age_columns=("year_built", "year_remod_add"), reference: str = "yr_sold") -> tuple[str, list[str]]:
-    """SQL deriving the design columns f0, f1, ... from clean columns."""
-
-    def value(name: str) -> str:
-        if name in age_columns:
-            return f"CAST({_quoted(reference)} - {_quoted(name)} AS DOUBLE)"
-        return f"CAST({_quoted(name)} AS DOUBLE)"
-
-    def index(name: str) -> str:
-        blk = design.block(name)
-        whens = " ".join(f"WHEN {_sql_text(lv)} THEN {i}.0" for i, lv in enumerate(blk.levels))
-        return f"(CASE CAST({_quoted(name)} AS STRING) {whens} END)"
-
-    def term(name: str) -> str:
-        blk = next((b for b in design.blocks if b.name == name), None)
-        return index(name) if blk is not None and blk.kind == "categorical" else value(name)
-
-    exprs, names = [], []
-    for b in design.blocks:
-        if b.kind == "categorical":
-            for lv in b.levels[: b.width]:
-                exprs.append(f"CASE WHEN CAST({_quoted(b.name)} AS STRING) = {_sql_text(lv)} THEN 1.0 ELSE 0.0 END")
-                names.append(f"f{len(names)}")
-        else:
-            exprs.append(value(b.name))
-            names.append(f"f{len(names)}")
-    for a, c in design.products:
-        exprs.append(f"{term(a)} * {term(c)}")
-        names.append(f"f{len(names)}")
-    select = ", ".join(f"{e} AS {n}" for e, n in zip(exprs, names))
-    return f"SELECT *, {select} FROM __THIS__", names
-
 
 @dataclass
 class FinalModel:
     design: Design
+    fit: LinearFit
     model: PipelineModel
     frame: DataFrame  # clean rows with a positive price, log label and split
 
-    @property
-    def fit(self) -> LinearFit:
-        lr = self.model.stages[-1]
-        return LinearFit(float(lr.intercept), np.asarray(lr.coefficients.toArray()))
-
     def scored(self, df: DataFrame | None = None) -> DataFrame:
         return self.model.transform(self.frame if df is None else df)
 
 
-def final_design(d: SaleData) -> Design:
-    return d.design_for(SELECTED_ATTRIBUTES, FINAL_PRODUCTS)
+def log_prices(clean: DataFrame, roles: T.Roles) -> DataFrame:
+    """Clean rows with a positive price, their log price and split."""
+    return (
+        clean.where(F.col(roles.label) > 0)
+        .withColumn(LOG_LABEL, safe_ln(F.col(roles.label)))
+        .withColumn("split", split_label(F.col("order_no")))
+    )
+
+
+def fit_log_prices(frame: DataFrame, roles: T.Roles, dictionary: dict[str, tuple[str, ...]]) -> FinalModel:
+    """Fit the final terms on the training rows of ``frame`` (see ``log_prices``)."""
+    design = build_design(roles, dictionary, SELECTED_ATTRIBUTES, FINAL_PRODUCTS)
+    train = with_ages(frame.where(F.col("split") == "train"))
+    moments = moment_matrices(train, design, LOG_LABEL, "split").get("train", Moments.empty(design.width))
+    fit = ols(moments)
+    return FinalModel(design, fit, formula_model(design, fit, roles.absent_labels()), frame)
 
 
 def fit_final_model(d: SaleData) -> FinalModel:
-    """Fit the pipeline on the training rows of clean sales with a positive price."""
-    design = final_design(d)
-    frame = (
-        d.clean.where(F.col(d.roles.label) > 0)
-        .withColumn(LOG_LABEL, safe_ln(F.col(d.roles.label)))
-        .withColumn("split", split_label(F.col("order_no")))
-    )
-    statement, inputs = design_sql(design)
-    pipeline = Pipeline(
-        stages=[
-            SQLTransformer(statement=statement),
-            # A row that lacks a term can't be priced: it is left out.
-            VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip"),
-            LinearRegression(
-                featuresCol="features",
-                labelCol=LOG_LABEL,
-                solver="normal",
-                regParam=SOLVER_RIDGE,
-                elasticNetParam=0.0,
-                maxIter=SOLVER_MAX_ITER,
-                tol=SOLVER_TOL,
-            ),
-        ]
-    )
-    model = pipeline.fit(frame.where(F.col("split") == "train"))
-    return FinalModel(design, model, frame)
+    """Fit the final model on the clean sales with a positive price."""
+    return fit_log_prices(log_prices(d.clean, d.roles), d.roles, d.dictionary)
 
 
 def _metrics_row(fm: FinalModel, scored: DataFrame | None = None) -> DataFrame:
@@ -201,17 +128,31 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     return reloaded.transform(rows).select("order_no", "prediction")
 
 
-def price_listings(model: PipelineModel, listings: DataFrame, roles: T.Roles) -> DataFrame:
-    """Prices of ``listings`` by a fitted or loaded model, after repairing them
-    like clean rows.  A listing that lacks a numeric term, or whose product
-    term has a level never seen in fitting, is left out."""
-    return model.transform(prepare_listings(listings, roles)).select(
+def price_listings(model: PipelineModel, listings: DataFrame) -> DataFrame:
+    """Each of ``listings`` with its price by a fitted or loaded model; not
+    scored when it lacks a numeric term, or when its product term has a level
+    never met in fitting."""
+    return model.transform(listings).select(
         "listing_id",
+        F.col("prediction").isNotNull().alias("scored"),
         F.col("prediction").alias("predicted_log_price"),
         F.exp("prediction").alias("predicted_price"),
     )
 
 
+def scored_listings(model: PipelineModel, listings: DataFrame) -> DataFrame:
+    """Prices of the listings that can be scored."""
+    return price_listings(model, listings).where("scored").drop("scored")
+
+
+def price_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Price every listing from the model saved in ``model_dir`` alone; a missing
+    or incomplete folder is an error.  Without ``model_dir`` a model is fitted
+    and saved first, as an earlier run would have done."""
+    path = saved_model(SaleData(spark, data_dir)) if model_dir is None else model_dir
+    return price_listings(PipelineModel.load(path), T.read_table(spark, data_dir, T.LISTINGS))
+
+
 def saved_model(d: SaleData) -> str:
     """Fit the final model and save it whole; returns its folder."""
     path = workspace(d.spark, "models") + "/final_model"
@@ -224,7 +165,7 @@ def score_pending_sales(spark: SparkSession, data_dir: str, model_dir: str | Non
     saved in ``model_dir``, or one fitted now."""
     d = SaleData(spark, data_dir)
     model = PipelineModel.load(model_dir) if model_dir else fit_final_model(d).model
-    return price_listings(model, d.table(T.LISTINGS), d.roles)
+    return scored_listings(model, d.table(T.LISTINGS))
 
 
 def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from hedonic.functions.columns import missing
 from hedonic.operators import records as R
 from hedonic.plans.context import SaleData, workspace
-from hedonic.plans.final_model import price_listings, saved_model
+from hedonic.plans.final_model import saved_model, scored_listings
 from hedonic.sources import tables as T
 
 
@@ -201,7 +201,7 @@ def stream_score_listings(spark: SparkSession, data_dir: str, root: str | None =
     model = PipelineModel.load(model_dir or saved_model(d))  # loaded once per run
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        price_listings(model, batch, d.roles).write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
+        scored_listings(model, batch).write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")
 
     stream = stream_source(spark, data_dir, T.LISTINGS)
     _run(stream.writeStream.foreachBatch(score), f"{root}/_checkpoint")

@@ -135,25 +135,27 @@ def test_stage_profile_laws(spark, sf_small):
     assert all(r.n_missing == 0 for r in prof if r.stage == 7 and r.column_name in modelled)
 
 
-def test_design_sql_handles_awkward_level_text(spark):
-    from pyspark.ml.feature import SQLTransformer
-
+def test_formula_handles_awkward_level_text(spark):
     from hedonic.operators.features import Block, Design, feature_array
+    from hedonic.operators.formula import formula_model
+    from hedonic.operators.solvers import LinearFit
 
     # made-up level texts for the test: quotes, a backslash, blanks
     levels = ("plain", "it's", "back\\slash", " padded ", "last")
     design = Design((Block("code", "categorical", levels), Block("area", "numeric")), (("area", "code"),))
-    rows = [(lv, 10) for lv in levels] + [("unseen", 10), (None, 10)]
+    fit = LinearFit(0.5, np.array([1e-7, -20.0, 300.0, 4e20, 0.25, -3.0]))
+    rows = [(lv, 10) for lv in levels] + [("unseen", 10), (None, 10), ("NA", 10), ("plain", None)]
     df = spark.createDataFrame(rows, "code string, area int")
-    statement, names = FMJ.design_sql(design, age_columns=())
-    out = SQLTransformer(statement=statement).transform(df).select("code", *names).collect()
-    want = {r.code: r.f for r in df.select("code", feature_array(df, design).alias("f")).collect()}
+    # the missing code means 'last' here, so it is priced as that level
+    out = formula_model(design, fit, {"code": "last"}, ages=()).transform(df).collect()
+    want = {r.code: fit.intercept + fit.coef @ np.array(r.f)
+            for r in df.where("area is not null").select("code", feature_array(df, design).alias("f")).collect() if r.code in levels}
+    want |= {None: want["last"], "NA": want["last"]}
     for r in out:
-        got = [r[n] for n in names]
-        if r.code in levels:
-            assert got == want[r.code]
+        if r.code == "unseen" or r.area is None:
+            assert r.prediction is None
         else:
-            assert got[:4] == [0.0] * 4 and got[-1] is None
+            assert r.prediction == pytest.approx(want[r.code], rel=1e-12)
 
 
 def test_fitted_dictionary_matches_level_index(spark, sf_small):
