@@ -50,6 +50,7 @@ class Block:
     name: str
     kind: str  # "categorical" or "numeric"
     levels: tuple[str, ...] = ()  # index order, baseline last
+    weight: str | None = None  # numeric column a moment's slots hold in place of 1
 
     @property
     def width(self) -> int:
@@ -155,12 +156,13 @@ def term_value(df: DataFrame, design: Design, name: str) -> Column:
 
 
 def design_frame(df: DataFrame, design: Design, keep: list[Column | str] = ()) -> DataFrame:
-    """``keep`` plus the design inputs ``t<i>`` / ``p<j>``.
+    """``keep`` plus the design inputs ``t<i>``, ``w<i>`` (weights) and ``p<j>``.
 
     Each term's value (a level index or a numeric) is computed once in a
     first projection and products are formed from those columns, so 190
     products do not repeat 380 level lookups per row."""
     names = [b.name for b in design.blocks]
+    names += [b.weight for b in design.blocks if b.weight and b.weight not in names]
     for a, c in design.products:
         names += [t for t in (a, c) if t not in names]
     base_cols = []
@@ -175,6 +177,7 @@ def design_frame(df: DataFrame, design: Design, keep: list[Column | str] = ()) -
     keep_names = base.columns[: len(keep_cols)]
     pos = {n: k for k, n in enumerate(names)}
     outs = [F.col(f"_b{pos[b.name]}").alias(f"t{i}") for i, b in enumerate(design.blocks)]
+    outs += [F.col(f"_b{pos[b.weight]}").alias(f"w{i}") for i, b in enumerate(design.blocks) if b.weight]
     outs += [
         (F.col(f"_b{pos[a]}").cast("double") * F.col(f"_b{pos[c]}").cast("double")).alias(f"p{j}")
         for j, (a, c) in enumerate(design.products)

@@ -79,7 +79,7 @@ def _partial_gram_fn(design: Design):
     offsets = []
     pos = 1
     for b in design.blocks:
-        offsets.append((b.kind, pos, b.width))
+        offsets.append((b.kind, pos, b.width, b.weight is not None))
         pos += b.width
     product_pos = pos
     n_products = len(design.products)
@@ -90,7 +90,7 @@ def _partial_gram_fn(design: Design):
         n = len(pdf)
         z = np.zeros((n, d))
         z[:, 0] = 1.0
-        for i, (kind, start, width) in enumerate(offsets):
+        for i, (kind, start, width, weighted) in enumerate(offsets):
             col = pdf[f"t{i}"]
             if kind == "categorical":
                 if width == 0:
@@ -99,7 +99,8 @@ def _partial_gram_fn(design: Design):
                 ok = ~np.isnan(idx)
                 ok[ok] = idx[ok] < width
                 rows = np.flatnonzero(ok)
-                z[rows, start + idx[ok].astype(np.int64)] = 1.0
+                held = pdf[f"w{i}"].to_numpy(dtype="float64")[rows] if weighted else 1.0
+                z[rows, start + idx[ok].astype(np.int64)] = held
             else:
                 z[:, start] = col.to_numpy(dtype="float64", na_value=np.nan)
         for j in range(n_products):
@@ -137,6 +138,7 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
         df, design, keep=[F.col(group).cast("string").alias("_g"), F.col(label).cast("double").alias("_y")]
     )
     numeric = [c for c, b in zip([f"t{i}" for i in range(len(design.blocks))], design.blocks) if b.kind != "categorical"]
+    numeric += [f"w{i}" for i, b in enumerate(design.blocks) if b.weight]
     numeric += [f"p{j}" for j in range(len(design.products))] + ["_y"]
     cond = F.lit(True)
     for c in numeric:

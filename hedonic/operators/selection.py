@@ -30,14 +30,15 @@ class Step:
     r2_after: float
 
 
-def _slots(design: Design, terms: list[str]) -> np.ndarray:
+def term_slots(design: Design, terms: list[str]) -> np.ndarray:
+    """Slots of ``terms`` in the moments of ``design``."""
     offsets = design.offsets()
     parts = [np.arange(offsets[t][0], offsets[t][0] + offsets[t][1]) for t in terms]
     return np.concatenate(parts).astype(int) if parts else np.zeros(0, dtype=int)
 
 
 def holdout_r2(train: Moments, holdout: Moments, design: Design, terms: list[str]) -> tuple[float | None, LinearFit]:
-    slots = _slots(design, terms)
+    slots = term_slots(design, terms)
     fit = ols(train.subset(slots))
     return metrics(holdout.subset(slots), fit)["r2"], fit
 

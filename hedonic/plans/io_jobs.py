@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from hedonic.operators import modeling as M
 from hedonic.plans.context import SaleData, workspace
 from hedonic.plans.model_jobs import PATH_REG_PARAMS, PriceModel
+from hedonic.plans.selection_jobs import AttributeSearch
 from hedonic.sources import csv_io
 from hedonic.sources import ingest as I
 from hedonic.sources import tables as TB
+from hedonic.sources.experiments import record_run, recorded_runs
+
+# (lambda, alpha) of the recorded penalised runs, in run order.
+EXPERIMENTS = [
+    (0.3, 0.8), (0.6, 1.0), (0.4, 0.9),
+    (0.7, 1.0), (0.8, 1.0), (0.9, 1.0), (1.0, 1.0), (1.1, 1.0), (1.2, 1.0), (1.3, 1.0), (1.4, 1.0), (1.5, 1.0),
+    (0.5, 1.0), (0.4, 1.0), (0.3, 1.0), (0.2, 1.0), (0.1, 1.0), (0.0, 1.0),
+]
 
 RUN_SCHEMA = csv_io.RUN_SCHEMA
 write_run = csv_io.write_run
@@ -66,25 +75,32 @@ def ingest_sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lasso_full_features(spark: SparkSession, data_dir: str, run: str = "lasso_full_features",
-                        reg_param: float = 0.0, alpha: float = 1.0) -> DataFrame:
+                        reg_param: float = 0.0, alpha: float = 1.0, root: str | None = None) -> DataFrame:
     """The full-feature penalised run: the clean table is stored and read
     back with its declared schema, encoded, split and fitted; the named
-    coefficient table goes to the run's folder and the metrics row is
-    appended to the experiment table."""
+    coefficient table goes to the run's folder and the metrics row to the
+    experiment table, both under ``root``, where earlier runs stay."""
     d = SaleData(spark, data_dir)
-    root = workspace(spark, "experiments")
-    clean_path = f"{root}/clean"
-    d.clean.write.mode("overwrite").parquet(clean_path)
-    stored = spark.read.schema(csv_io.declared_schema(d.roles, d.clean.columns)).parquet(clean_path)
+    root = root or workspace(spark, "experiments")
+    clean_path = workspace(spark, "clean")
+    d.stages[-1].write.mode("errorifexists").parquet(clean_path)
+    stored = spark.read.schema(csv_io.declared_schema(d.roles, d.stages[-1].columns)).parquet(clean_path)
     model = PriceModel(SaleData(spark, data_dir, clean=stored))
     fit = model.fit(reg_param, alpha)
     write_run(M.coefficient_table(spark, model.design, fit), f"{root}/runs", run)
-    m = model.moment_metrics(fit)
-    row = spark.createDataFrame(
-        [(run, float(reg_param), float(alpha), m["n_train"], m["n_holdout"], m["mse_train"], m["r2_train"],
-          m["mse_holdout"], m["r2_holdout"])],
-        "run string, reg_param double, elastic_net_param double, n_train bigint, n_holdout bigint, "
-        "mse_train double, r2_train double, mse_holdout double, r2_holdout double",
-    )
-    row.write.mode("append").parquet(f"{root}/experiments")
-    return spark.read.parquet(f"{root}/experiments").where(F.col("run") == run)
+    record_run(spark, f"{root}/experiments", run, reg_param, alpha, model.moment_metrics(fit))
+    return recorded_runs(spark, f"{root}/experiments").where(F.col("run") == run)
+
+
+def experiment_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Record the lasso runs and the model of the attribute search in the
+    experiment table at ``path``, beside the runs it already holds."""
+    d = SaleData(spark, data_dir)
+    path = path or workspace(spark, "experiments")
+    model = PriceModel(d)
+    for i, (reg_param, alpha) in enumerate(EXPERIMENTS, start=1):
+        record_run(spark, path, str(i), reg_param, alpha, model.moment_metrics(model.fit(reg_param, alpha)))
+    search = AttributeSearch(d)
+    search.run()
+    record_run(spark, path, "selected", 0.0, 0.0, search.model_metrics())
+    return recorded_runs(spark, path)

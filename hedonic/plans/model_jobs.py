@@ -22,6 +22,7 @@ from hedonic.operators.features import Design
 from hedonic.operators.moments import Moments, moment_matrices
 from hedonic.plans.context import SaleData, workspace
 from hedonic.sources import csv_io
+from hedonic.sources.experiments import recorded_runs
 
 # Default penalty settings: lambda 1.3 for the lasso; lambda 0.4 with
 # alpha 0.9 for the elastic net.
@@ -35,6 +36,16 @@ PATH_REG_PARAMS = [round(0.1 * i, 1) for i in range(16)]
 CV_GRID = [round(0.1 * i, 1) for i in range(1, 11)]
 
 
+def fit_metrics(train: Moments, holdout: Moments, fit: S.LinearFit) -> dict:
+    """Row counts, errors and R^2 of ``fit`` on training and holdout rows."""
+    tr, ho = S.metrics(train, fit), S.metrics(holdout, fit)
+    return {
+        "n_train": tr["n"], "n_holdout": ho["n"],
+        "mse_train": tr["mse"], "r2_train": tr["r2"],
+        "mse_holdout": ho["mse"], "r2_holdout": ho["r2"],
+    }
+
+
 @dataclass
 class PriceModel:
     """All features, sale price label, train/holdout moments of one data folder."""
@@ -48,10 +59,7 @@ class PriceModel:
     @cached_property
     def moments(self) -> dict[str, Moments]:
         m = moment_matrices(self.data.frame, self.design, self.data.roles.label, "split")
-        d = self.design.width + 2
-        for s in ("train", "holdout"):
-            m.setdefault(s, Moments(np.zeros((d, d))))
-        return m
+        return {s: m.get(s, Moments.empty(self.design.width)) for s in ("train", "holdout")}
 
     @cached_property
     def ols(self) -> S.LinearFit:
@@ -72,13 +80,7 @@ class PriceModel:
         )
 
     def moment_metrics(self, fit: S.LinearFit) -> dict:
-        tr = S.metrics(self.moments["train"], fit)
-        ho = S.metrics(self.moments["holdout"], fit)
-        return {
-            "n_train": tr["n"], "n_holdout": ho["n"],
-            "mse_train": tr["mse"], "r2_train": tr["r2"],
-            "mse_holdout": ho["mse"], "r2_holdout": ho["r2"],
-        }
+        return fit_metrics(self.moments["train"], self.moments["holdout"], fit)
 
 
 FIT_SCHEMA = "n_train bigint, n_holdout bigint, mse_train double, r2_train double, mse_holdout double, r2_holdout double"
@@ -260,39 +262,62 @@ def pick_best_run(rows: list[tuple], tie: float = 1e-9) -> list[tuple]:
     return [(best[0], best[4], best[3])]
 
 
-def best_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path run with the highest holdout R^2 (ties to the smaller lambda)."""
-    rows = _path_rows(PriceModel(SaleData(spark, data_dir)))
+def best_experiment(spark: SparkSession, data_dir: str, experiments: str | None = None) -> DataFrame:
+    """The run with the highest holdout R^2 (ties to the smaller lambda): of the
+    lasso path, or of the runs recorded in the table ``experiments``."""
+    if experiments is None:
+        rows = _path_rows(PriceModel(SaleData(spark, data_dir)))
+    else:
+        columns = ["reg_param", "mse_train", "r2_train", "mse_holdout", "r2_holdout"]
+        rows = [tuple(r) for r in recorded_runs(spark, experiments).select(*columns).collect()]
     return spark.createDataFrame(pick_best_run(rows), "reg_param double, r2_holdout double, mse_holdout double")
 
 
+class CrossValidation:
+    """Two-fold cross-validation of lambda and alpha over the grid."""
+
+    def __init__(self, d: SaleData):
+        self.design = d.design
+        folds = moment_matrices(d.training_folds(), self.design, d.roles.label, "fold")
+        self.folds = [folds.get(str(k), Moments.empty(self.design.width)) for k in (0, 1)]
+        errors: dict[tuple[float, float], list[float]] = {}
+        for validated in (1, 0):
+            for alpha in CV_GRID:
+                warm = None
+                for lam in sorted(CV_GRID, reverse=True):
+                    warm = S.elastic_net(self.folds[1 - validated], lam, alpha, warm=warm)
+                    mse = S.metrics(self.folds[validated], warm)["mse"]
+                    errors.setdefault((lam, alpha), []).extend([] if mse is None else [mse])
+        self.errors = {pair: float(np.mean(mses)) if mses else None for pair, mses in errors.items()}
+        scored = [(mse, *pair) for pair, mse in self.errors.items() if mse is not None]
+        #: The pair with the lowest mean error, ties by smaller lambda, then alpha; None without training rows.
+        self.best = min(scored)[1:] if scored else None
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold cross-validation of lambda and alpha over a 10 x 10 grid, then a
     refit of the chosen pair on all training rows (kept as a coefficient table)."""
-    d = SaleData(spark, data_dir)
-    design = d.design
-    folds = moment_matrices(d.training_folds(), design, d.roles.label, "fold")
-    size = design.width + 2
-    f0 = folds.get("0", Moments(np.zeros((size, size))))
-    f1 = folds.get("1", Moments(np.zeros((size, size))))
-    results = {}
-    for fit_on, score_on in ((f0, f1), (f1, f0)):
-        for alpha in CV_GRID:
-            warm = None
-            for lam in sorted(CV_GRID, reverse=True):
-                fit = S.elastic_net(fit_on, lam, alpha, warm=warm)
-                warm = fit
-                results.setdefault((lam, alpha), []).append(S.metrics(score_on, fit)["mse"])
+    cv = CrossValidation(SaleData(spark, data_dir))
+    if cv.best is not None:
+        refit = S.elastic_net(cv.folds[0] + cv.folds[1], *cv.best)
+        csv_io.write_run(M.coefficient_table(spark, cv.design, refit), workspace(spark, "cross_validate"),
+                         f"run_{cv.best[0]}_{cv.best[1]}")
+    rows = [(*pair, mse, pair == cv.best) for pair, mse in sorted(cv.errors.items())]
+    return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, avg_mse double, is_best boolean")
+
+
+def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and validation fit per fold of the pair that cross-validation
+    chose, to show the spread behind its mean error."""
+    cv = CrossValidation(SaleData(spark, data_dir))
     rows = []
-    for (lam, alpha), mses in results.items():
-        vals = [m for m in mses if m is not None]
-        rows.append((lam, alpha, float(np.mean(vals)) if vals else None))
-    valid = [r for r in rows if r[2] is not None]
-    best = min(valid, key=lambda r: (r[2], r[0], r[1])) if valid else None
-    out = [(lam, alpha, mse, best is not None and (lam, alpha) == best[:2]) for lam, alpha, mse in sorted(rows)]
-    if best is not None:
-        # keep the chosen pair's refit on all training rows as a coefficient table
-        refit = S.elastic_net(f0 + f1, best[0], best[1])
-        csv_io.write_run(M.coefficient_table(spark, design, refit), workspace(spark, "cross_validate"),
-                         f"run_{best[0]}_{best[1]}")
-    return spark.createDataFrame(out, "reg_param double, elastic_net_param double, avg_mse double, is_best boolean")
+    for k in (0, 1) if cv.best is not None else ():
+        fitted, validated = cv.folds[1 - k], cv.folds[k]
+        fit = S.elastic_net(fitted, *cv.best)
+        train, validation = S.metrics(fitted, fit), S.metrics(validated, fit)
+        rows.append((k, *cv.best, train["n"], validation["n"], train["mse"], train["r2"], validation["mse"], validation["r2"]))
+    return spark.createDataFrame(
+        rows,
+        "fold int, reg_param double, elastic_net_param double, n_train bigint, n_validation bigint, "
+        "mse_train double, r2_train double, mse_validation double, r2_validation double",
+    )

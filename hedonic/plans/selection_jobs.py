@@ -7,14 +7,18 @@ terms are refitted and kept as a coefficient table.
 
 from __future__ import annotations
 
-import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hedonic.operators import modeling as M
 from hedonic.operators import selection as Sel
+from hedonic.functions.columns import split_label
 from hedonic.operators.features import Design, pairwise, product_name
+from hedonic.operators.formula import formula_model
 from hedonic.operators.moments import Moments, moment_matrices
 from hedonic.plans.context import SaleData, workspace
+from hedonic.plans.model_jobs import fit_metrics
 from hedonic.sources import csv_io
 
 STEP_SCHEMA = "step int, term string, r2_before double, r2_after double"
@@ -27,8 +31,7 @@ def _candidates(d: SaleData) -> list[str]:
 
 def _moments(d: SaleData, design: Design) -> tuple[Moments, Moments]:
     m = moment_matrices(d.frame, design, d.roles.label, "split")
-    size = design.width + 2
-    empty = Moments(np.zeros((size, size)))
+    empty = Moments.empty(design.width)
     return m.get("train", empty), m.get("holdout", empty)
 
 
@@ -47,6 +50,11 @@ class AttributeSearch:
         self.model_fit = Sel.holdout_r2(self.train, self.holdout, self.design, chosen)[1]
         return trace, chosen
 
+    def model_metrics(self) -> dict:
+        """Training and holdout fit of the model the search ended with."""
+        slots = Sel.term_slots(self.design, self.model_terms)
+        return fit_metrics(self.train.subset(slots), self.holdout.subset(slots), self.model_fit)
+
 
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout R^2 of the intercept-only model plus each attribute, and the winner."""
@@ -86,3 +94,44 @@ def selected_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     s.run()
     design = s.data.design_for(s.model_terms)
     return M.coefficient_table(spark, design, s.model_fit)
+
+
+def selection_trace_with_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps of the attribute search with the training sales behind each level
+    of the added term, to spot terms carried by a handful of sales."""
+    s = AttributeSearch(SaleData(spark, data_dir))
+    trace, chosen = s.run()
+    blocks = {t: s.design.block(t) for t in chosen}
+    numeric = [t for t in chosen if blocks[t].kind == "numeric"]
+    train = s.data.frame.where(F.col("split") == "train")
+    used = train.agg(*[F.count_if(F.col(t) != 0).alias(t) for t in numeric]).first() if numeric else None
+    offsets = s.design.offsets()
+    rows = []
+    for t in trace:
+        block = blocks[t.term]
+        if block.kind == "numeric":
+            support = [("", used[t.term], False)]
+        else:
+            start, width = offsets[t.term]
+            # The first row of the moments holds column sums: the rows of each one-hot slot.
+            counts = [int(round(c)) for c in s.train.gram[0, 1 + start : 1 + start + width]]
+            support = [(lv, n, False) for lv, n in zip(block.levels, counts)]
+            support.append((block.levels[-1], int(round(s.train.n)) - sum(counts), True))
+        rows += [(t.step, t.term, *level, t.r2_before, t.r2_after) for level in support]
+    return spark.createDataFrame(
+        rows, "step int, term string, level string, n_train bigint, is_baseline boolean, r2_before double, r2_after double"
+    )
+
+
+def selected_model_save(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Save the model the attribute search ends with, encoders included, to the
+    new folder ``model_dir``; returns the clean rows scored by the reloaded model."""
+    s = AttributeSearch(SaleData(spark, data_dir))
+    s.run()
+    path = model_dir or workspace(spark, "models") + "/selected"
+    design = s.data.design_for(s.model_terms)
+    # Saving fails when the folder exists.
+    formula_model(design, s.model_fit, s.data.roles.absent_labels()).write().save(path)
+    return PipelineModel.load(path).transform(s.data.clean).select(
+        "order_no", split_label(F.col("order_no")).alias("split"), "prediction"
+    )

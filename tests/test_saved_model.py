@@ -5,7 +5,7 @@ import pytest
 from hedonic.operators.quality import null_profile
 from hedonic.plans.context import SaleData
 from hedonic.plans.feature_jobs import FINAL_PRODUCTS, SELECTED_ATTRIBUTES
-from hedonic.plans.final_model import saved_model, score_pending_sales
+from hedonic.plans.final_model import price_with_saved_model, saved_model, score_pending_sales
 from hedonic.sources import tables as T
 from hedonic.streaming import jobs as SJ
 
@@ -41,3 +41,13 @@ def test_streamed_null_profile_resumes(spark, sales, tmp_path):
     for _ in range(2):
         got = SJ.stream_null_profile(spark, sales.data_dir, str(tmp_path)).collect()
         assert {r.column_name: r.n_missing for r in got} == want
+
+
+def test_every_listing_is_priced_or_marked(spark, sales, model_dir, tmp_path):
+    rows = price_with_saved_model(spark, sales.data_dir, model_dir).collect()
+    assert sorted(r.listing_id for r in rows) == sorted(r.listing_id for r in sales.table(T.LISTINGS).collect())
+    priced = {r.listing_id: r.predicted_price for r in score_pending_sales(spark, sales.data_dir, model_dir).collect()}
+    assert {r.listing_id: r.predicted_price for r in rows if r.scored} == priced
+    assert all(r.predicted_price is None and r.predicted_log_price is None for r in rows if not r.scored)
+    with pytest.raises(Exception):
+        price_with_saved_model(spark, sales.data_dir, str(tmp_path / "none"))
