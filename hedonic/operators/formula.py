@@ -39,9 +39,12 @@ def _level(column: str, labels: dict[str, str]) -> str:
     return f"COALESCE({level}, {_text(labels[column])})" if column in labels else level
 
 
-def _by_level(column: str, labels: dict[str, str], levels, values, otherwise: str) -> str:
-    cases = " ".join(f"WHEN {_text(lv)} THEN {_number(v)}" for lv, v in zip(levels, values))
-    return f"(CASE {_level(column, labels)} {cases} ELSE {otherwise} END)" if cases else otherwise
+def _position(column: str, labels: dict[str, str], levels) -> str:
+    """Position of the row's level from 1; 0 when it isn't among ``levels``, null when missing.
+
+    Constant arrays keep the generated code small, however many levels there are."""
+    known = ", ".join(_text(lv) for lv in levels)
+    return f"CAST(ARRAY_POSITION(ARRAY({known}), {_level(column, labels)}) AS INT)"
 
 
 def prediction_sql(design: Design, fit: LinearFit, labels: dict[str, str], ages=AGE_COLUMNS) -> str:
@@ -51,7 +54,7 @@ def prediction_sql(design: Design, fit: LinearFit, labels: dict[str, str], ages=
     def value(term: str) -> str:
         block = kinds.get(term)
         if block is not None and block.kind == "categorical":
-            return _by_level(term, labels, block.levels, range(len(block.levels)), "CAST(NULL AS DOUBLE)")
+            return f"CAST(NULLIF({_position(term, labels, block.levels)}, 0) - 1 AS DOUBLE)" if block.levels else "DOUBLE(NULL)"
         years = f"{_name(AGE_REFERENCE)} - {_name(term)}" if term in ages else _name(term)
         return f"CAST({years} AS DOUBLE)"
 
@@ -60,7 +63,9 @@ def prediction_sql(design: Design, fit: LinearFit, labels: dict[str, str], ages=
     for b in design.blocks:
         start, width = offsets[b.name]
         if b.kind == "categorical":
-            terms.append(_by_level(b.name, labels, b.levels[:width], fit.coef[start : start + width], "0D"))
+            if width:
+                effects = ", ".join(_number(c) for c in fit.coef[start : start + width])
+                terms.append(f"COALESCE(GET(ARRAY({effects}), {_position(b.name, labels, b.levels[:width])} - 1), 0D)")
         else:
             terms.append(f"{value(b.name)} * {_number(fit.coef[start])}")
     for a, b in design.products:

@@ -98,10 +98,11 @@ def holdout_residuals(fm: FinalModel, scored: DataFrame | None = None) -> DataFr
 def export_final_model(spark: SparkSession, fm: FinalModel, run_dir: str) -> DataFrame:
     """Write metrics, the named coefficient table, holdout residuals and the
     whole pipeline model under ``run_dir``; every write fails if its folder
-    exists.  Metrics are written first, as a reloaded model has no summary."""
+    exists.  Metrics are written before the model."""
     # metrics and residuals read the same scored rows: score them once
     scored = fm.scored().select("order_no", "neighborhood", "split", LOG_LABEL, "prediction").persist()
-    metrics = _metrics_row(fm, scored).cache()
+    row = _metrics_row(fm, scored)
+    metrics = spark.createDataFrame(row.collect(), row.schema)
     metrics.write.mode("errorifexists").option("header", True).csv(f"{run_dir}/metrics")
     coefs = M.coefficient_table(spark, fm.design, fm.fit)
     coefs.select("variable", "level", "coefficient").write.mode("errorifexists").csv(f"{run_dir}/coefficients")
