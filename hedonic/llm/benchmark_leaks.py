@@ -3,7 +3,8 @@
 A seed is a window of words of which a mask ignores some, so a passage with
 single words replaced still shares seeds with the original.  Documents and
 benchmark items are joined on the hashes of their seeds; each hit fixes how an
-item lies over a document, and the words there are compared one by one.
+item lies over a document.  The words there are compared one by one, and those
+that inserted or missing words have moved are found by runs of three nearby.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from hedonic.llm.tables import read
 #: Words at a 0 may differ.
 MASKS = ("110110101", "101011011")
 SPAN = 9
+#: Words in a row that count as the item's own where they stand near their places.
+RUN = 3
+#: Words of an item that a document may quote in one passage; a word that differs inside it takes away four.
+PASSAGE = 13
+MISSING = 4
 #: Seeds of the benchmark up to which they are sent to every task; more are joined by shuffling.
 BROADCAST_SEEDS = 2_000_000
 
@@ -43,11 +49,60 @@ def _seed_rows(table: DataFrame, key: str, at: str) -> DataFrame:
     )
 
 
+def _runs(words: Column) -> Column:
+    """Hashes of every ``RUN`` words in a row."""
+    return let(
+        words, lambda of: F.transform(indexes(F.size(of) - RUN + 1), lambda at: F.xxhash64(*[F.get(of, at + i) for i in range(RUN)]))
+    )
+
+
+def _agreement(place: Column, words: Column) -> Column:
+    """How an item agrees with a document around a place: (overlap, in_place, passage).
+
+    A word agrees if it stands in its place, or in a run of three that stands
+    up to a quarter of the item away.  ``passage`` counts the agreeing words
+    of the best passage, less ``MISSING`` for each other word in it.
+    """
+    item, start = place["item_words"], place["start_word"]
+    n = F.size(item)
+    near = F.ceil(n / 4).cast("int")
+    first = F.greatest(start - near, F.lit(0))
+    around = F.slice(words, first + 1, F.greatest(start + n + near - first, F.lit(0)))
+    in_place = F.transform(item, lambda word, i: F.coalesce(word == F.get(words, start + i), F.lit(False)))
+    moved = let(_runs(around), lambda there: F.transform(_runs(item), lambda run: F.array_contains(there, run)))
+
+    def judged(sides: Column) -> Column:
+        in_run = lambda i: F.coalesce(*[F.when(F.get(sides["moved"], i - back), True) for back in range(RUN)], F.lit(False))
+        agrees = F.transform(sides["in_place"], lambda same, i: same | in_run(i))
+        return let(
+            agrees,
+            lambda flags: F.struct(
+                (F.size(F.filter(flags, lambda f: f)) / n).alias("overlap"),
+                F.size(F.filter(sides["in_place"], lambda f: f)).alias("in_place"),
+                _best_passage(flags).alias("passage"),
+            ),
+        )
+
+    return let(F.struct(in_place.alias("in_place"), moved.alias("moved")), judged)
+
+
+def _best_passage(agrees: Column) -> Column:
+    def add(state: Column, same: Column) -> Column:
+        return let(
+            F.greatest(state["now"] + F.when(same, 1).otherwise(-MISSING), F.lit(0)),
+            lambda now: F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best")),
+        )
+
+    return F.aggregate(agrees, F.struct(F.lit(0).alias("now"), F.lit(0).alias("best")), add)["best"]
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8) -> DataFrame:
     """Benchmark items that documents contain: (doc_id, item_id, start_word, n_words, overlap).
 
-    An item is found where at least ``overlap`` of its words stand in the
-    document in their places and one seed is whole; the best place is given.
+    An item is found where one seed is whole and around it the document holds
+    at least ``overlap`` of its words, single words inserted or missing
+    included, or a passage of at least ``PASSAGE`` of them.  The best place is
+    given, with the share of the item's words found there.
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Items of
     fewer than nine words have no seed and aren't looked for.  Null and
     empty texts hold nothing; rows without doc_id or item_id are left out;
@@ -73,25 +128,21 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8) ->
         .join(docs, "doc_id")
         .select("doc_id", plain_words(F.col("text")).alias("words"), "places")
     )
-    agreeing = lambda place, words: F.size(
-        F.filter(
-            F.transform(place["item_words"], lambda word, i: word == F.get(words, place["start_word"] + i)), lambda same: F.coalesce(same, F.lit(False))
-        )
-    ) / F.size(place["item_words"])
-    best = F.max(F.struct("overlap", F.negative("start_word").alias("before"), "n_words"))
+    best = F.max(F.struct("overlap", "in_place", F.negative("start_word").alias("before"), "n_words"))
     return (
         aligned.select(
             "doc_id",
             F.explode(
                 F.transform(
                     "places",
-                    lambda p: F.struct(p["item_id"], p["start_word"], F.size(p["item_words"]).alias("n_words"), agreeing(p, F.col("words")).alias("overlap")),
+                    lambda p: F.struct(p["item_id"], p["start_word"], F.size(p["item_words"]).alias("n_words"), _agreement(p, F.col("words")).alias("found")),
                 )
             ).alias("place"),
         )
         .select("doc_id", "place.*")
-        .toDF("doc_id", "item_id", "start_word", "n_words", "overlap")
-        .where(F.col("overlap") >= overlap)
+        .toDF("doc_id", "item_id", "start_word", "n_words", "found")
+        .select("doc_id", "item_id", "start_word", "n_words", "found.*")
+        .where((F.col("overlap") >= overlap) | (F.col("passage") >= PASSAGE))
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", F.negative("best.before").alias("start_word"), "best.n_words", "best.overlap")
