@@ -36,6 +36,10 @@ THIN = 2
 COMPARED_SETS = 20_000
 #: Shingles of the texts compared in one piece of work, on average.
 BLOCK_SHINGLES = 1_000_000
+#: Texts of a block, on average: two blocks are compared in a matrix of a few hundred MB at most.
+BLOCK_TEXTS = 2_500
+#: Rows of that matrix that are judged at once.
+JUDGED_ROWS = 256
 
 
 @lru_cache(maxsize=None)
@@ -72,7 +76,8 @@ def set_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     A band's thin projections are dropped when the set has no more parts with
     one than the band has spare parts: then an agreeing part without a thin
-    projection remains for every linked set.
+    projection remains for every linked set.  A set too small to link with any
+    but its equals needs no empty projection, which unrelated sets would share.
     """
     size = len(shingles)
     if not size:
@@ -94,6 +99,8 @@ def set_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         thin = left < THIN
         if thin.any(axis=1).sum() <= spare:
             signature = signature[~thin]
+        elif 100 * size < percent * (size + 1):
+            signature = signature[left > 0]
         found.append(signature.ravel())
     return np.concatenate(found)
 
@@ -216,12 +223,15 @@ def links_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
             holds = np.zeros((len(sets), min(width, int(code[-1]) + 1 - block * width)), np.float32)
             holds[owner[start:end], code[start:end] - block * width] = 1
             common += holds @ holds.T
-    common = common.astype(np.int64)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    linked = np.empty(common.shape, bool)
+    parts = [slice(at, at + JUDGED_ROWS) for at in range(0, len(sets), JUDGED_ROWS)]
+    for part in parts:
+        both = common[part].astype(np.int64)
+        linked[part] = 100 * both >= percent * (sizes[part, None] + sizes[None, :] - both)
     np.fill_diagonal(linked, True)
     root = np.arange(len(sets))
     while True:
-        lower = np.where(linked, root[None, :], len(sets)).min(axis=1)
+        lower = np.concatenate([np.where(linked[part], root[None, :], len(sets)).min(axis=1) for part in parts])
         lower = lower[lower]
         if (lower == root).all():
             return root
@@ -303,16 +313,18 @@ def similar_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int =
     )
 
 
-def _verified_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Exact links (a, b) inside the candidate clusters, given as ``members`` (node, root, n_shingles).
+def pieces_of_work(members: DataFrame) -> DataFrame:
+    """The pieces of work (doc_id, work) that compare the candidate clusters ``members`` (node, root, n_shingles).
 
-    A cluster is one piece of work while its shingles fit in a block.  A
-    larger one is dealt into blocks, and every two blocks meet in one piece
-    of work, so no link is lost and no task holds more than two blocks.
+    A cluster is one piece of work while its texts and their shingles fit in
+    a block.  A larger one is dealt into blocks, and every two blocks meet in
+    one piece of work, so no link is lost and no task holds more than two blocks.
     """
-    totals = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    totals = members.groupBy("root").agg(
+        F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_TEXTS)).alias("blocks")
+    )
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    work = (
+    return (
         members.join(totals, "root")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -323,6 +335,11 @@ def _verified_links(docs: DataFrame, members: DataFrame, shingle_words: int, per
         )
         .distinct()
     )
+
+
+def _verified_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Exact links (a, b) inside the candidate clusters, given as ``members`` (node, root, n_shingles)."""
+    work = pieces_of_work(members)
     return (
         docs.join(sent_if_small(work, "compared_texts"), "doc_id")
         .repartition("work")
