@@ -25,11 +25,18 @@ ASSIGN_VALUE = 6
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: A sensitive word and the rest of what may stand between it and a secret.
+#: Signs, digits and changes of case begin and end the words of a name.
+_BEGIN = r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
+_END = r"(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
+#: A name with a sensitive word and the rest of what may stand between it and a secret.
 CONTEXT = re.compile(
-    r"(?i:\b(?:auth\w*|bearer|credentials?|private|pwd|pass\w*|secrets?|tokens?|access|api\w*|keys?|signature))\b[^\n]{0,24}?[\s\"'=:({\[]([A-Za-z0-9+/_=-]{16,})",
+    rf"\b(?=\w*?{_BEGIN}(?i:auth|pass|api|(?:bearer|credentials?|private|pwd|secrets?|tokens?|access|keys?|signature)(?-i:{_END})))\w++"
+    r"(?=[^\n]{0,24}?[\s\"'=:({\[]([A-Za-z0-9+/_=-]{16,}))",
     re.ASCII,
 )
+#: What a secret and its name may consist of, and how far before it the name may end.
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+REACH = 25
 #: Words that code uses around secrets without being secret.
 IDENTIFIERS = (
     "authorization authentication credential configuration environment variable parameter private_key public_key "
@@ -51,17 +58,34 @@ def novelty(text: str, start: int, end: int) -> float:
     return (len(press.compress(string)) - len(press.compress(b""))) / len(string)
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Spans of strings that follow a sensitive name and mix digits with letters."""
+    found, last = [], 0
+    for run in RUN.finditer(text):
+        if not re.search("[0-9]", run[0]):
+            continue
+        # The name may begin before the reach.
+        low = max(0, run.start() - REACH)
+        while low and (text[low - 1] == "_" or text[low - 1].isalnum()):
+            low -= 1
+        for m in CONTEXT.finditer(text, low, run.end()):
+            start, end = m.span(1)
+            if start >= last and re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1]):
+                found.append((start, end))
+                last = end
+            if end == run.end():
+                break
+    return found
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, end exclusive, by start, then kind."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= ASSIGN_VALUE]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        # A secret mixes digits with letters; words and numbers alone don't count.
-        if re.search("[0-9]", m[1]) and re.search("[A-Za-z]", m[1]) and not any(s < end and start < e for _, s, e in spans):
-            if novelty(text, start, end) >= NOVELTY:
-                spans.append(("novel", start, end))
+    for start, end in candidates(text):
+        if not any(s < end and start < e for _, s, e in spans) and novelty(text, start, end) >= NOVELTY:
+            spans.append(("novel", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
