@@ -2,13 +2,16 @@
 
 Besides assignments, access keys and long hexadecimal runs, a string in a
 sensitive context is reported when it compresses badly given what stands
-around it: its marginal zstandard bytes are measured with the surrounding
-text and common identifiers as the dictionary.
+around it: its marginal zstandard bytes, with the surrounding text and common
+identifiers as the dictionary, are nearly those of a random string of the same
+length and alphabet.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 
 import pyarrow as pa
 import zstandard
@@ -45,17 +48,32 @@ IDENTIFIERS = (
     "BEGIN END RSA PRIVATE KEY ssh-rsa Bearer Basic abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789"
 ).encode()
 SURROUNDINGS = 2000
-#: Marginal bytes for each byte of a string from which it counts as unexplained.
+#: Share of a random string's marginal bytes from which a string counts as unexplained.
 NOVELTY = 0.85
+#: Hexadecimal digits of either case, then the sorts of characters that other alphabets consist of.
+HEX_DIGITS = ("0123456789abcdef", "0123456789ABCDEF")
+SORTS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+/_=-")
+
+
+def random_like(secret: str) -> str:
+    """A random string of the same length and alphabet, always the same one."""
+    used = set(secret)
+    alphabet = next((h for h in HEX_DIGITS if used <= set(h)), None) or "".join(s for s in SORTS if used & set(s))
+    return "".join(random.Random(len(secret)).choices(alphabet, k=len(secret)))
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that text[start:end] adds to its surroundings, for each byte of it."""
-    around = text[max(0, start - SURROUNDINGS) : start] + "\n" + text[end : end + SURROUNDINGS]
-    primer = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    """Compressed bytes that text[start:end] adds to its surroundings, as a share of what a random string adds.
+
+    Other copies of the string don't explain it and are taken out of the surroundings.
+    """
+    secret, reach = text[start:end], SURROUNDINGS + end - start
+    before = text[max(0, start - reach) : start].replace(secret, "")[-SURROUNDINGS:]
+    after = text[end : end + reach].replace(secret, "")[:SURROUNDINGS]
+    primer = zstandard.ZstdCompressionDict(IDENTIFIERS + f"{before}\n{after}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False, write_checksum=False, write_dict_id=False)
-    string = text[start:end].encode()
-    return (len(press.compress(string)) - len(press.compress(b""))) / len(string)
+    empty, own, other = (len(press.compress(s.encode())) for s in ("", secret, random_like(secret)))
+    return (own - empty) / (other - empty)
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
