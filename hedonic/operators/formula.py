@@ -47,8 +47,8 @@ def _position(column: str, labels: dict[str, str], levels) -> str:
     return f"CAST(ARRAY_POSITION(ARRAY({known}), {_level(column, labels)}) AS INT)"
 
 
-def prediction_sql(design: Design, fit: LinearFit, labels: dict[str, str], ages=AGE_COLUMNS) -> str:
-    """The prediction of ``fit`` as an SQL expression over columns that are not encoded yet."""
+def term_sql(design: Design, fit: LinearFit, labels: dict[str, str], ages=AGE_COLUMNS) -> dict[str, str]:
+    """What each term of ``fit`` adds, as SQL expressions over columns that are not encoded yet."""
     kinds = {b.name: b for b in design.blocks}
 
     def value(term: str) -> str:
@@ -59,18 +59,22 @@ def prediction_sql(design: Design, fit: LinearFit, labels: dict[str, str], ages=
         return f"CAST({years} AS DOUBLE)"
 
     offsets = design.offsets()
-    terms = [_number(fit.intercept)]
+    terms = {}
     for b in design.blocks:
         start, width = offsets[b.name]
         if b.kind == "categorical":
-            if width:
-                effects = ", ".join(_number(c) for c in fit.coef[start : start + width])
-                terms.append(f"COALESCE(GET(ARRAY({effects}), {_position(b.name, labels, b.levels[:width])} - 1), 0D)")
+            effects = ", ".join(_number(c) for c in fit.coef[start : start + width])
+            terms[b.name] = f"COALESCE(GET(ARRAY({effects}), {_position(b.name, labels, b.levels[:width])} - 1), 0D)" if width else "0D"
         else:
-            terms.append(f"{value(b.name)} * {_number(fit.coef[start])}")
+            terms[b.name] = f"{value(b.name)} * {_number(fit.coef[start])}"
     for a, b in design.products:
-        terms.append(f"{value(a)} * {value(b)} * {_number(fit.coef[offsets[f'{a}*{b}'][0]])}")
-    return " + ".join(terms)
+        terms[f"{a}*{b}"] = f"{value(a)} * {value(b)} * {_number(fit.coef[offsets[f'{a}*{b}'][0]])}"
+    return terms
+
+
+def prediction_sql(design: Design, fit: LinearFit, labels: dict[str, str], ages=AGE_COLUMNS) -> str:
+    """The prediction of ``fit`` as an SQL expression over columns that are not encoded yet."""
+    return " + ".join([_number(fit.intercept), *(t for t in term_sql(design, fit, labels, ages).values() if t != "0D")])
 
 
 def formula_model(design: Design, fit: LinearFit, labels: dict[str, str], ages=AGE_COLUMNS) -> PipelineModel:

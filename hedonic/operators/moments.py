@@ -73,16 +73,25 @@ class Moments:
         return Moments(self.gram + other.gram)
 
 
+def _factor_columns(design: Design) -> dict[str, str]:
+    """Design input that holds each factor of a product: a block's own, or ``f<k>``."""
+    own = {b.name: f"t{i}" for i, b in enumerate(design.blocks)}
+    factors = dict.fromkeys(name for pair in design.products for name in pair)
+    return {name: own.get(name, f"f{k}") for k, name in enumerate(factors)}
+
+
 def _partial_gram_fn(design: Design):
     """A self-contained partition function (it captures only plain tuples,
     so Python workers need nothing but NumPy and pandas to run it)."""
+    factors = _factor_columns(design)
+    columns = list(dict.fromkeys(factors.values()))
+    left, right = ([columns.index(factors[pair[side]]) for pair in design.products] for side in (0, 1))
     offsets = []
     pos = 1
     for b in design.blocks:
         offsets.append((b.kind, pos, b.width, b.weight is not None))
         pos += b.width
     product_pos = pos
-    n_products = len(design.products)
     d = design.width + 2
     step = max(1, DENSE_CELLS // d)
 
@@ -103,8 +112,9 @@ def _partial_gram_fn(design: Design):
                 z[rows, start + idx[ok].astype(np.int64)] = held
             else:
                 z[:, start] = col.to_numpy(dtype="float64", na_value=np.nan)
-        for j in range(n_products):
-            z[:, product_pos + j] = pdf[f"p{j}"].to_numpy(dtype="float64", na_value=np.nan)
+        if columns:
+            values = np.column_stack([pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in columns])
+            z[:, product_pos:-1] = values[:, left] * values[:, right]
         z[:, -1] = pdf["_y"].to_numpy(dtype="float64", na_value=np.nan)
         return z
 
@@ -134,14 +144,17 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     cells of one partial matrix per group: about half a megabyte for 300
     slots, little beside the rows it read.
     """
+    # Products are formed in the tasks' arrays: as columns, a few hundred of them outgrow generated code.
+    factors = _factor_columns(design)
+    others = [F.col(name).cast("double").alias(c) for name, c in factors.items() if c[0] == "f"]
     frame = design_frame(
-        df, design, keep=[F.col(group).cast("string").alias("_g"), F.col(label).cast("double").alias("_y")]
+        df, Design(design.blocks), keep=[F.col(group).cast("string").alias("_g"), F.col(label).cast("double").alias("_y"), *others]
     )
     numeric = [c for c, b in zip([f"t{i}" for i in range(len(design.blocks))], design.blocks) if b.kind != "categorical"]
     numeric += [f"w{i}" for i, b in enumerate(design.blocks) if b.weight]
-    numeric += [f"p{j}" for j in range(len(design.products))] + ["_y"]
+    numeric += [*factors.values(), "_y"]
     cond = F.lit(True)
-    for c in numeric:
+    for c in dict.fromkeys(numeric):
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
     frame = frame.where(cond)
     fn, d = _partial_gram_fn(design)

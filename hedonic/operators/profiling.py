@@ -73,6 +73,44 @@ def quartiles(long: DataFrame, keys=("column_name",), exact: bool = True) -> Dat
     )
 
 
+def spread_quantiles(long: DataFrame, keys: list[str], fractions: list[float], accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated quantiles of values that are nearly all distinct: keys and an
+    array ``quantiles``; groups without a value are left out.
+
+    A sketch brackets each quantile to a few ten-thousandths of the rows.  A second pass
+    counts the rows on either side and orders only those within, so no task holds or
+    sorts a group."""
+    long = long.where(F.col("value").isNotNull())
+    near = 2 / accuracy
+    ends = [max(f - near, 0.0) for f in fractions] + [min(f + near, 1.0) for f in fractions]
+    sketch = long.groupBy(*keys).agg(F.count("*").alias("rows"), F.percentile_approx("value", ends, accuracy).alias("ends"))
+    if keys:
+        placed, rows, ends = long.join(sketch, keys), F.col("rows"), F.col("ends")
+    else:
+        found = sketch.first()
+        placed, rows, ends = long, F.lit(found.rows), F.array(*map(F.lit, found.ends or [None] * len(ends)))
+    brackets = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(f).alias("fraction"), ends[i].alias("low"), ends[i + len(fractions)].alias("high"))
+        for i, f in enumerate(fractions)
+    ])
+    placed = placed.select(*keys, rows.alias("rows"), "value", F.inline(brackets))
+    # -1 below the bracket, 1 above; rows within it keep their value.
+    side = F.when(F.col("value") < F.col("low"), -1).when(F.col("value") > F.col("high"), 1).otherwise(0)
+    group = [*keys, "rows", "i", "fraction"]
+    counted = placed.groupBy(*group, side.alias("side"), F.when(side == 0, F.col("value")).alias("within")).agg(
+        F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")
+    )
+    up_to = F.sum("n").over(Window.partitionBy(*group).orderBy("side", "within"))
+    position = F.col("fraction") * (F.col("rows") - 1)
+    # The sketch's error is smaller than the bracket, so a value sought outside is next to it.
+    value = F.when(F.col("side") < 0, F.col("most")).otherwise(F.col("least"))
+    at = lambda rank: F.max(F.when((rank >= F.col("up_to") - F.col("n")) & (rank < F.col("up_to")), value))
+    found = counted.withColumn("up_to", up_to).groupBy(*group).agg(at(F.floor(position)).alias("lower"), at(F.ceil(position)).alias("upper"))
+    quantile = F.col("lower") + (F.col("upper") - F.col("lower")) * (position - F.floor(position))
+    ordered = F.array_sort(F.collect_list(F.struct("i", quantile.alias("quantile"))))
+    return found.groupBy(*keys).agg(ordered["quantile"].alias("quantiles"))
+
+
 def numeric_summary(long: DataFrame) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact quartiles per column.
 

@@ -9,7 +9,7 @@ below the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import MISSING_TOKENS
@@ -39,20 +39,26 @@ def latest_records(sales: DataFrame, count_column: str | None = None) -> DataFra
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def _delay_days() -> Column:
+    """Whole days from the start of a delivery's sale month to its arrival; null without a valid month."""
+    month = F.when(F.col("mo_sold").between(1, 12), F.col("mo_sold"))
+    start = F.make_timestamp(F.col("yr_sold"), month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    micros = F.unix_micros(F.col(ARRIVAL)) - F.unix_micros(start)
+    return F.floor(micros / F.lit(86_400_000_000)).cast("long")
+
+
+def arrival_status(late_after_days: int = 92) -> Column:
+    """``early`` for a delivery before its sale month began, ``late`` for one more
+    than ``late_after_days`` after that; null for others."""
+    return F.when(_delay_days() < 0, "early").when(_delay_days() > late_after_days, "late")
+
+
 def late_records(sales: DataFrame, late_after_days: int = 92) -> DataFrame:
     """Deliveries that arrived more than ``late_after_days`` after the start of
     their sale month, or before it began."""
-    valid = sales.where(F.col("mo_sold").between(1, 12))
-    month_start = F.make_timestamp(
-        F.col("yr_sold"), F.col("mo_sold"), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
-    )
-    micros = F.unix_micros(F.col(ARRIVAL)) - F.unix_micros(month_start)
-    delay = F.floor(micros / F.lit(86_400_000_000)).cast("long")
-    flagged = (
-        valid.select(KEY, ARRIVAL, "yr_sold", "mo_sold", delay.alias("delay_days"))
-        .where((F.col("delay_days") > late_after_days) | (F.col("delay_days") < 0))
-        .withColumn("status", F.when(F.col("delay_days") < 0, "early").otherwise("late"))
-    )
+    flagged = sales.select(
+        KEY, ARRIVAL, "yr_sold", "mo_sold", _delay_days().alias("delay_days"), arrival_status(late_after_days).alias("status")
+    ).where("status is not null")
     # Copies share key and arrival time; dedupe after the filter so only the
     # few flagged rows are shuffled.
     return flagged.dropDuplicates([KEY, ARRIVAL])

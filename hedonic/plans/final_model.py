@@ -20,11 +20,12 @@ from hedonic.operators import modeling as M
 from hedonic.operators.features import Design, build_design, with_ages
 from hedonic.operators.formula import formula_model
 from hedonic.operators.moments import Moments, moment_matrices
-from hedonic.operators.profiling import QUARTILES, WHISKER_RANGE
+from hedonic.operators.profiling import QUARTILES, WHISKER_RANGE, spread_quantiles
 from hedonic.operators.solvers import LinearFit, ols
 from hedonic.plans.context import SaleData, workspace
 from hedonic.plans.feature_jobs import FINAL_PRODUCTS, SELECTED_ATTRIBUTES
 from hedonic.sources import tables as T
+from hedonic.sources.model_folder import load_model
 
 LOG_LABEL = "log_price"
 
@@ -35,6 +36,7 @@ class FinalModel:
     fit: LinearFit
     model: PipelineModel
     frame: DataFrame  # clean rows with a positive price, log label and split
+    moments: dict[str, Moments]  # of the splits fitted and tested on
 
     def scored(self, df: DataFrame | None = None) -> DataFrame:
         return self.model.transform(self.frame if df is None else df)
@@ -52,10 +54,10 @@ def log_prices(clean: DataFrame, roles: T.Roles) -> DataFrame:
 def fit_log_prices(frame: DataFrame, roles: T.Roles, dictionary: dict[str, tuple[str, ...]]) -> FinalModel:
     """Fit the final terms on the training rows of ``frame`` (see ``log_prices``)."""
     design = build_design(roles, dictionary, SELECTED_ATTRIBUTES, FINAL_PRODUCTS)
-    train = with_ages(frame.where(F.col("split") == "train"))
-    moments = moment_matrices(train, design, LOG_LABEL, "split").get("train", Moments.empty(design.width))
-    fit = ols(moments)
-    return FinalModel(design, fit, formula_model(design, fit, roles.absent_labels()), frame)
+    found = moment_matrices(with_ages(frame), design, LOG_LABEL, "split")
+    moments = {split: found.get(split, Moments.empty(design.width)) for split in ("train", "holdout")}
+    fit = ols(moments["train"])
+    return FinalModel(design, fit, formula_model(design, fit, roles.absent_labels()), frame, moments)
 
 
 def fit_final_model(d: SaleData) -> FinalModel:
@@ -147,11 +149,12 @@ def scored_listings(model: PipelineModel, listings: DataFrame) -> DataFrame:
 
 
 def price_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Price every listing from the model saved in ``model_dir`` alone; a missing
-    or incomplete folder is an error.  Without ``model_dir`` a model is fitted
+    """Price every listing from the model saved in ``model_dir`` alone, or from the
+    one in use there if the folder holds renewed models; a missing or incomplete
+    folder is an error.  Without ``model_dir`` a model is fitted
     and saved first, as an earlier run would have done."""
     path = saved_model(SaleData(spark, data_dir)) if model_dir is None else model_dir
-    return price_listings(PipelineModel.load(path), T.read_table(spark, data_dir, T.LISTINGS))
+    return price_listings(load_model(spark, path), T.read_table(spark, data_dir, T.LISTINGS))
 
 
 def saved_model(d: SaleData) -> str:
@@ -163,9 +166,9 @@ def saved_model(d: SaleData) -> str:
 
 def score_pending_sales(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Price the listings awaiting sale with the final log-price model: the one
-    saved in ``model_dir``, or one fitted now."""
+    saved or in use in ``model_dir``, or one fitted now."""
     d = SaleData(spark, data_dir)
-    model = PipelineModel.load(model_dir) if model_dir else fit_final_model(d).model
+    model = load_model(spark, model_dir) if model_dir else fit_final_model(d).model
     return scored_listings(model, d.table(T.LISTINGS))
 
 
@@ -173,7 +176,8 @@ def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout sales whose final-model residual lies beyond the box-plot fences."""
     d = SaleData(spark, data_dir)
     res = holdout_residuals(fit_final_model(d))
-    q = res.agg(F.percentile("residual", QUARTILES).alias("_q")).first()["_q"]
+    found = spread_quantiles(res.select(F.col("residual").alias("value")), [], QUARTILES).first()
+    q = found.quantiles if found else None
     if q is None:
         return res.limit(0).select("order_no", "residual", F.lit(None).cast("double").alias("lower_fence"),
                                    F.lit(None).cast("double").alias("upper_fence"), "neighborhood")

@@ -7,11 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import level_text
-from hedonic.plans.context import SaleData
+from hedonic.functions.columns import MISSING_TOKENS, UNKNOWN_LEVEL, level_text
+from hedonic.operators.profiling import spread_quantiles
+from hedonic.plans.context import SaleData, materialize
 from hedonic.sources import tables as T
 
 #: Comparable sales shown for a listing.
@@ -187,3 +188,31 @@ def listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the listings to be priced differ from the sales, column by column."""
     d = SaleData(spark, data_dir)
     return drift(d.current, d.table(T.LISTINGS), d.roles)
+
+
+def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, listings and median prices per neighborhood and quarter, those of all
+    together as ``ALL``, and the change of the median on the year before."""
+    d = SaleData(spark, data_dir)
+    name = F.regexp_replace(F.lower("neighborhood"), r"^\s+|\s+$", "")
+    name = F.when(F.coalesce(F.col("neighborhood"), F.lit("")).isin(*MISSING_TOKENS), UNKNOWN_LEVEL).otherwise(name)
+
+    def in_quarters(df: DataFrame, *columns: Column) -> DataFrame:
+        places = F.explode(F.array(name, F.lit("ALL"))).alias("neighborhood")
+        return df.where(F.col("mo_sold").between(1, 12)).select(places, "yr_sold", F.ceil(F.col("mo_sold") / 3).cast("int").alias("quarter"), *columns)
+
+    area, price = F.col("gr_liv_area"), F.col("sale_price")
+    values = F.create_map(F.lit("price"), price.cast("double"), F.lit("per_sf"), F.when(area > 0, price / area))
+    keys = ["neighborhood", "yr_sold", "quarter"]
+    sales = materialize(in_quarters(d.current.where(price > 0), values.alias("values")), "quarter_sales")
+    counts = in_quarters(d.table(T.LISTINGS)).groupBy(*keys).agg(F.count("*").alias("n_listings"))
+    counts = sales.groupBy(*keys).agg(F.count("*").alias("n_sales")).join(counts, keys, "full")
+    medians = spread_quantiles(sales.select(*keys, F.explode("values").alias("measure", "value")), [*keys, "measure"], [0.5])
+    middle = lambda measure: F.max(F.when(F.col("measure") == measure, F.col("quantiles")[0]))
+    medians = medians.groupBy(*keys).agg(middle("price").alias("median_price"), middle("per_sf").alias("median_price_per_sf"))
+    report = materialize(counts.join(medians, keys, "left"), "quarters")
+    before = report.select("neighborhood", (F.col("yr_sold") + 1).alias("yr_sold"), "quarter", F.col("median_price").alias("before"))
+    return report.join(before, keys, "left").select(
+        *keys, *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_sales", "n_listings")],
+        "median_price", "median_price_per_sf", (F.col("median_price") / F.col("before") - 1).alias("yearly_change"),
+    )

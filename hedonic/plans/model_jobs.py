@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hedonic.operators import modeling as M
 from hedonic.operators import solvers as S
 from hedonic.operators.features import Design
+from hedonic.operators.formula import formula_model
 from hedonic.operators.moments import Moments, moment_matrices
 from hedonic.plans.context import SaleData, workspace
 from hedonic.sources import csv_io
@@ -293,15 +294,21 @@ class CrossValidation:
         #: The pair with the lowest mean error, ties by smaller lambda, then alpha; None without training rows.
         self.best = min(scored)[1:] if scored else None
 
+    def refit(self) -> S.LinearFit:
+        """The best pair fitted on all training rows."""
+        return S.elastic_net(self.folds[0] + self.folds[1], *self.best)
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def cross_validate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Two-fold cross-validation of lambda and alpha over a 10 x 10 grid, then a
-    refit of the chosen pair on all training rows (kept as a coefficient table)."""
-    cv = CrossValidation(SaleData(spark, data_dir))
+    refit of the chosen pair on all training rows, kept in the new folder
+    ``model_dir``: the model, and its coefficient table."""
+    d = SaleData(spark, data_dir)
+    cv = CrossValidation(d)
     if cv.best is not None:
-        refit = S.elastic_net(cv.folds[0] + cv.folds[1], *cv.best)
-        csv_io.write_run(M.coefficient_table(spark, cv.design, refit), workspace(spark, "cross_validate"),
-                         f"run_{cv.best[0]}_{cv.best[1]}")
+        refit, path = cv.refit(), model_dir or workspace(spark, "cross_validate")
+        formula_model(cv.design, refit, d.roles.absent_labels()).write().save(f"{path}/model")
+        csv_io.write_run(M.coefficient_table(spark, cv.design, refit), path, f"run_{cv.best[0]}_{cv.best[1]}")
     rows = [(*pair, mse, pair == cv.best) for pair, mse in sorted(cv.errors.items())]
     return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, avg_mse double, is_best boolean")
 

@@ -50,12 +50,37 @@ class AttributeSearch:
         self.model_fit = Sel.holdout_r2(self.train, self.holdout, self.design, chosen)[1]
         return trace, chosen
 
+    def model(self) -> PipelineModel:
+        """The model the search ended with, to be applied to clean, unencoded rows."""
+        return formula_model(self.data.design_for(self.model_terms), self.model_fit, self.data.roles.absent_labels())
+
     def model_metrics(self) -> dict:
         """Training and holdout fit of the model the search ended with."""
         slots = Sel.term_slots(self.design, self.model_terms)
         return fit_metrics(self.train.subset(slots), self.holdout.subset(slots), self.model_fit)
 
 
+class ProductSearch:
+    """The search over pairwise products of the attributes an attribute search chose."""
+
+    def __init__(self, attributes: AttributeSearch):
+        self.data = d = attributes.data
+        trace, self.chosen = attributes.run()
+        start = trace[-1].r2_after if trace else Sel.holdout_r2(attributes.train, attributes.holdout, attributes.design, [])[0]
+        self.products = pairwise(self.chosen)
+        design = d.design_for(self.chosen, self.products)
+        train, holdout = _moments(d, design)
+        names = [product_name(a, b) for a, b in self.products]
+        self.steps, self.terms = Sel.forward_select(train, holdout, design, names, base=self.chosen, start=start)
+        self.fit = Sel.holdout_r2(train, holdout, design, self.terms)[1]
+
+    def model(self) -> PipelineModel:
+        """The attributes' model with the chosen products."""
+        products = {product_name(a, b): (a, b) for a, b in self.products}
+        design = self.data.design_for(self.chosen, [products[t] for t in self.terms[len(self.chosen) :]])
+        return formula_model(design, self.fit, self.data.roles.absent_labels())
+
+
 def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout R^2 of the intercept-only model plus each attribute, and the winner."""
     s = AttributeSearch(SaleData(spark, data_dir))
@@ -63,29 +88,25 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, r2_holdout double, is_best boolean")
 
 
-def forward_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Greedy attribute selection from the intercept-only model; the refit of
-    the selected terms is kept as a coefficient table."""
+def forward_select(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Greedy attribute selection from the intercept-only model.  The refit of the
+    selected terms is kept in the new folder ``model_dir``: the model, and its
+    coefficient table."""
     s = AttributeSearch(SaleData(spark, data_dir))
     trace, chosen = s.run()
-    kept = M.coefficient_table(spark, s.data.design_for(chosen), s.model_fit)
-    csv_io.write_run(kept, workspace(spark, "forward_select"), "selected")
+    path = model_dir or workspace(spark, "forward_select")
+    s.model().write().save(f"{path}/model")
+    csv_io.write_run(M.coefficient_table(spark, s.data.design_for(chosen), s.model_fit), path, "selected")
     return spark.createDataFrame([(t.step, t.term, t.r2_before, t.r2_after) for t in trace], STEP_SCHEMA)
 
 
-def forward_select_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_select_products(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Greedy selection over pairwise products of the selected attributes,
-    starting from the attribute model."""
-    d = SaleData(spark, data_dir)
-    s = AttributeSearch(d)
-    trace, chosen = s.run()
-    start = trace[-1].r2_after if trace else Sel.holdout_r2(s.train, s.holdout, s.design, [])[0]
-    products = pairwise(chosen)
-    design = d.design_for(chosen, products)
-    train, holdout = _moments(d, design)
-    names = [product_name(a, b) for a, b in products]
-    steps, _ = Sel.forward_select(train, holdout, design, names, base=chosen, start=start)
-    return spark.createDataFrame([(t.step, t.term, t.r2_before, t.r2_after) for t in steps], STEP_SCHEMA)
+    starting from the attribute model; the model it ends with is kept in the
+    new folder ``model_dir``."""
+    search = ProductSearch(AttributeSearch(SaleData(spark, data_dir)))
+    search.model().write().save((model_dir or workspace(spark, "forward_select_products")) + "/model")
+    return spark.createDataFrame([(t.step, t.term, t.r2_before, t.r2_after) for t in search.steps], STEP_SCHEMA)
 
 
 def selected_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +150,8 @@ def selected_model_save(spark: SparkSession, data_dir: str, model_dir: str | Non
     s = AttributeSearch(SaleData(spark, data_dir))
     s.run()
     path = model_dir or workspace(spark, "models") + "/selected"
-    design = s.data.design_for(s.model_terms)
     # Saving fails when the folder exists.
-    formula_model(design, s.model_fit, s.data.roles.absent_labels()).write().save(path)
+    s.model().write().save(path)
     return PipelineModel.load(path).transform(s.data.clean).select(
         "order_no", split_label(F.col("order_no")).alias("split"), "prediction"
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.operators import modeling as M
@@ -26,6 +25,8 @@ from hedonic.plans.context import SaleData, materialize, workspace
 from hedonic.plans.correction_jobs import clean_corrected_table
 from hedonic.plans.feature_jobs import FINAL_PRODUCTS, SELECTED_ATTRIBUTES
 from hedonic.plans.final_model import LOG_LABEL, fit_log_prices, log_prices
+from hedonic.sources.model_folder import ModelFolder
+from hedonic.sources.tables import Roles
 
 YEAR = "yr_sold"
 #: A renewed model must beat the one in use by more than this in R^2.
@@ -132,47 +133,75 @@ def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "yr_sold int, n_sales bigint, adjusted_index double, raw_index double")
 
 
-def renew_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Retrain on corrected records and compare with the model in use on the
-    latest year's holdout sales; the new model is saved beside it and taken
-    into use only if it predicts them better.
-
-    ``model_dir`` holds the folder ``saved``, the model in use, and gets the
-    folder ``candidate``.  Without it, a model of the earlier years is saved
-    first to stand in for the one in use.  A single year has no such model."""
-    d = SaleData(spark, data_dir)
-    rows = materialize(log_prices(clean_corrected_table(spark, data_dir), d.roles), "corrected")
-    coded = [t for t in SELECTED_ATTRIBUTES if t in d.roles.model("categorical")]
-    first, last = rows.agg(F.min(YEAR), F.max(YEAR)).first()
-    root = model_dir or workspace(spark, "renewed_models")
-
-    def fitted(known: DataFrame):
-        return fit_log_prices(known, d.roles, fit_level_dictionary(known, coded))
-
-    earlier = rows.where(F.col(YEAR) < F.lit(last))
-    if model_dir is None and first != last:
-        fitted(earlier).model.write().save(f"{root}/saved")
-    fitted(rows).model.write().save(f"{root}/candidate")
-    names = ["candidate"] if first == last else ["saved", "candidate"]
-
-    test = rows.where((F.col(YEAR) == F.lit(last)) & (F.col("split") == "holdout"))
-    for name in names:
-        test = PipelineModel.load(f"{root}/{name}").transform(test).withColumnRenamed("prediction", name)
-    # The saved model gives no price where it never met the level of a product.
-    test = test.dropna(subset=names)
+def _renew(folder: ModelFolder, roles: Roles, known: DataFrame, version: int, tested: DataFrame) -> Row:
+    """Fit a candidate on the rows ``known``, save it, and take it into use if none
+    is yet or if it predicts the holdout rows among ``tested`` better.
+
+    Both models are compared on the same rows: those the model in use can price,
+    as it gives no price where it never met the level of a product."""
+    coded = [t for t in SELECTED_ATTRIBUTES if t in roles.model("categorical")]
+    fitted = fit_log_prices(known, roles, fit_level_dictionary(known, coded))
+    saved = folder.save(fitted.model)
+    entry = folder.in_use()
+    models = {"candidate": folder.load(saved)}
+    if entry:
+        models["in_use"] = folder.load(entry.folder)
+    test = tested.where(F.col("split") == "holdout")
+    for name, model in models.items():
+        test = model.transform(test).withColumnRenamed("prediction", name)
+    test = test.dropna(subset=list(models))
     long = test.select(
         F.col(LOG_LABEL).alias("label"),
-        F.explode(F.array(*[F.struct(F.lit(n).alias("model"), F.col(n).alias("prediction")) for n in names])).alias("_m"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("model"), F.col(n).alias("prediction")) for n in models])).alias("_m"),
     ).select("label", "_m.*")
     scores = {r.model: r for r in M.split_metrics(long, group="model").collect()}
-    trained = {
-        "saved": earlier.where(F.col("split") == "train").count(),
-        "candidate": rows.where(F.col("split") == "train").count(),
-    }
-    r2 = {n: scores[n].r2 if n in scores else None for n in names}
-    better = len(names) == 1 or (None not in r2.values() and r2["candidate"] > r2["saved"] + MIN_GAIN)
-    out = [
-        (n, trained[n], scores[n].n if n in scores else 0, scores[n].mse if n in scores else None, r2[n], (n == "candidate") == better)
-        for n in names
-    ]
+    figures = {f"{k}_{name}": scores[name][k] for name in models if name in scores for k in ("mse", "r2")}
+    new, old = figures.get("r2_candidate"), figures.get("r2_in_use")
+    better = entry is None or (None not in (new, old) and new > old + MIN_GAIN)
+    n_test = scores["candidate"].n if scores else 0
+    return folder.decide(version, saved, better, n_train=int(round(fitted.moments["train"].n)), n_test=n_test, **figures)
+
+
+def _corrected_log_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
+    roles = SaleData(spark, data_dir).roles
+    return materialize(log_prices(clean_corrected_table(spark, data_dir), roles), "corrected"), roles
+
+
+def renew_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Retrain on corrected records and compare with the model in use on the
+    latest year's holdout sales; the new model is taken into use only if it
+    predicts them better.
+
+    ``model_dir`` is the lasting folder of all models (see ``model_folder``): each
+    call adds a candidate, and pricing jobs follow the one in use.  Without it, a
+    model of the earlier years stands in for the one in use in a new folder.  If none
+    is in use, the candidate is and stands alone."""
+    rows, roles = _corrected_log_prices(spark, data_dir)
+    first, last = rows.agg(F.min(YEAR), F.max(YEAR)).first()
+    folder = ModelFolder(spark, model_dir or workspace(spark, "renewed_models"))
+    if model_dir is None and first != last:
+        earlier = rows.where(F.col(YEAR) < F.lit(last))
+        _renew(folder, roles, earlier, last - 1, earlier.limit(0))
+    before = folder.in_use()
+    new = _renew(folder, roles, rows, last, rows.where(F.col(YEAR) == F.lit(last)))
+    out = [("candidate", new.n_train, new.n_test, new.mse_candidate, new.r2_candidate, new.adopted)]
+    if before:
+        out.append(("saved", before.n_train, new.n_test, new.mse_in_use, new.r2_in_use, not new.adopted))
     return spark.createDataFrame(out, "model string, n_train bigint, n_test bigint, mse_test double, r2_test double, in_use boolean")
+
+
+def model_renewals(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Renew the model after each year of sales in one lasting folder, and report
+    what was decided each time.
+
+    Every renewal knows the sales up to its year only.  A year whose renewal is
+    recorded in ``model_dir`` isn't renewed again, so a run that stopped goes on."""
+    rows, roles = _corrected_log_prices(spark, data_dir)
+    folder = ModelFolder(spark, model_dir or workspace(spark, "renewed_models"))
+    done = {r.version for r in folder.record().collect()}
+    for year in sorted(r[0] for r in rows.select(YEAR).distinct().collect()):
+        if year not in done:
+            _renew(folder, roles, rows.where(F.col(YEAR) <= year), year, rows.where(F.col(YEAR) == year))
+    return folder.record().select(
+        F.col("version").alias(YEAR), "n_train", "n_test", "r2_candidate", "r2_in_use", "adopted", "version_in_use"
+    )

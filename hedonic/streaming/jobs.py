@@ -20,7 +20,6 @@ late its ``recorded_at``.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from hedonic.operators import records as R
 from hedonic.plans.context import SaleData, workspace
 from hedonic.plans.final_model import saved_model, scored_listings
 from hedonic.sources import tables as T
+from hedonic.sources.model_folder import load_model
 
 
 class BucketedTable:
@@ -193,12 +193,12 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str, root: str | Non
 
 
 def stream_score_listings(spark: SparkSession, data_dir: str, root: str | None = None, model_dir: str | None = None) -> DataFrame:
-    """Price listings as they stream in with the final model saved in
+    """Price listings as they stream in with the final model saved or in use in
     ``model_dir`` (fitted and saved first if none is given).  Scores and
     progress are kept under ``root``; a run on the same folder resumes there."""
     d = SaleData(spark, data_dir)
     root = root or workspace(spark, "stream_scores")
-    model = PipelineModel.load(model_dir or saved_model(d))  # loaded once per run
+    model = load_model(spark, model_dir or saved_model(d))  # loaded once per run
 
     def score(batch: DataFrame, batch_id: int) -> None:
         scored_listings(model, batch).write.mode("overwrite").parquet(f"{root}/scores/batch={batch_id}")

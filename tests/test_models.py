@@ -97,6 +97,37 @@ def test_selection_matches_naive_row_fits(spark, sf_small):
     assert chosen == naive
 
 
+def test_product_selection_matches_naive_row_fits(spark, sf_small):
+    from hedonic.operators.features import feature_array, pairwise
+
+    d = SaleData(spark, sf_small)
+    terms = ["overall_qual", "gr_liv_area", "kitchen_qual", "year_built", "land_contour"]
+    products = pairwise(terms)
+    design = d.design_for(terms, products)
+    m = moment_matrices(d.frame, design, "sale_price", "split")
+    trace, _ = Sel.forward_select(m["train"], m["holdout"], design, [f"{a}*{b}" for a, b in products], base=terms)
+    rows = d.frame.select("split", F.col("sale_price").cast("double").alias("y"), feature_array(d.frame, design).alias("x")).collect()
+    train, y, x = np.array([r.split == "train" for r in rows]), np.array([r.y for r in rows]), np.array([r.x for r in rows])
+    spread = x[train].std(axis=0)  # a level never sold in training adds nothing
+    x = np.column_stack([np.ones(len(x)), np.where(spread > 0, (x - x[train].mean(axis=0)) / np.where(spread > 0, spread, 1), 0)])
+    slots = lambda names: [0] + [1 + i for t in names for i in range(design.offsets()[t][0], sum(design.offsets()[t]))]
+
+    def r2(names):
+        w = np.linalg.lstsq(x[train][:, slots(names)], y[train], rcond=1e-10)[0]
+        left = y[~train] - x[~train][:, slots(names)] @ w
+        return 1 - (left**2).sum() / ((y[~train] - y[~train].mean()) ** 2).sum()
+
+    chosen, current, naive = list(terms), r2(terms), []
+    rest = [f"{a}*{b}" for a, b in products]
+    while rest:
+        best = max(rest, key=lambda t: r2([*chosen, t]))
+        if r2([*chosen, best]) - current <= Sel.MIN_GAIN:
+            break
+        chosen.append(best), rest.remove(best)
+        naive.append((best, pytest.approx(current, rel=1e-6), pytest.approx(current := r2(chosen), rel=1e-6)))
+    assert naive and [(t.term, t.r2_before, t.r2_after) for t in trace] == naive
+
+
 def test_saved_final_model_scores_like_memory(spark, sf_tiny, tmp_path):
     d = SaleData(spark, sf_tiny)
     fm = FMJ.fit_final_model(d)

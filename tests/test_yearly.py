@@ -10,7 +10,8 @@ from hedonic.operators.features import fit_level_dictionary
 from hedonic.plans import yearly_jobs as Y
 from hedonic.plans.context import SaleData
 from hedonic.plans.feature_jobs import SELECTED_ATTRIBUTES
-from hedonic.plans.final_model import LOG_LABEL, fit_log_prices, log_prices
+from hedonic.plans.final_model import LOG_LABEL, fit_log_prices, log_prices, price_with_saved_model
+from hedonic.sources.model_folder import ModelFolder
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,34 @@ def test_price_index_starts_at_100_and_shows_raw_means(spark, data, rows):
         assert np.isfinite(r.adjusted_index) and r.adjusted_index > 0
 
 
+def test_renewals_in_one_folder(spark, data, rows, tmp_path):
+    path = str(tmp_path / "models")
+    renewals = {r.yr_sold: r for r in Y.model_renewals(spark, data.data_dir, path).collect()}
+    years = sorted(renewals)
+    in_use = None
+    for year in years:
+        r = renewals[year]
+        assert r.adopted == (in_use is None or r.r2_candidate > r.r2_in_use + Y.MIN_GAIN)
+        in_use = year if r.adopted else in_use
+        assert r.version_in_use == in_use and r.n_test > 0
+    assert [renewals[y].n_train for y in years] == sorted(renewals[y].n_train for y in years)
+    # A second run has nothing to renew, and pricing follows the model in use.
+    again = Y.model_renewals(spark, data.data_dir, path)
+    assert sorted(again.collect()) == sorted(renewals.values())
+    folder = ModelFolder(spark, path)
+    used = folder.in_use()
+    assert used.version == in_use
+    priced = price_with_saved_model(spark, data.data_dir, path).collect()
+    assert sorted(priced) == sorted(price_with_saved_model(spark, data.data_dir, f"{path}/{used.folder}").collect())
+    # One more renewal with the same sales; a candidate no better than the model in use changes nothing.
+    told = {r.model: r for r in Y.renew_model(spark, data.data_dir, path).collect()}
+    assert told["saved"].n_train == used.n_train and told["saved"].in_use != told["candidate"].in_use
+    assert (folder.in_use() == used) == told["saved"].in_use
+    # A candidate that was saved but never decided on is not used.
+    folder.save(folder.load(used.folder))
+    assert folder.in_use().folder == (used.folder if told["saved"].in_use else folder.record().orderBy("number").collect()[-1].folder)
+
+
 def test_renewal_keeps_the_saved_model_unless_beaten(spark, data, tmp_path):
     first = {r.model: r for r in Y.renew_model(spark, data.data_dir).collect()}
     assert first["candidate"].n_train > first["saved"].n_train and first["candidate"].n_test == first["saved"].n_test > 0
