@@ -8,10 +8,11 @@ it stopped.  Sinks are written by ``foreachBatch`` as idempotent steps:
   versions ``v=<batch>/bucket=<b>``; batch k merges its rows into the
   newest versions committed before k of only the buckets its keys fall in,
   writes version k of those buckets (overwriting a half-written attempt),
-  then records (k, bucket) in a commit log.  Replaying a batch after a
+  then records them in a commit log.  Replaying a batch after a
   restart rewrites the same version from the same inputs, so no delivery is
   applied twice in effect, and a micro-batch costs its own rows plus the
-  buckets it touches, not the whole table;
+  buckets it touches, not the whole table.  When buckets would outgrow
+  ``ROWS_PER_BUCKET``, the batch deals the table to twice as many or more;
 * appended outputs are written per batch to ``batch=<k>`` with overwrite.
 
 No watermark is set: a delivery is never dropped for being late, however
@@ -20,8 +21,10 @@ late its ``recorded_at``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing
@@ -32,55 +35,65 @@ from hedonic.sources import tables as T
 from hedonic.sources.model_folder import load_model
 
 
+#: Rows of a stored bucket, on average, from which a table gets more buckets.
+ROWS_PER_BUCKET = 500_000
+
+
 class BucketedTable:
     """A keyed table stored as per-bucket committed versions under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "order_no", buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str = "order_no", rows_per_bucket: int = ROWS_PER_BUCKET):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
+
+    def _bucketed(self, df: DataFrame, buckets: int) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int"))
 
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+    def commits(self, before: int | None = None) -> list[Row]:
+        """The stored buckets (buckets, bucket, version, rows): newest versions of the widest deal.
 
-    def _latest(self, before: int | None, only: list[int] | None = None) -> list[tuple[int, int]]:
+        One row per bucket, whose number is that of the rows by ``rows_per_bucket``."""
         try:
-            commits = self.spark.read.parquet(f"{self.path}/_commits")
+            log = self.spark.read.parquet(f"{self.path}/_commits")
         except AnalysisException as error:
             # Only a missing or empty log means that nothing is committed; any other failure must stop the batch.
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
             return []
         if before is not None:
-            commits = commits.where(F.col("version") < before)
-        if only is not None:
-            commits = commits.where(F.col("bucket").isin(*only))
-        # at most one row per bucket
-        rows = commits.groupBy("bucket").agg(F.max("version").alias("v")).collect()
-        return [(r["bucket"], r["v"]) for r in rows]
-
-    def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame | None:
-        latest = self._latest(before, only)
-        if not latest:
-            return None
-        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in latest]
-        return self.spark.read.option("basePath", self.path).parquet(*paths).drop("v")
-
-    def upsert(self, batch: DataFrame, version: int, merge) -> None:
-        """Merge ``batch`` into the buckets it touches with ``merge`` (a
-        DataFrame -> DataFrame function over old and new rows of a bucket)."""
-        staged = self.bucket_of(batch)
-        touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        prev = self.read(before=version, only=touched)
-        rows = staged if prev is None else prev.unionByName(staged)
-        merged = merge(rows)
+            log = log.where(F.col("version") < before)
+        newest = log.groupBy("buckets", "bucket").agg(F.max("version").alias("version"), F.max_by("rows", "version").alias("rows")).collect()
+        widest = max((r.buckets for r in newest), default=0)
+        return [r for r in newest if r.buckets == widest]
+
+    def _rows(self, stored: list[Row]) -> DataFrame | None:
+        paths = [f"{self.path}/v={r.version}/bucket={r.bucket}" for r in stored]
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop("v", "bucket") if paths else None
+
+    def read(self) -> DataFrame | None:
+        """The whole table as stored; None before the first commit."""
+        return self._rows(self.commits())
+
+    def upsert(self, batch: DataFrame, version: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the buckets that ``batch`` touches by ``merge`` of their stored
+        rows (None if there are none) and the batch."""
+        stored = self.commits(before=version)
+        buckets = was = stored[0].buckets if stored else 1
+        rows = sum(r.rows for r in stored) + batch.count()
+        while rows > buckets * self.rows_per_bucket:
+            buckets *= 2
+        if buckets == was:
+            touched = {r.bucket for r in self._bucketed(batch, buckets).select("bucket").distinct().collect()}
+            stored = [r for r in stored if r.bucket in touched]
+            if not touched:
+                return
+        merged = self._bucketed(merge(self._rows(stored), batch), buckets).repartition(buckets, "bucket")
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame([(version, b) for b in touched], "version bigint, bucket int").write.mode(
-            "append"
-        ).parquet(f"{self.path}/_commits")
+        written = self.spark.read.parquet(f"{self.path}/v={version}").groupBy("bucket").agg(F.count("*").alias("rows"))
+        log = written.select(F.lit(version).cast("long").alias("version"), F.lit(buckets).alias("buckets"), F.col("bucket").cast("int"), "rows")
+        log.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -104,11 +117,10 @@ def ingest_stream(spark: SparkSession, deliveries: DataFrame, root: str) -> Data
     table = BucketedTable(spark, f"{root}/current_sales")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, R.latest_records)
+        table.upsert(batch, batch_id, lambda stored, new: R.latest_records(new if stored is None else stored.unionByName(new)))
 
     _run(deliveries.writeStream.foreachBatch(upsert), f"{root}/_checkpoint")
-    current = table.read()
-    return None if current is None else current.drop("bucket")
+    return table.read()
 
 
 def ingest_current_sales(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
@@ -150,46 +162,74 @@ def stream_null_profile(spark: SparkSession, data_dir: str, root: str | None = N
     return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*").orderBy("_order").drop("_order")
 
 
-def apply_correction_stream(spark: SparkSession, corrections: DataFrame, current: DataFrame,
-                            attributes: DataFrame, roles: T.Roles, root: str) -> DataFrame:
-    """Run a correction stream against ``current`` (one row per sale) and
-    return the corrected table after all available input.  Per cell the
-    valid correction with the greatest (corrected_at, correction_id) wins,
-    whatever order and batching the feed arrives in."""
-    keys = current.select("order_no")
-    winners = BucketedTable(spark, f"{root}/winners")
-    applied = BucketedTable(spark, f"{root}/applied")
+def _with_corrections(stored: DataFrame, valid: DataFrame) -> DataFrame:
+    """Stored sales with newer corrections of their cells.
 
-    def latest_per_cell(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("bucket", "order_no", "target").agg(
-            F.max(F.struct("corrected_at", "correction_id", "value")).alias("_w")
-        ).select("bucket", "order_no", "target", "_w.corrected_at", "_w.correction_id", "_w.value")
+    ``_cells`` keeps the time and number of each cell's winning correction, and
+    ``_applied`` all that were ever applied, so older and repeated ones change nothing."""
+    newest = F.max(F.struct("corrected_at", "correction_id", "value")).alias("fix")
+    per_cell = valid.groupBy("order_no", "target").agg(newest, F.collect_set("correction_id").alias("ids"))
+    fixes = per_cell.groupBy("order_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("target", "fix"))).alias("_fixes"), F.flatten(F.collect_list("ids")).alias("_ids")
+    )
+    newer = lambda target, fix: F.coalesce(F.struct(fix["corrected_at"], fix["correction_id"]) > F.element_at("_cells", target), F.lit(True))
+    joined = stored.join(fixes, "order_no", "left").withColumn("_fixes", F.map_filter("_fixes", newer))
+    out = []
+    for field in stored.schema.fields:
+        name, column = field.name, F.col(field.name)
+        if name == "_cells":
+            times = F.transform_values("_fixes", lambda _, fix: F.struct(fix["corrected_at"].alias("at"), fix["correction_id"].alias("id")))
+            kept = F.map_filter("_cells", lambda target, _: ~F.map_contains_key("_fixes", target))
+            column = F.when(F.col("_fixes").isNull(), column).otherwise(F.map_concat(kept, times))
+        elif name == "_applied":
+            column = F.array_union("_applied", F.coalesce("_ids", F.array().cast("array<bigint>")))
+        elif name != "order_no":
+            fixed = F.element_at("_fixes", F.lit(name))["value"].cast(field.dataType)
+            column = F.when(F.coalesce(F.map_contains_key("_fixes", F.lit(name)), F.lit(False)), fixed).otherwise(column)
+        out.append(column.alias(name))
+    return joined.select(*out)
+
+
+def apply_correction_stream(spark: SparkSession, corrections: DataFrame, current: DataFrame, attributes: DataFrame, root: str) -> DataFrame:
+    """Run a correction stream into the sale table stored under ``root`` and
+    return the table after all available input.
+
+    The first run stores ``current`` (one row per sale) there.  Per cell the
+    valid correction with the greatest (corrected_at, correction_id) wins,
+    whatever order and batching the feed arrives in; invalid ones go to ``rejects``."""
+    table = BucketedTable(spark, f"{root}/corrected_sales")
+    if not table.commits():
+        start = current.withColumns({
+            "_cells": F.create_map().cast("map<string,struct<at:timestamp,id:bigint>>"), "_applied": F.array().cast("array<bigint>"),
+        })
+        table.upsert(start, -1, lambda _, new: new)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        classified = R.classify_corrections(batch, keys, attributes).cache()
+        sales = table.read()
+        if sales is None:  # no sale at all
+            sales = current
+        classified = R.classify_corrections(batch, sales.select("order_no"), attributes).persist()
         classified.where(F.col("reason").isNotNull()).select(
             "correction_id", "order_no", "column_name", "new_value", "reason"
         ).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
-        valid = classified.where(F.col("reason").isNull())
-        winners.upsert(valid.select("order_no", "target", "corrected_at", "correction_id", "value"), batch_id, latest_per_cell)
-        applied.upsert(valid.select("order_no", "correction_id"), batch_id, lambda ids: ids.distinct())
+        valid = classified.where(F.col("reason").isNull()).select("order_no", "target", "corrected_at", "correction_id", "value")
+        table.upsert(valid, batch_id, _with_corrections)
         classified.unpersist()
 
     _run(corrections.writeStream.foreachBatch(merge), f"{root}/_checkpoint")
-    w = winners.read()
-    if w is None:
+    stored = table.read()
+    if stored is None:
         return current.withColumn("n_corrections", F.lit(0).cast("long"))
-    ids = applied.read().drop("bucket").withColumn("reason", F.lit(None).cast("string"))
-    return R.apply_corrections(current, w.drop("bucket"), ids, roles)
+    return stored.withColumn("n_corrections", F.size("_applied").cast("long")).drop("_cells", "_applied")
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the correction feed to the current sale table as corrections
-    stream in; a run on the same ``root`` folder resumes there."""
+    """Keep the current sale table corrected as corrections stream in; it is
+    stored under ``root``, and a run on the same folder resumes there."""
     d = SaleData(spark, data_dir)
     root = root or workspace(spark, "stream_corrections")
     stream = stream_source(spark, data_dir, T.CORRECTIONS)
-    return apply_correction_stream(spark, stream, d.current, d.attributes, d.roles, root)
+    return apply_correction_stream(spark, stream, d.current, d.attributes, root)
 
 
 def stream_score_listings(spark: SparkSession, data_dir: str, root: str | None = None, model_dir: str | None = None) -> DataFrame:

@@ -98,10 +98,29 @@ def test_correction_stream_equals_batch_merge(spark, sf_small, tmp_path):
     _parts(spark, corrections.unionByName(corrections), feed, 4, seed=3)
     stream = spark.readStream.schema(corrections.schema).option("maxFilesPerTrigger", 1).parquet(feed)
     current = d.current.cache()
-    got = SJ.apply_correction_stream(spark, stream, current, d.attributes, d.roles, str(tmp_path / "state"))
     want, _ = R.correct_sales(d.sales, corrections, d.attributes, d.roles)
     cols = ["order_no", "sale_price", "garage_type", "total_bsmt_sf", "kitchen_qual", "n_corrections"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    want = sorted(want.select(*cols).collect(), key=str)
+    for _ in range(2):  # the second run finds nothing new and returns the stored table
+        got = SJ.apply_correction_stream(spark, stream, current, d.attributes, str(tmp_path / "state"))
+        assert sorted(got.select(*cols).collect(), key=str) == want
+
+
+def test_buckets_split_as_the_table_grows(spark, tmp_path):
+    table = SJ.BucketedTable(spark, str(tmp_path), rows_per_bucket=100)
+    newest = lambda stored, new: (new if stored is None else stored.join(new, "order_no", "left_anti").unionByName(new))
+    want = {}
+    for version, keys in enumerate((range(50), range(40, 700), range(690, 695), range(0))):
+        batch = spark.createDataFrame([(k, version) for k in keys], "order_no long, version_written int")
+        table.upsert(batch, version, newest)
+        if version == 1:  # the batch is run again after a crash
+            table.upsert(batch, version, newest)
+        want |= {k: version for k in keys}
+        assert {r.order_no: r.version_written for r in table.read().collect()} == want
+        stored = table.commits()
+        assert sum(r.rows for r in stored) == len(want) and max(r.rows for r in stored) < 200
+    # Five rows rewrite their own buckets only.
+    assert 0 < sum(r.version == 2 for r in stored) <= 5 < len(stored)
 
 
 def test_streamed_scores_equal_batch_scores(spark, sf_tiny):
