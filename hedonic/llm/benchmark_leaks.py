@@ -23,13 +23,19 @@ RUN = 3
 #: Words of an item that a document may quote in one passage; a word that differs inside it takes away four.
 PASSAGE = 13
 MISSING = 4
+#: Words from which an item shorter than a seed can leak inside a text; a shorter one must be the whole text.
+QUOTABLE = 4
+#: Letters of scripts written without blanks: each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Seeds of the benchmark up to which they are sent to every task; more are joined by shuffling.
 BROADCAST_SEEDS = 2_000_000
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters and digits; single letters of scripts without blanks."""
+    text = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def seeds(words: Column) -> Column:
@@ -49,6 +55,25 @@ def _seed_rows(table: DataFrame, key: str, at: str) -> DataFrame:
     )
 
 
+def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Places (doc_id, item_id, start_word) of items too short for a seed, which must
+    stand there word for word; None without such items."""
+    short = items.select("item_id", plain_words(F.col("text")).alias("words")).where(f"size(words) between 1 and {SPAN - 1}")
+    lengths = [r[0] for r in short.select(F.size("words")).distinct().collect()]
+    if not lengths:
+        return None
+
+    def passages(words: Column, n: int) -> Column:
+        starts = indexes(F.when((F.size(words) == n) | F.lit(n >= QUOTABLE), F.size(words) - n + 1).otherwise(0))
+        return F.transform(starts, lambda at: F.struct(at.alias("start_word"), F.xxhash64(F.slice(words, at + 1, n)).alias("whole")))
+
+    short = short.select("item_id", F.xxhash64("words").alias("whole"))
+    if short.count() <= BROADCAST_SEEDS:
+        short = F.broadcast(short)
+    every = let(plain_words(F.col("text")), lambda words: F.flatten(F.array(*[passages(words, n) for n in lengths])))
+    return docs.select("doc_id", F.inline(every)).join(short, "whole").select("doc_id", "item_id", "start_word")
+
+
 def _runs(words: Column) -> Column:
     """Hashes of every ``RUN`` words in a row."""
     return let(
@@ -104,7 +129,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8) ->
     included, or a passage of at least ``PASSAGE`` of them.  The best place is
     given, with the share of the item's words found there.
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Items of
-    fewer than nine words have no seed and aren't looked for.  Null and
+    fewer than nine words have no seed and are found where they stand word for
+    word; with fewer than ``QUOTABLE`` words, only as a whole text.  Null and
     empty texts hold nothing; rows without doc_id or item_id are left out;
     repeated rows change nothing.  Other columns are ignored.
     """
@@ -117,8 +143,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8) ->
         _seed_rows(docs, "doc_id", "doc_at")
         .join(item_seeds, "seed")
         .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("start_word"))
-        .distinct()
     )
+    whole = _whole_items(docs, items)
+    places = (places if whole is None else places.unionByName(whole)).distinct()
     # Only documents with a hit are read for their words.
     of_item = items.select("item_id", plain_words(F.col("text")).alias("item_words"))
     aligned = (
