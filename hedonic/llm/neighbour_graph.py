@@ -93,36 +93,27 @@ def _deal(points: DataFrame, size: int) -> DataFrame:
 
 
 def _first_links(points: DataFrame, size: int) -> DataFrame:
-    """The nearest of each point within blocks of points in the order of their sides."""
+    """The nearest of each point among about ``BLOCK`` points on the same side of the first planes.
 
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        ids, vectors = rows["id"].to_numpy(), _unpack(rows["scale"], rows["code"])
+    As many planes count as it takes for blocks of that size on average; a side
+    with more points is dealt further by a hash of their ids.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, vectors = block["id"].to_numpy(), _unpack(block["scale"].combine_chunks(), block["code"])
         distance = _distances(vectors, vectors)
         np.fill_diagonal(distance, np.inf)
         most = min(LINKS, len(ids) - 1)
         near = np.argpartition(distance, most - 1, axis=1)[:, :most] if most else np.zeros((len(ids), 0), int)
-        return _links(np.repeat(ids, most), ids[near].ravel(), np.take_along_axis(distance, near, axis=1).ravel())
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
-            while len(held) >= 2 * BLOCK:
-                yield compare(held.slice(0, BLOCK))
-                held = held.slice(BLOCK)
-        if held is not None and len(held):
-            yield compare(held)
-
-    dealt = materialize(_deal(points, size), "neighbour_blocks")
-    parts = 1 + dealt.count() // (4 * BLOCK)
-    found = [
-        dealt.select(f"side{d}", "id", "scale", "code").repartitionByRange(parts, f"side{d}", "id").sortWithinPartitions(f"side{d}", "id").mapInArrow(blocks, _LINK)
-        for d in range(DEALS)
-    ]
-    every = found[0]
-    for links in found[1:]:
-        every = every.unionByName(links)
-    return every
+        return pa.Table.from_batches([_links(np.repeat(ids, most), ids[near].ravel(), np.take_along_axis(distance, near, axis=1).ravel())])
+
+    dealt = materialize(_deal(points, size), "neighbour_sides")
+    planes = min(PLANES, (dealt.count() // BLOCK).bit_length())
+    sides = F.posexplode(F.array(*(F.shiftright(f"side{d}", PLANES - planes) for d in range(DEALS)))).alias("deal", "side")
+    dealt = dealt.select("id", "scale", "code", sides)
+    pieces = dealt.groupBy("deal", "side").agg(F.ceil(F.count("*") / BLOCK).alias("pieces"))
+    dealt = dealt.join(pieces, ["deal", "side"]).withColumn("piece", F.expr("pmod(xxhash64(id), pieces)"))
+    return dealt.groupBy("deal", "side", "piece").applyInArrow(compare, _LINK)
 
 
 def _around(links: DataFrame, points: DataFrame) -> DataFrame:
