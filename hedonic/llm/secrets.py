@@ -82,9 +82,9 @@ def candidates(text: str) -> list[tuple[int, int]]:
     for run in RUN.finditer(text):
         if not re.search("[0-9]", run[0]):
             continue
-        # The name may begin before the reach.
+        # The name may begin before the reach; names are ASCII.
         low = max(0, run.start() - REACH)
-        while low and (text[low - 1] == "_" or text[low - 1].isalnum()):
+        while low and text[low - 1].isascii() and (text[low - 1] == "_" or text[low - 1].isalnum()):
             low -= 1
         for m in CONTEXT.finditer(text, low, run.end()):
             start, end = m.span(1)
