@@ -88,12 +88,14 @@ def with_next(prints: DataFrame, docs: DataFrame) -> DataFrame:
     width = max(1, math.ceil((int(ends.high or 0) - int(ends.low or 0) + 1) / math.sqrt(max(ends.rows, 1))))
     part = F.coalesce(F.floor((F.col("doc_id") - F.lit(ends.low)) / width), F.lit(-1)).alias("range")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    # One task orders the numbers of the ranges; texts join afterwards.
     by_range = Window.orderBy("range")
+    order = docs.select(part).distinct().select("range", F.coalesce(F.lead("range").over(by_range), F.first("range").over(by_range)).alias("later"))
     following = (
-        docs.select(part, "doc_id", text)
-        .groupBy("range")
-        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
-        .select("range", F.coalesce(F.lead("first.text").over(by_range), F.first("first.text").over(by_range)).alias("later_text"))
+        docs.select(part.alias("later"), "doc_id", text)
+        .groupBy("later")
+        .agg(F.min(F.struct("doc_id", "text"))["text"].alias("later_text"))
+        .join(order, "later")
         .select("range", "later_text", winnow(F.col("later_text")).alias("later_kept"))
     )
     in_range = Window.partitionBy("range").orderBy("doc_id", "text")
