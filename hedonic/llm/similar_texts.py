@@ -11,7 +11,9 @@ Sets with a shared signature are first compared by small histograms of their
 shingles, whose distance never exceeds the sets' own, so passing it loses no
 link.  Sets that pass, directly or through others, form a candidate cluster;
 each cluster is compared exactly, in blocks of bounded size, by
-counting common shingles.  Equal sets are one node, so copies aren't compared.
+counting common shingles.  Blocks of a large cluster meet only as far as their
+texts aren't linked yet, so many near copies of one text take work in
+proportion to their number.  Equal sets are one node, so copies aren't compared.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hedonic.llm.components import connected_components
@@ -38,6 +40,8 @@ COMPARED_SETS = 20_000
 BLOCK_SHINGLES = 1_000_000
 #: Texts of a block, on average: two blocks are compared in a matrix of a few hundred MB at most.
 BLOCK_TEXTS = 2_500
+#: One of so many texts of a block stands in all blocks of its cluster.
+ALL_BLOCKS_SHARE = 16
 #: Rows of that matrix that are judged at once.
 JUDGED_ROWS = 256
 
@@ -313,22 +317,50 @@ def similar_text_groups(docs: DataFrame, shingle_words: int = 5, percent: int =
     )
 
 
-def pieces_of_work(members: DataFrame) -> DataFrame:
-    """The pieces of work (doc_id, work) that compare the candidate clusters ``members`` (node, root, n_shingles).
+def _blocks(counted: Column) -> Column:
+    """Blocks that the ``counted`` texts of a cluster fill."""
+    shingles = F.coalesce(F.sum(F.when(counted, F.col("n_shingles"))), F.lit(0))
+    return F.greatest(F.ceil(shingles / BLOCK_SHINGLES), F.ceil(F.count_if(counted) / BLOCK_TEXTS))
 
-    A cluster is one piece of work while its texts and their shingles fit in
-    a block.  A larger one is dealt into blocks, and every two blocks meet in
-    one piece of work, so no link is lost and no task holds more than two blocks.
+
+def first_pieces_of_work(members: DataFrame) -> DataFrame:
+    """Pieces of work (doc_id, work, blocks) in which every text of ``members`` (node, root, n_shingles) stands about once.
+
+    A cluster is one piece while its texts and their shingles fit in a block.
+    A larger one is dealt into blocks.  A few of its texts, a small part of a
+    block, join every block: near copies of one text are linked through them.
     """
-    totals = members.groupBy("root").agg(
-        F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_TEXTS)).alias("blocks")
+    dealt = members.join(members.groupBy("root").agg(_blocks(F.lit(True)).alias("blocks")), "root")
+    in_all = F.pmod(F.xxhash64("node", F.lit("in all")), F.col("blocks") * ALL_BLOCKS_SHARE) == 0
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
+    block = F.when(in_all & (F.col("blocks") > 1), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(own)
+    return dealt.select("node", "root", "blocks", F.explode(block).alias("block")).select(
+        F.col("node").alias("doc_id"), F.concat_ws(":", "root", "block").alias("work"), "blocks"
     )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+
+
+def pieces_of_work(members: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """The pieces of work (doc_id, work) that compare all texts of the clusters ``members`` (node, root, n_shingles).
+
+    A cluster is dealt into blocks, and every two blocks meet in one piece of
+    work, so no link is lost and no task holds more than two blocks.  With
+    ``groups`` (node, group) of texts already linked, those in a cluster's
+    largest group don't meet each other again, only all others.
+    """
+    settled = F.lit(False)
+    if groups is not None:
+        members = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        largest = members.groupBy("root", "group").count().groupBy("root").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+        members, settled = members.join(largest, "root"), F.col("group") == F.col("largest")
+    members = members.select("node", "root", "n_shingles", settled.alias("settled"))
+    totals = members.groupBy("root").agg(_blocks(~F.col("settled")).alias("open"), _blocks(F.col("settled")).alias("closed"))
+    of = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(F.col(blocks), F.lit(1)))
     return (
-        members.join(totals, "root")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .where("blocks = 1 or other <> block")
+        members.join(totals.where("open > 0"), "root")
+        .withColumn("block", F.when(F.col("settled"), F.col("open") + of("closed")).otherwise(of("open")))
+        .withColumn("last", F.when(F.col("settled"), F.col("open") - 1).otherwise(F.col("open") + F.col("closed") - 1))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"))))
+        .where("open + closed = 1 or other <> block")
         .select(
             F.col("node").alias("doc_id"),
             F.concat_ws(":", "root", F.least("block", "other"), F.greatest("block", "other")).alias("work"),
@@ -338,14 +370,31 @@ def pieces_of_work(members: DataFrame) -> DataFrame:
 
 
 def _verified_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Exact links (a, b) inside the candidate clusters, given as ``members`` (node, root, n_shingles)."""
-    work = pieces_of_work(members)
-    return (
-        docs.join(sent_if_small(work, "compared_texts"), "doc_id")
-        .repartition("work")
-        .sortWithinPartitions("work", "doc_id")
-        .mapInArrow(_compare(shingle_words, percent), "a long, b long")
-    )
+    """Exact links (a, b) inside the candidate clusters, given as ``members`` (node, root, n_shingles).
+
+    They connect all texts that link, directly or through others.  Clusters
+    of several blocks are compared in two steps, the second without the texts
+    that the first has linked to most others.
+    """
+
+    def compared(work: DataFrame) -> DataFrame:
+        return (
+            docs.join(work, "doc_id")
+            .repartition("work")
+            .sortWithinPartitions("work", "doc_id")
+            .mapInArrow(_compare(shingle_words, percent), "a long, b long")
+        )
+
+    members = materialize(members, "candidate_clusters")
+    first = sent_if_small(first_pieces_of_work(members), "compared_texts")
+    dealt = first.where("blocks > 1").select(F.col("doc_id").alias("node")).distinct()
+    links = compared(first.select("doc_id", "work"))
+    if dealt.isEmpty():
+        return links
+    links = materialize(links, "first_links")
+    groups = connected_components(links.join(dealt, links.a == dealt.node, "left_semi")).withColumnRenamed("root", "group")
+    rest = pieces_of_work(members.join(dealt, "node", "left_semi"), groups)
+    return links.unionByName(compared(sent_if_small(rest, "compared_again")))
 
 
 def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
