@@ -9,6 +9,7 @@ that would hide a violation.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -123,19 +124,24 @@ def structure_violation(df: DataFrame, size: str, descriptors: list[str]) -> Col
     return (F.col(size) > 0) & _any([missing(df, c) for c in descriptors])
 
 
-def _fill_nulls(df: DataFrame, labels: dict[str, str]) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in labels.items()})
-
-
 def _any_null(columns) -> Column:
     return _any([F.col(c).isNull() for c in columns])
 
 
-def clean_stages(sales: DataFrame, roles: Roles, current: DataFrame | None = None) -> list[DataFrame]:
-    """The repair recipe, one DataFrame per stage.
+@dataclass(frozen=True)
+class Repair:
+    """One step of the repair recipe: rows that stay, then values for nulls."""
+
+    keep: Column | None = None
+    fills: dict[str, Column] = field(default_factory=dict)
+
 
-    Stage 0 is the latest delivery per sale with NA and '' as null; stage k
-    is the table after step k:
+def _labels(labels: dict[str, str]) -> dict[str, Column]:
+    return {c: F.lit(v) for c, v in labels.items()}
+
+
+def repairs(roles: Roles) -> list[Repair]:
+    """The repair recipe, step by step:
       1 drop the impossible garage year (null years kept)
       2 label simple absences (alley, fence, fireplace, misc feature)
       3 drop garages with a missing descriptor, then label 'No Garage'
@@ -143,30 +149,83 @@ def clean_stages(sales: DataFrame, roles: Roles, current: DataFrame | None = Non
       5 zero missing basement baths where there is no basement
       6 drop basements with a missing descriptor, then label 'No Basement'
       7 drop rows missing any modelled column
-    ``current`` may pass stage 0 already computed (e.g. materialized).
 
-    From stage 0 on the only missing value is null, so every later step
-    refers to each column once (``coalesce``, ``isNull``); the optimizer
-    inlines the steps into one filter and projection without the
-    expressions growing from step to step.
+    The steps expect null as the only missing value, so each refers to a
+    column once and the optimizer inlines them into one filter and
+    projection without the expressions growing from step to step.
     """
     structures = roles.structures()
     garage_size, garage_cols = structures.get("garage", ("garage_area", []))
     basement_size, basement_cols = structures.get("basement", (BASEMENT_TOTAL, []))
     absent = roles.absent_labels()
 
-    s0 = current if current is not None else tokens_to_null(latest_records(sales))
-    s1 = exclude_value(s0, "garage_yr_blt", IMPOSSIBLE_GARAGE_YEAR)
-    s2 = _fill_nulls(s1, roles.absent_labels(structural=False))
-    garage_gap = F.coalesce((F.col(garage_size) > 0) & _any_null(garage_cols), F.lit(False))
-    s3 = _fill_nulls(s2.where(~garage_gap), {c: absent[c] for c in garage_cols})
-    s4 = s3.where(sum_identity_holds())
-    no_basement = F.col(BASEMENT_TOTAL) == 0
-    s5 = s4.withColumns({c: F.coalesce(F.col(c), F.when(no_basement, F.lit(0))) for c in BASEMENT_BATHS})
-    basement_gap = F.coalesce((F.col(basement_size) > 0) & _any_null(basement_cols), F.lit(False))
-    s6 = _fill_nulls(s5.where(~basement_gap), {c: absent[c] for c in basement_cols})
-    s7 = s6.where(~_any_null(roles.modelled))
-    return [s0, s1, s2, s3, s4, s5, s6, s7]
+    def complete(size: str, descriptors: list[str]) -> Column:
+        return ~F.coalesce((F.col(size) > 0) & _any_null(descriptors), F.lit(False))
+
+    no_basement = F.when(F.col(BASEMENT_TOTAL) == 0, F.lit(0))
+    return [
+        Repair(keep=~F.col("garage_yr_blt").eqNullSafe(F.lit(IMPOSSIBLE_GARAGE_YEAR))),
+        Repair(fills=_labels(roles.absent_labels(structural=False))),
+        Repair(complete(garage_size, garage_cols), _labels({c: absent[c] for c in garage_cols})),
+        Repair(keep=sum_identity_holds()),
+        Repair(fills={c: no_basement for c in BASEMENT_BATHS}),
+        Repair(complete(basement_size, basement_cols), _labels({c: absent[c] for c in basement_cols})),
+        Repair(keep=~_any_null(roles.modelled)),
+    ]
+
+
+def _fill(df: DataFrame, fills: dict[str, Column]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(F.col(c), v) for c, v in fills.items()}) if fills else df
+
+
+def clean_stages(sales: DataFrame, roles: Roles) -> list[DataFrame]:
+    """One DataFrame per stage: the latest delivery per sale with NA and ''
+    as null, then the table after each of the ``repairs``."""
+    stages = [tokens_to_null(latest_records(sales))]
+    for step in repairs(roles):
+        kept = stages[-1] if step.keep is None else stages[-1].where(step.keep)
+        stages.append(_fill(kept, step.fills))
+    return stages
+
+
+def nulls_by_stage(df: DataFrame, steps: list[Repair]) -> DataFrame:
+    """Rows and nulls per column before the first step and after each one.
+
+    The rows are read once: each is marked with the last stage it reaches,
+    and nulls are counted per mark, before and (for filled columns) after the
+    step that fills them.  A stage holds the rows of all marks from its own on,
+    so its counts are sums over those few result rows.  A column may be filled
+    by one step only."""
+    filled_at = {}
+    for k, step in enumerate(steps, 1):
+        for c in step.fills:
+            if filled_at.setdefault(c, k) != k:
+                raise ValueError(f"{c} is filled by steps {filled_at[c]} and {k}")
+    names = df.columns
+    before = {c: f"_null_{names.index(c)}" for c in filled_at}
+    rows = df.withColumns({b: F.col(c).isNull() for c, b in before.items()}).withColumn("_reached", F.lit(0))
+    for k, step in enumerate(steps, 1):
+        stays = F.col("_reached") == k - 1
+        if step.keep is not None:
+            stays &= step.keep
+        rows = _fill(rows.withColumn("_reached", F.when(stays, k).otherwise(F.col("_reached"))), step.fills)
+    counted = [F.count_if(F.col(c).isNull()).alias(f"_after_{i}") for i, c in enumerate(names)]
+    counted += [F.count_if(F.col(b)).alias(b) for b in before.values()]
+    marks = rows.groupBy("_reached").agg(F.count(F.lit(1)).alias("_rows"), *counted)
+
+    def nulls(i: int, c: str) -> Column:
+        after = F.col(f"_after_{i}")
+        return F.when(F.col("stage") < filled_at[c], F.col(before[c])).otherwise(after) if c in before else after
+
+    profile = F.array(*[F.struct(F.lit(c).alias("column_name"), nulls(i, c).alias("n")) for i, c in enumerate(names)])
+    # A mark counts for every stage up to it; the stages that no row reaches still get their zeros.
+    stages = df.sparkSession.range(len(steps) + 1).select(F.col("id").cast("int").alias("stage"))
+    of_stage = F.broadcast(stages).join(marks, F.col("_reached") >= F.col("stage"), "left")
+    return (
+        of_stage.select("stage", F.coalesce("_rows", F.lit(0)).alias("_rows"), F.inline(profile))
+        .groupBy("stage", "column_name")
+        .agg(F.sum("_rows").alias("n_rows"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_missing"))
+    )
 
 
 def clean_table(sales: DataFrame, roles: Roles) -> DataFrame:

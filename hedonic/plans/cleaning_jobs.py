@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.columns import tokens_to_null
 from hedonic.operators import cleaning as C
-from hedonic.operators import quality as Q
-from hedonic.plans.context import SaleData, materialize, workspace
+from hedonic.plans.context import SaleData, workspace
 from hedonic.sources import csv_io
 
 
@@ -148,21 +147,21 @@ def clean_table(spark: SparkSession, data_dir: str, path: str | None = None) ->
 
 
 def null_profile_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and nulls per column after each step of the repair recipe.
-
-    Stage 0 (latest delivery per sale, tokens as null) is written once to
-    the shared checkpoint folder, so the eight stage profiles share one
-    latest-version shuffle instead of repeating it."""
-    d = SaleData(spark, data_dir, reuse=False)
-    stage0 = materialize(tokens_to_null(d.current), "stage0")
-    parts = []
-    for k, stage in enumerate(C.clean_stages(d.sales, d.roles, current=stage0)):
-        prof = Q.null_profile(stage, only_missing=False)
-        parts.append(prof.select(F.lit(k).alias("stage"), "column_name", "n_rows", "n_missing"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(
-        F.col("stage").cast("int"), "column_name", F.col("n_rows").cast("long"), F.col("n_missing").cast("long")
-    )
+    """Rows and nulls per column after each step of the repair recipe, from one
+    aggregation of the current records."""
+    d = SaleData(spark, data_dir)
+    return C.nulls_by_stage(tokens_to_null(d.current), C.repairs(d.roles))
+
+
+def _stage_nulls_sql() -> str:
+    stages = ["s0", "s1", "s2", "s3", "s4", "s5", "s6", "clean_sales"]
+    profile = """SELECT {k} AS stage, column_name, (SELECT count(*) FROM {table}) AS n_rows, n_missing
+FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) AS "\\0" FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
+"""
+    return "UNION ALL\n".join(profile.format(k=k, table=table) for k, table in enumerate(stages))
+
+
+NULL_PROFILE_BY_STAGE_SQL = CLEAN_SALES_CTE + _stage_nulls_sql()
 
 
 def latest_tokens_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ CASES = [
     (C.collapse_levels, C.COLLAPSE_LEVELS_SQL, None),
     (C.clean_table, C.CLEAN_TABLE_SQL, ["order_no", "recorded_at", "alley", "fireplace_qu", "garage_type", "bsmt_qual",
                                         "bsmt_full_bath", "total_bsmt_sf", "garage_yr_blt", "sale_price", "misc_feature"]),
+    (C.null_profile_by_stage, C.NULL_PROFILE_BY_STAGE_SQL, None),
     (FJ.train_test_split, FJ.TRAIN_TEST_SPLIT_SQL, None),
     (FJ.fold_assignment, FJ.FOLD_ASSIGNMENT_SQL, None),
     (FJ.years_to_age, FJ.YEARS_TO_AGE_SQL, None),
