@@ -33,26 +33,46 @@ DENSE_CELLS = 4_000_000
 
 @dataclass
 class Moments:
-    """Z'Z of one group, Z = [1, x_1..x_p, y]."""
+    """Z'Z of one group, Z = [1, x_1..x_p, y] measured from ``origin``.
 
-    gram: np.ndarray
+    An origin inside the data keeps the digits that sums of squares lose when
+    values are large beside their spread, such as years; without one, values
+    are measured from zero."""
+
+    about: np.ndarray
+    origin: np.ndarray | None = None
+
+    def __post_init__(self):
+        if self.origin is None:
+            self.origin = np.zeros(len(self.about))
 
     @classmethod
     def empty(cls, slots: int) -> "Moments":
         """Moments of no rows for ``slots`` features."""
         return cls(np.zeros((slots + 2, slots + 2)))
 
+    def measured_from(self, origin: np.ndarray) -> "Moments":
+        """The same rows, measured from another origin."""
+        shift = np.eye(len(origin))
+        shift[0] += self.origin - origin
+        return Moments(shift.T @ self.about @ shift, origin)
+
+    @property
+    def gram(self) -> np.ndarray:
+        """Z'Z of the values themselves."""
+        return self.measured_from(np.zeros(len(self.origin))).about if self.origin.any() else self.about
+
     @property
     def n(self) -> float:
-        return float(self.gram[0, 0])
+        return float(self.about[0, 0])
 
     @property
     def p(self) -> int:
-        return self.gram.shape[0] - 2
+        return self.about.shape[0] - 2
 
     def centred(self):
         """(n, mean x, mean y, Cxx, cxy, syy) with Cxx = sum (x - mean)(x - mean)'."""
-        g = self.gram
+        g = self.about
         n = g[0, 0]
         sx, sy = g[0, 1:-1], g[0, -1]
         xtx, xty, yty = g[1:-1, 1:-1], g[1:-1, -1], g[-1, -1]
@@ -62,15 +82,22 @@ class Moments:
         cxx = xtx - np.outer(sx, sx) / n
         cxy = xty - sx * sy / n
         syy = yty - sy * sy / n
-        return n, sx / n, sy / n, cxx, cxy, syy
+        return n, self.origin[1:-1] + sx / n, self.origin[-1] + sy / n, cxx, cxy, syy
 
     def subset(self, slots: np.ndarray) -> "Moments":
         """Moments of the intercept, the chosen slots and the label."""
-        idx = np.concatenate([[0], 1 + np.asarray(slots, dtype=int), [self.gram.shape[0] - 1]])
-        return Moments(self.gram[np.ix_(idx, idx)])
+        idx = np.concatenate([[0], 1 + np.asarray(slots, dtype=int), [self.about.shape[0] - 1]])
+        return Moments(self.about[np.ix_(idx, idx)], self.origin[idx])
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.gram + other.gram)
+        if not self.n:
+            return other
+        same = np.array_equal(self.origin, other.origin)
+        return Moments(self.about + (other if same else other.measured_from(self.origin)).about, self.origin)
+
+    def __sub__(self, other: "Moments") -> "Moments":
+        """Moments without the rows of ``other``."""
+        return Moments(self.about - other.measured_from(self.origin).about, self.origin)
 
 
 def _factor_columns(design: Design) -> dict[str, str]:
@@ -80,8 +107,10 @@ def _factor_columns(design: Design) -> dict[str, str]:
     return {name: own.get(name, f"f{k}") for k, name in enumerate(factors)}
 
 
-def _partial_gram_fn(design: Design):
-    """A self-contained partition function (it captures only plain tuples,
+def _partial_gram_fn(design: Design, start_row: dict[str, float]):
+    """The partition function, the width of Z and its origin: the values of
+    ``start_row`` in numeric slots and the label, zero in those of levels.
+    It is a self-contained partition function (it captures only plain tuples,
     so Python workers need nothing but NumPy and pandas to run it)."""
     factors = _factor_columns(design)
     columns = list(dict.fromkeys(factors.values()))
@@ -93,6 +122,14 @@ def _partial_gram_fn(design: Design):
         pos += b.width
     product_pos = pos
     d = design.width + 2
+    origin = np.zeros(d)
+    for i, (kind, start, _, _) in enumerate(offsets):
+        if kind != "categorical":
+            origin[start] = start_row.get(f"t{i}", 0.0)
+    if columns:
+        first = np.array([start_row.get(c, 0.0) for c in columns])
+        origin[product_pos:-1] = first[left] * first[right]
+    origin[-1] = start_row.get("_y", 0.0)
     step = max(1, DENSE_CELLS // d)
 
     def build(pdf: pd.DataFrame) -> np.ndarray:
@@ -116,7 +153,7 @@ def _partial_gram_fn(design: Design):
             values = np.column_stack([pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in columns])
             z[:, product_pos:-1] = values[:, left] * values[:, right]
         z[:, -1] = pdf["_y"].to_numpy(dtype="float64", na_value=np.nan)
-        return z
+        return z - origin
 
     def fn(batches):
         acc: dict[str, np.ndarray] = {}
@@ -132,7 +169,7 @@ def _partial_gram_fn(design: Design):
             i, j = np.nonzero(np.triu(gram))
             yield pd.DataFrame({"_g": g, "cell": i * d + j, "value": gram[i, j]})
 
-    return fn, d
+    return fn, d, origin
 
 
 def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> dict[str, Moments]:
@@ -142,7 +179,8 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     enter a least-squares fit); a missing or unseen level gives an
     all-zero block, as in scoring.  Each task of the input emits the filled
     cells of one partial matrix per group: about half a megabyte for 300
-    slots, little beside the rows it read.
+    slots, little beside the rows it read.  Values are measured from those of
+    the first row found, so ``df`` should be a stored table.
     """
     # Products are formed in the tasks' arrays: as columns, a few hundred of them outgrow generated code.
     factors = _factor_columns(design)
@@ -157,7 +195,8 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     for c in dict.fromkeys(numeric):
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
     frame = frame.where(cond)
-    fn, d = _partial_gram_fn(design)
+    first = frame.select(*dict.fromkeys(numeric)).head(1)
+    fn, d, origin = _partial_gram_fn(design, first[0].asDict() if first else {})
     partials = frame.mapInPandas(fn, "_g string, cell bigint, value double")
     merged = partials.groupBy("_g", "cell").agg(F.sum("value").alias("value"))
     out: dict[str, Moments] = {}
@@ -167,5 +206,5 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
         gram = np.zeros((d, d))
         gram[i, j] = part["value"].to_numpy()
         gram[j, i] = part["value"].to_numpy()
-        out[g] = Moments(gram)
+        out[g] = Moments(gram, origin)
     return out

@@ -59,7 +59,7 @@ class LinearFit:
 
 def _usable(cxx: np.ndarray, moments: Moments) -> np.ndarray:
     var = np.diag(cxx)
-    raw = np.diag(moments.gram)[1:-1]
+    raw = np.diag(moments.about)[1:-1]
     return var > CONSTANT_TOL * np.maximum(raw, 1.0)
 
 
@@ -160,20 +160,15 @@ def elastic_net(moments: Moments, reg_param: float, alpha: float, warm: LinearFi
 
 def sse(moments: Moments, fit: LinearFit) -> float:
     """Sum of squared errors of ``fit`` over the rows summarised by ``moments``."""
-    g = moments.gram
-    n, sx, sy = g[0, 0], g[0, 1:-1], g[0, -1]
-    xtx, xty, yty = g[1:-1, 1:-1], g[1:-1, -1], g[-1, -1]
-    a, b = fit.intercept, fit.coef
-    val = yty - 2 * a * sy - 2 * b @ xty + a * a * n + 2 * a * (b @ sx) + b @ xtx @ b
-    return float(max(val, 0.0))
+    n, mx, my, cxx, cxy, syy = moments.centred()
+    b = fit.coef
+    mean_error = my - fit.intercept - float(mx @ b)
+    return float(max(n * mean_error**2 + syy - 2 * b @ cxy + b @ cxx @ b, 0.0))
 
 
 def sst(moments: Moments) -> float:
-    g = moments.gram
-    n = g[0, 0]
-    if n <= 0:
-        return 0.0
-    return float(max(g[-1, -1] - g[0, -1] ** 2 / n, 0.0))
+    """Sum of squares of the label about its mean."""
+    return float(max(moments.centred()[-1], 0.0))
 
 
 def metrics(moments: Moments, fit: LinearFit) -> dict[str, float | None]:

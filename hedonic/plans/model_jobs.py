@@ -3,8 +3,8 @@
 One Spark pass aggregates the moment matrices of the training and holdout
 rows; every fit below is solved from them on the driver (model-sized),
 and predictions are scored back onto the rows as a Spark expression.
-Reports that list rows (predictions, residuals) and the metrics they
-must agree with are computed from those scored rows.
+Only reports that list rows (predictions, residuals) or group them score
+them; the metrics of a fit come from the moments.
 """
 
 from __future__ import annotations
@@ -93,26 +93,10 @@ def _fit_row(spark, m: dict) -> DataFrame:
     )
 
 
-def _scored_fit_report(model: PriceModel) -> DataFrame:
-    """Training and holdout metrics from the scored rows, as one row."""
-    per = M.split_metrics(model.scored())
-
-    def pick(split: str, column: str):
-        return F.max(F.when(F.col("split") == split, F.col(column)))
-
-    return per.agg(
-        F.coalesce(pick("train", "n"), F.lit(0)).cast("long").alias("n_train"),
-        F.coalesce(pick("holdout", "n"), F.lit(0)).cast("long").alias("n_holdout"),
-        pick("train", "mse").alias("mse_train"),
-        pick("train", "r2").alias("r2_train"),
-        pick("holdout", "mse").alias("mse_holdout"),
-        pick("holdout", "r2").alias("r2_holdout"),
-    )
-
-
 def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares of price on all features; training and holdout fit."""
-    return _scored_fit_report(PriceModel(SaleData(spark, data_dir)))
+    model = PriceModel(SaleData(spark, data_dir))
+    return _fit_row(spark, model.moment_metrics(model.ols))
 
 
 def fit_intercept_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,35 +138,21 @@ def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training error, R^2 and adjusted R^2 of the least-squares model."""
     model = PriceModel(SaleData(spark, data_dir))
-    p = model.design.width
-    per = M.split_metrics(model.scored()).where(F.col("split") == "train")
-    n = F.col("n")
-    adj = F.when(n - p - 1 > 0, 1 - (1 - F.col("r2")) * (n - 1) / (n - p - 1))
-    return per.select(
-        F.col("n").alias("n_train"),
-        F.lit(p).cast("int").alias("n_features"),
-        F.col("mse").alias("mse_train"),
-        F.sqrt("mse").alias("rmse_train"),
-        F.col("r2").alias("r2_train"),
-        adj.alias("adj_r2_train"),
+    m, p = S.metrics(model.moments["train"], model.ols), model.design.width
+    n, mse, r2 = m["n"], m["mse"], m["r2"]
+    adjusted = 1 - (1 - r2) * (n - 1) / (n - p - 1) if r2 is not None and n - p - 1 > 0 else None
+    return spark.createDataFrame(
+        [(n, p, mse, None if mse is None else mse**0.5, r2, adjusted)],
+        "n_train bigint, n_features int, mse_train double, rmse_train double, r2_train double, adj_r2_train double",
     )
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error and R^2 of the least-squares model."""
-    s = PriceModel(SaleData(spark, data_dir)).scored().where(F.col("split") == "holdout")
-    err = F.col("label") - F.col("prediction")
-    agg = s.agg(
-        F.count(F.lit(1)).cast("long").alias("n_holdout"),
-        F.avg(err * err).alias("mse"),
-        F.var_pop("label").alias("_v"),
-    )
-    return agg.select(
-        "n_holdout",
-        "mse",
-        F.sqrt("mse").alias("rmse"),
-        F.when(F.col("_v") > 0, 1 - F.col("mse") / F.col("_v")).alias("r2"),
-    )
+    model = PriceModel(SaleData(spark, data_dir))
+    m = S.metrics(model.moments["holdout"], model.ols)
+    rmse = None if m["mse"] is None else m["mse"] ** 0.5
+    return spark.createDataFrame([(m["n"], m["mse"], rmse, m["r2"])], "n_holdout bigint, mse double, rmse double, r2 double")
 
 
 def holdout_metrics_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
