@@ -34,12 +34,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 
     ``spark.checkpoint.dir`` when the cluster names one; otherwise the
-    SparkContext's checkpoint folder; otherwise a folder under the SQL
-    warehouse, which a cluster keeps on shared storage.
+    SparkContext's checkpoint folder.  A session on one machine may have
+    neither and then uses a folder under its SQL warehouse; on a cluster that
+    could lie on one machine's own disk, so there it is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/_hedonic"
 

@@ -1,8 +1,11 @@
 """CSV and Parquet readers and writers for sale tables and run outputs.
 
 CSV is written and read with explicit options so a round trip keeps every
-value: leading and trailing blanks are preserved and timestamps keep their
-microseconds.  A null is written as an empty field; delivered files use an
+value: leading and trailing blanks and line breaks within a text are
+preserved and timestamps keep their microseconds.  A file whose records may
+span lines can't be split, so one task reads it whole: written files are
+bounded in rows, and a large delivered file known to hold one record a line
+can be read in pieces (``spans_lines=False``).  A null is written as an empty field; delivered files use an
 empty field for "missing", so the default reader returns it as null, and
 tables without nulls can be read keeping empty text as ''.  Files are always read with a declared
 schema built from the role spec; inference is only offered for files
@@ -28,7 +31,11 @@ _TYPES = {
     "double": T.DoubleType(),
 }
 
+#: Rows of a written file, some 100 MB of sale records.
+FILE_ROWS = 250_000
+
 CSV_WRITE_OPTIONS = {
+    "maxRecordsPerFile": FILE_ROWS,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -40,6 +47,7 @@ CSV_READ_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "escape": '"',
     "mode": "PERMISSIVE",
+    "multiLine": "true",
 }
 
 
@@ -59,26 +67,28 @@ NEVER_NULL = "\\N"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-             empty_is_null: bool = True) -> DataFrame:
+             empty_is_null: bool = True, spans_lines: bool = True) -> DataFrame:
     """Read CSV with a declared schema.  By default an empty field is null
     (as delivered files spell a missing value); with ``empty_is_null`` off,
     empty text stays '' (for tables that hold no nulls, such as run
     coefficient tables)."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", header).schema(schema)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", spans_lines).option("header", header).schema(schema)
     if not empty_is_null:
         reader = reader.option("nullValue", NEVER_NULL)
     return reader.csv(path)
 
 
-def read_delivered_csv(spark: SparkSession, path: str, roles: Roles, columns: list[str] | None = None) -> DataFrame:
+def read_delivered_csv(spark: SparkSession, path: str, roles: Roles, columns: list[str] | None = None,
+                       spans_lines: bool = True) -> DataFrame:
     """A delivered sale file: declared types, and the missing tokens NA and
     '' (and empty fields) as null in string columns; other text unchanged."""
-    return tokens_to_null(read_csv(spark, path, declared_schema(roles, columns)))
+    return tokens_to_null(read_csv(spark, path, declared_schema(roles, columns), spans_lines=spans_lines))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, spans_lines: bool = True) -> DataFrame:
     """Header and inferred types, for files whose schema is not declared."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("header", True).option("inferSchema", True).csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", spans_lines)
+    return reader.option("header", True).option("inferSchema", True).csv(path)
 
 
 def read_run_parts(spark: SparkSession, root: str, schema: T.StructType, pattern: str = "run_*") -> DataFrame:

@@ -31,6 +31,18 @@ def test_csv_round_trip_keeps_blanks_empty_strings_and_microseconds(spark, tmp_p
     assert kept[2].b == ""
 
 
+def test_texts_with_line_breaks_survive_csv(spark, tmp_path, monkeypatch):
+    # made-up texts for the test: breaks of all kinds, alone and beside quotes and commas
+    texts = ["two\nlines", "\n", 'a "quoted"\n, part', "dos\r\nbreak", "old\rbreak", "plain", ' "', "last\n"] * 5
+    df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").coalesce(1)
+    monkeypatch.setitem(csv_io.CSV_WRITE_OPTIONS, "maxRecordsPerFile", 7)
+    path = tmp_path / "breaks"
+    csv_io.write_csv(df, str(path), header=True)
+    assert len(list(path.glob("*.csv"))) == 6
+    for back in (csv_io.read_csv(spark, str(path), df.schema), csv_io.read_csv_inferred(spark, str(path))):
+        assert [r.text for r in back.orderBy("id").collect()] == texts
+
+
 def test_run_folder_refuses_overwrite(spark, tmp_path):
     table = spark.createDataFrame([("(intercept)", "", 1.5), ("x", "a", 0.0)], "variable string, level string, coefficient double")
     IO.write_run(table, str(tmp_path), "run_a")
