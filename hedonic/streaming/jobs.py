@@ -97,12 +97,12 @@ class BucketedTable:
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over one table of ``data_dir`` with its stored schema."""
-    schema = T.read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over one table of ``data_dir``, a file or a folder of files, with its stored schema."""
+    reader = spark.readStream.schema(T.read_table(spark, data_dir, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # A stream takes a single file only from a path with a pattern, here one that fits just this table.
+    return reader.parquet(T.table_path(data_dir, name).removesuffix("t") + "[t]")
 
 
 def _run(query_builder, checkpoint: str):
