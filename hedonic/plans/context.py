@@ -27,6 +27,7 @@ from hedonic.operators.features import (
     with_ages,
 )
 from hedonic.operators.records import latest_records
+from hedonic.session import keep_methods_compiled
 from hedonic.sources import tables as T
 
 
@@ -68,6 +69,7 @@ class SaleData:
     def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = True, clean: DataFrame | None = None):
         """``reuse`` cuts the clean table's lineage for jobs that read it
         several times; ``clean`` supplies a stored clean table instead."""
+        keep_methods_compiled(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.reuse = reuse

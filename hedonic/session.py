@@ -4,6 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+#: Bytes of a generated method up to which the JVM compiles it; a larger one runs interpreted, several times slower.
+COMPILED_METHOD = 8000
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
+
+def keep_methods_compiled(spark: SparkSession) -> None:
+    """Let Spark evaluate steps over many columns one by one where their fused
+    method would outgrow the compiler.  A limit that the session was given stays."""
+    if spark.conf.get(METHOD_LIMIT) == "65535":
+        spark.conf.set(METHOD_LIMIT, str(COMPILED_METHOD))
+
 
 def build_session(master: str | None = None, app: str = "hedonic", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
