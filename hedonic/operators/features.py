@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import level_text, safe_ln
-from hedonic.operators.profiling import level_long
+from hedonic.operators.profiling import level_counts, level_long
 from hedonic.sources.tables import Roles
 
 # Years replaced by the years elapsed at the sale year.
@@ -32,9 +32,7 @@ def with_ages(df: DataFrame, columns=AGE_COLUMNS, reference: str = AGE_REFERENCE
 def index_levels(df: DataFrame, columns: list[str]) -> DataFrame:
     """Level dictionary: index by descending row count, ties by level text
     (code-point order); the last index is the all-zero baseline."""
-    counts = level_long(df, columns, unknown=None).groupBy("column_name", "level").agg(
-        F.count(F.lit(1)).cast("long").alias("n")
-    )
+    counts = level_counts(df, columns)
     w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("level"))
     ranked = counts.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
     k = F.count(F.lit(1)).over(Window.partitionBy("column_name"))
@@ -100,7 +98,7 @@ def fit_level_dictionary(df: DataFrame, columns: list[str]) -> dict[str, tuple[s
     Level counts are aggregated in Spark and the result, which a model holds
     anyway with one coefficient per level, is ranked on the driver (Python orders text by code point, as Spark orders UTF-8),
     which spares the ranking window ``index_levels`` runs for its report."""
-    counts = level_long(df, columns, unknown=None).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
+    counts = level_counts(df, columns)
     out: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for r in counts.collect():
         out[r["column_name"]].append((-r["n"], r["level"]))

@@ -15,6 +15,7 @@ costs no more than a small one.  ``approx_*`` variants use
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,23 @@ def level_long(df: DataFrame, columns: list[str], extra: tuple[Column, ...] = ()
     )
 
 
+def level_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, level, n): rows per present level of each column.
+
+    Tasks count whole Arrow columns, so a row isn't turned into one row per column."""
+
+    def count(batches):
+        for batch in batches:
+            counted = [column.drop_null().value_counts() for column in batch.columns]
+            names = pa.array([c for c, found in zip(columns, counted) for _ in range(len(found))], pa.string())
+            levels, n = (pa.concat_arrays([found.field(k) for found in counted]) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([names, levels, n], ["column_name", "level", "n"])
+
+    texts = df.select(*[level_text(df, c, None).alias(c) for c in columns])
+    partial = texts.mapInArrow(count, "column_name string, level string, n bigint")
+    return partial.groupBy("column_name", "level").agg(F.sum("n").alias("n"))
+
+
 def _quartile_cols(value: str = "value", exact: bool = True, accuracy: int = 10000):
     if exact:
         q = F.percentile(F.col(value), QUARTILES)
