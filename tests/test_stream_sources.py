@@ -20,3 +20,10 @@ def test_deliveries_in_several_files_are_ingested(spark, sf_tiny, parted):
     columns = ["order_no", "recorded_at", "sale_price", "garage_type"]
     want = Q.latest_sale_records(spark, sf_tiny).select(*columns).collect()
     assert sorted(SJ.stream_ingest_sales(spark, parted).select(*columns).collect(), key=str) == sorted(want, key=str)
+
+
+def test_missing_values_in_several_files_are_counted(spark, sf_tiny, parted):
+    got = {r.column_name: (r.n_rows, r.n_missing) for r in SJ.stream_null_profile(spark, parted).collect()}
+    rows = T.read_table(spark, sf_tiny, T.SALES).count()
+    want = {r.column_name: r.n_missing for r in Q.null_profile(spark, sf_tiny).collect()}
+    assert got == {c: (rows, want.get(c, 0)) for c in got} and want.keys() <= got.keys()
