@@ -41,8 +41,6 @@ FEATURES = (
     "is_address", "chars", "digits", "letters", "dots", "hyphens", "spaces", "brackets", "plus",
     "glued_before", "glued_after", "announced",
 )
-#: Examples that the trees are fitted on at most, half of each sort; half as many again set the threshold.
-FIT_CANDIDATES = 20_000
 PRECISION = 0.95
 
 
@@ -178,18 +176,19 @@ def tree_score(model: GBTClassificationModel, x: Column) -> Column:
     return sum(node(tree.toDebugString.splitlines()[1:]) * weight for tree, weight in zip(model.trees, model.treeWeights))
 
 
-def fit_redaction(found: DataFrame, fit_candidates: int = FIT_CANDIDATES, precision: float = PRECISION):
+def fit_redaction(found: DataFrame, precision: float = PRECISION):
     """Fit the trees and their threshold on ``found`` (text_key, candidates).
 
     Known candidates are examples of personal data, as they stand and without
     their mark, so that the mark isn't what the trees go by.  Other numbers
     are examples of what isn't.  Those may be finds that the formats miss and
     teach nothing: numbers that words before them announce, or whose digits
-    are grouped like those of a known find, and other addresses.  Of each sort
-    those with the lowest hashes are used.  A third, kept from the trees, sets
-    the lowest threshold from which the share of personal data reaches
-    ``precision``, each sort counting for half.  Returns a function from
-    features to acceptance, which accepts nothing where a sort is missing.
+    are grouped like those of a known find, and other addresses.  All examples
+    are used: those with equal features are one row weighted by their number,
+    and each sort weighs half.  A third, kept from the trees, sets the lowest
+    threshold from which the share of personal data reaches ``precision``.
+    Returns a function from features to acceptance, which accepts nothing
+    where a sort is missing.
     """
     one = found.select(F.explode("candidates").alias("c"), "text_key").select(F.xxhash64("text_key", "c.start").alias("rank"), "c.*")
     layout = lambda x: F.slice(x, FEATURES.index("chars") + 1, FEATURES.index("brackets")).alias("layout")
@@ -201,16 +200,18 @@ def fit_redaction(found: DataFrame, fit_candidates: int = FIT_CANDIDATES, precis
         .join(grouped, "layout", "left_anti")
         .drop("layout")
     )
-    examples = known.unionByName(other).distinct()
-    of_sort = lambda label: examples.where(F.col("label") == label).orderBy("rank", "x").limit(fit_candidates * 3 // 4)
-    sample = materialize(of_sort(0).unionByName(of_sort(1)), "redaction_candidates")
-    named = sample.select("rank", "label", *[F.col("x")[i].alias(name) for i, name in enumerate(FEATURES)])
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(named)
-    fold = F.pmod(F.col("rank"), F.lit(3))
-    if rows.where(fold > 0).agg(F.count_distinct("label")).first()[0] < 2:
+    fitted = (F.pmod(F.col("rank"), F.lit(3)) > 0).alias("fitted")
+    examples = known.unionByName(other).distinct().groupBy(fitted, "label", "x").agg(F.count("*").alias("n"))
+    examples = materialize(examples, "redaction_candidates")
+    of_sort = {r.label: r.n for r in examples.where("fitted").groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    if len(of_sort) < 2:
         return lambda x: F.lit(False)
-    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(rows.where(fold > 0))
-    margins = sample.where(fold == 0).groupBy(tree_score(model, F.col("x")).alias("margin")).agg(F.sum("label"), F.sum(1 - F.col("label")))
+    share = F.when(F.col("label") == 1, sum(of_sort.values()) / 2 / of_sort[1.0]).otherwise(sum(of_sort.values()) / 2 / of_sort[0.0])
+    named = examples.where("fitted").select("label", (F.col("n") * share).alias("weight"), *[F.col("x")[i].alias(name) for i, name in enumerate(FEATURES)])
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(named)
+    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, weightCol="weight").fit(rows)
+    right, wrong = F.sum(F.col("n") * F.col("label")), F.sum(F.col("n") * (1 - F.col("label")))
+    margins = examples.where("not fitted").groupBy(tree_score(model, F.col("x")).alias("margin")).agg(right, wrong)
     judged = sorted(margins.collect(), reverse=True)
     all_right, all_wrong = (max(1, sum(row[i] for row in judged)) for i in (1, 2))
     threshold, right, wrong = None, 0.0, 0.0

@@ -9,6 +9,7 @@ import re
 import time
 
 from hedonic.llm import fingerprints, personal_data, secrets
+from hedonic.llm.tables import materialize
 
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -70,6 +71,17 @@ def test_unmarked_phones_and_addresses_are_found(spark):
     assert len(added & hidden) >= 0.95 * len(hidden) and len(added & hidden) >= 0.95 * len(added)
 
 
+def test_redaction_trees_learn_from_every_candidate(spark, monkeypatch):
+    """Each of 40,000 made-up long numbers counts, not just the first of them."""
+    texts = spark.range(40_000).selectExpr("id as doc_id", "concat('part', 100000000 + id, 'x, +1 (017) 555-', 1000 + id % 9000) as text")
+    stored = {}
+    keep = lambda df, name: stored.setdefault(name, materialize(df, name))
+    monkeypatch.setattr(personal_data, "materialize", keep)
+    personal_data.find_personal_data(texts)
+    learned = stored["redaction_candidates"].groupBy("label").agg({"n": "sum"}).collect()
+    assert {r[0]: r[1] for r in learned} == {0.0: 40_000, 1.0: 80_000}
+
+
 def test_secret_patterns_equal_plain_patterns():
     rng = random.Random(3)
     parts = ["password", "API_key", "apikey", "token", '"', "'", " ", ":", "=", "abc12.", "AKIA", "ABCDEFGHIJKLMNOP", "0a1b2c3d4e5f", "é", "\n", "Secret=hunter22"]
