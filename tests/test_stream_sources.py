@@ -27,3 +27,8 @@ def test_missing_values_in_several_files_are_counted(spark, sf_tiny, parted):
     rows = T.read_table(spark, sf_tiny, T.SALES).count()
     want = {r.column_name: r.n_missing for r in Q.null_profile(spark, sf_tiny).collect()}
     assert got == {c: (rows, want.get(c, 0)) for c in got} and want.keys() <= got.keys()
+
+
+def test_listings_in_several_files_are_priced(spark, sf_tiny, parted):
+    listings = {r.listing_id for r in T.read_table(spark, sf_tiny, T.LISTINGS).select("listing_id").collect()}
+    assert {r.listing_id for r in SJ.stream_score_listings(spark, parted).collect()} == listings
