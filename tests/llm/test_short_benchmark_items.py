@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from hedonic.llm.benchmark_leaks import leaked_items
+from hedonic.llm.benchmark_leaks import _seed_rows, leaked_items
 
 
 def test_short_items_are_found_word_for_word(spark):
@@ -26,3 +26,12 @@ def test_short_items_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id) for r in got} == want
     assert all(r.overlap == 1 for r in got)
     assert {r.doc_id: r.start_word for r in got if r.doc_id < 9} == {n: 5 for n in range(4, 9)}
+
+
+def test_seeds_stay_within_their_text(spark):
+    nine = "one two three four five six seven eight nine"
+    texts = {1: "", 2: "one two three", 3: nine, 4: f"{nine} ten", 5: f"zero {nine}", 6: None}
+    rows = _seed_rows(spark.createDataFrame(list(texts.items()), "id long, text string").coalesce(1), "id", "at").collect()
+    at = {(i, place): sorted(r.seed for r in rows if (r.id, r.at) == (i, place)) for i, place in {(r.id, r.at) for r in rows}}
+    assert at.keys() == {(3, 0), (4, 0), (4, 1), (5, 0), (5, 1)} and all(len(seeds) == 2 for seeds in at.values())
+    assert at[3, 0] == at[4, 0] == at[5, 1] and at[4, 1] != at[5, 0]
