@@ -51,10 +51,8 @@ class BucketedTable:
     def _bucketed(self, df: DataFrame, buckets: int) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int"))
 
-    def commits(self, before: int | None = None) -> list[Row]:
-        """The stored buckets (buckets, bucket, version, rows): newest versions of the widest deal.
-
-        One row per bucket, whose number is that of the rows by ``rows_per_bucket``."""
+    def _latest(self, before: int | None) -> list[Row]:
+        """The newest version of every bucket of every deal, as in ``commits``."""
         try:
             log = self.spark.read.parquet(f"{self.path}/_commits")
         except AnalysisException as error:
@@ -64,7 +62,13 @@ class BucketedTable:
             return []
         if before is not None:
             log = log.where(F.col("version") < before)
-        newest = log.groupBy("buckets", "bucket").agg(F.max("version").alias("version"), F.max_by("rows", "version").alias("rows")).collect()
+        return log.groupBy("buckets", "bucket").agg(F.max("version").alias("version"), F.max_by("rows", "version").alias("rows")).collect()
+
+    def commits(self, before: int | None = None) -> list[Row]:
+        """The stored buckets (buckets, bucket, version, rows): newest versions of the widest deal.
+
+        One row per bucket, whose number is that of the rows by ``rows_per_bucket``."""
+        newest = self._latest(before)
         widest = max((r.buckets for r in newest), default=0)
         return [r for r in newest if r.buckets == widest]
 
