@@ -9,16 +9,11 @@ that inserted or missing words have moved are found by runs of three nearby.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.llm.arrays import indexes, let
 from hedonic.llm.tables import read
-from hedonic.llm.words import mix
 
 #: Words at a 0 may differ.
 MASKS = ("110110101", "101011011")
@@ -35,8 +30,6 @@ QUOTABLE = 4
 UNSPACED = r"[\x{0E00}-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
 #: Seeds of the benchmark up to which they are sent to every task; more are joined by shuffling.
 BROADCAST_SEEDS = 2_000_000
-#: Texts whose seeds a task holds at once.
-TEXTS_AT_ONCE = 500
 
 
 def plain_words(text: Column) -> Column:
@@ -46,26 +39,15 @@ def plain_words(text: Column) -> Column:
     return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every seed of each text (key, hashes of its words), one row per mask and first word."""
-    for batch in batches:
-        for first in range(0, len(batch), TEXTS_AT_ONCE):
-            keys, texts = batch.slice(first, TEXTS_AT_ONCE).columns
-            words, sizes = texts.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.diff(texts.offsets.to_numpy())
-            place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            begins = np.flatnonzero(place + SPAN <= np.repeat(sizes, sizes))
-            owners, place = keys.take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[begins])), pa.array(place[begins], pa.int32())
-            for number, mask in enumerate(MASKS):
-                seed = np.full(len(begins), number + 1, np.uint64)
-                for i in (i for i, bit in enumerate(mask) if bit == "1"):
-                    seed = mix(seed) + words[begins + i]
-                yield pa.RecordBatch.from_arrays([owners, place, pa.array(mix(seed).view(np.int64))], ["key", "at", "seed"])
-
-
 def _seed_rows(table: DataFrame, key: str, at: str) -> DataFrame:
+    """Every seed of each text (key, at, seed), one row per first word and mask.
+
+    Words are exploded before their hashes are put together, so that this and
+    the search for the seeds run as generated code."""
     hashes = F.transform(plain_words(F.col("text")), lambda w: F.xxhash64(w))
-    rows = table.select(key, hashes.alias("words")).mapInArrow(_seeds, f"key {table.schema[key].dataType.simpleString()}, at int, seed bigint")
-    return rows.toDF(key, at, "seed")
+    starts = table.select(key, hashes.alias("words")).select(key, "words", F.explode(indexes(F.size("words") - SPAN + 1)).alias(at))
+    seeds = [F.xxhash64(F.lit(mask), *[F.get("words", F.col(at) + i) for i, bit in enumerate(mask) if bit == "1"]) for mask in MASKS]
+    return starts.select(key, at, F.explode(F.array(*seeds)).alias("seed"))
 
 
 def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:

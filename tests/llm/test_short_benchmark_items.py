@@ -35,3 +35,10 @@ def test_seeds_stay_within_their_text(spark):
     at = {(i, place): sorted(r.seed for r in rows if (r.id, r.at) == (i, place)) for i, place in {(r.id, r.at) for r in rows}}
     assert at.keys() == {(3, 0), (4, 0), (4, 1), (5, 0), (5, 1)} and all(len(seeds) == 2 for seeds in at.values())
     assert at[3, 0] == at[4, 0] == at[5, 1] and at[4, 1] != at[5, 0]
+
+
+def test_search_runs_without_python_workers(spark, capsys):
+    texts = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "doc_id long, text string")
+    leaked_items(texts, texts.withColumnRenamed("doc_id", "item_id")).explain()
+    plan = capsys.readouterr().out
+    assert "Generate explode" in plan and not any(node in plan for node in ("InArrow", "InPandas", "EvalPython"))
