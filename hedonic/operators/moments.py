@@ -4,9 +4,9 @@ Least squares, elastic net, cross-validation and every forward-selection
 candidate need only these moments, so all work that grows with the row
 count is one Spark aggregation:
 
-1. ``mapInPandas`` builds Z for each Arrow batch from the compact design
-   inputs (an int index per categorical block, a double per numeric term)
-   and accumulates Z'Z per group for the whole partition in NumPy.
+1. ``mapInArrow`` builds Z for each batch from the compact design inputs
+   (a level per categorical block, a double per numeric term) and
+   accumulates Z'Z per group for the whole partition in NumPy.
 2. Each partition emits the filled cells of the upper triangle per group as
    ``(group, cell, value)``; ``groupBy(group, cell).sum()`` merges the
    partials across partitions.
@@ -20,11 +20,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.operators.features import Design, design_frame
+from hedonic.functions.columns import level_text
+from hedonic.operators.features import Design, term_value
 
 
 # Most cells of the dense row matrix Z that a task holds at once.
@@ -111,14 +113,16 @@ def _partial_gram_fn(design: Design, start_row: dict[str, float]):
     """The partition function, the width of Z and its origin: the values of
     ``start_row`` in numeric slots and the label, zero in those of levels.
     It is a self-contained partition function (it captures only plain tuples,
-    so Python workers need nothing but NumPy and pandas to run it)."""
+    so Python workers need nothing but NumPy and Arrow to run it)."""
     factors = _factor_columns(design)
     columns = list(dict.fromkeys(factors.values()))
     left, right = ([columns.index(factors[pair[side]]) for pair in design.products] for side in (0, 1))
-    offsets = []
+    offsets, levels = [], []
     pos = 1
     for b in design.blocks:
         offsets.append((b.kind, pos, b.width, b.weight is not None))
+        # A factor of a product comes as its index already.
+        levels.append(None if b.name in factors else pa.array(b.levels[: b.width], pa.string()))
         pos += b.width
     product_pos = pos
     d = design.width + 2
@@ -132,42 +136,43 @@ def _partial_gram_fn(design: Design, start_row: dict[str, float]):
     origin[-1] = start_row.get("_y", 0.0)
     step = max(1, DENSE_CELLS // d)
 
-    def build(pdf: pd.DataFrame) -> np.ndarray:
-        n = len(pdf)
-        z = np.zeros((n, d))
+    def number(column: pa.Array) -> np.ndarray:
+        return column.cast(pa.float64()).to_numpy(zero_copy_only=False)
+
+    def build(rows: pa.RecordBatch) -> np.ndarray:
+        z = np.zeros((len(rows), d))
         z[:, 0] = 1.0
         for i, (kind, start, width, weighted) in enumerate(offsets):
-            col = pdf[f"t{i}"]
-            if kind == "categorical":
-                if width == 0:
-                    continue
-                idx = col.to_numpy(dtype="float64", na_value=np.nan)
-                ok = ~np.isnan(idx)
-                ok[ok] = idx[ok] < width
-                rows = np.flatnonzero(ok)
-                held = pdf[f"w{i}"].to_numpy(dtype="float64")[rows] if weighted else 1.0
-                z[rows, start + idx[ok].astype(np.int64)] = held
-            else:
-                z[:, start] = col.to_numpy(dtype="float64", na_value=np.nan)
+            col = rows[f"t{i}"]
+            if kind != "categorical":
+                z[:, start] = number(col)
+            elif width:
+                index = col.cast(pa.int32()) if levels[i] is None else pc.index_in(col, levels[i].cast(col.type))
+                index = pc.fill_null(index, width).to_numpy()
+                at = np.flatnonzero(index < width)
+                z[at, start + index[at]] = number(rows[f"w{i}"])[at] if weighted else 1.0
         if columns:
-            values = np.column_stack([pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in columns])
+            values = np.column_stack([number(rows[c]) for c in columns])
             z[:, product_pos:-1] = values[:, left] * values[:, right]
-        z[:, -1] = pdf["_y"].to_numpy(dtype="float64", na_value=np.nan)
-        return z - origin
+        z[:, -1] = number(rows["_y"])
+        z -= origin
+        return z
 
     def fn(batches):
         acc: dict[str, np.ndarray] = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            for g, part in pdf.groupby("_g", sort=False):
-                gram = acc.setdefault(g, np.zeros((d, d)))
-                for at in range(0, len(part), step):
-                    z = build(part.iloc[at : at + step])
-                    gram += z.T @ z
+        for batch in batches:
+            for at in range(0, len(batch), step):
+                part = batch.slice(at, step)
+                z, groups = build(part), part["_g"].dictionary_encode()
+                codes = pc.fill_null(groups.indices, -1).to_numpy()
+                for code, g in enumerate(groups.dictionary.to_pylist()):
+                    of_group = z[codes == code]
+                    acc[g] = acc.get(g, 0) + of_group.T @ of_group
         for g, gram in acc.items():
             i, j = np.nonzero(np.triu(gram))
-            yield pd.DataFrame({"_g": g, "cell": i * d + j, "value": gram[i, j]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([g] * len(i), pa.string()), pa.array(i * d + j, pa.int64()), pa.array(gram[i, j])], ["_g", "cell", "value"]
+            )
 
     return fn, d, origin
 
@@ -183,11 +188,14 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     the first row found, so ``df`` should be a stored table.
     """
     # Products are formed in the tasks' arrays: as columns, a few hundred of them outgrow generated code.
+    # So are level indexes, which Arrow looks up faster, but for those that a product needs.
     factors = _factor_columns(design)
-    others = [F.col(name).cast("double").alias(c) for name, c in factors.items() if c[0] == "f"]
-    frame = design_frame(
-        df, Design(design.blocks), keep=[F.col(group).cast("string").alias("_g"), F.col(label).cast("double").alias("_y"), *others]
-    )
+    inputs = [F.col(group).cast("string").alias("_g"), F.col(label).cast("double").alias("_y")]
+    for i, b in enumerate(design.blocks):
+        text = b.kind == "categorical" and b.name not in factors
+        inputs.append((level_text(df, b.name, None) if text else term_value(df, design, b.name)).alias(f"t{i}"))
+        inputs += [term_value(df, design, b.weight).alias(f"w{i}")] if b.weight else []
+    frame = df.select(*inputs, *[F.col(name).cast("double").alias(c) for name, c in factors.items() if c[0] == "f"])
     numeric = [c for c, b in zip([f"t{i}" for i in range(len(design.blocks))], design.blocks) if b.kind != "categorical"]
     numeric += [f"w{i}" for i, b in enumerate(design.blocks) if b.weight]
     numeric += [*factors.values(), "_y"]
@@ -197,7 +205,7 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     frame = frame.where(cond)
     first = frame.select(*dict.fromkeys(numeric)).head(1)
     fn, d, origin = _partial_gram_fn(design, first[0].asDict() if first else {})
-    partials = frame.mapInPandas(fn, "_g string, cell bigint, value double")
+    partials = frame.mapInArrow(fn, "_g string, cell bigint, value double")
     merged = partials.groupBy("_g", "cell").agg(F.sum("value").alias("value"))
     out: dict[str, Moments] = {}
     table = merged.toPandas()
