@@ -181,7 +181,12 @@ def _fill(df: DataFrame, fills: dict[str, Column]) -> DataFrame:
 def clean_stages(sales: DataFrame, roles: Roles) -> list[DataFrame]:
     """One DataFrame per stage: the latest delivery per sale with NA and ''
     as null, then the table after each of the ``repairs``."""
-    stages = [tokens_to_null(latest_records(sales))]
+    return repair_stages(latest_records(sales), roles)
+
+
+def repair_stages(current: DataFrame, roles: Roles) -> list[DataFrame]:
+    """``clean_stages`` of records that are the latest of their sales already."""
+    stages = [tokens_to_null(current)]
     for step in repairs(roles):
         kept = stages[-1] if step.keep is None else stages[-1].where(step.keep)
         stages.append(_fill(kept, step.fills))

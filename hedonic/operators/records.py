@@ -3,8 +3,7 @@ and the merge of the cell-correction feed.
 
 All of them partition by the sale key ``order_no``.  A sale has a handful
 of deliveries and corrections at most, so these shuffles are free of hot
-keys; the latest-version window lets Spark push a per-partition group limit
-below the exchange.
+keys.
 """
 
 from __future__ import annotations
@@ -30,13 +29,17 @@ def latest_records(sales: DataFrame, count_column: str | None = None) -> DataFra
 
     Rows equal in key and arrival time are copies, so ties need no rule.
     With ``count_column`` the number of deliveries of the sale is added.
+
+    The newest one is told by having none before it.  A limit on the row number
+    would also make every task sort its whole records before the shuffle, and spill
+    them, though few deliveries of a sale meet there.
     """
     by_key = Window.partitionBy(KEY)
     newest_first = by_key.orderBy(F.col(ARRIVAL).desc())
-    ranked = sales.withColumn("_rank", F.row_number().over(newest_first))
+    marked = sales.withColumn("_newer", F.lag(F.lit(True)).over(newest_first))
     if count_column:
-        ranked = ranked.withColumn(count_column, F.count(F.lit(1)).over(by_key))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+        marked = marked.withColumn(count_column, F.count(F.lit(1)).over(by_key))
+    return marked.where(F.col("_newer").isNull()).drop("_newer")
 
 
 def _delay_days() -> Column:

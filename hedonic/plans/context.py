@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import fold_number, split_label
-from hedonic.operators.cleaning import clean_stages
+from hedonic.operators.cleaning import clean_stages, repair_stages
 from hedonic.operators.features import (
     Design,
     build_design,
@@ -26,7 +26,7 @@ from hedonic.operators.features import (
     fit_level_dictionary,
     with_ages,
 )
-from hedonic.operators.records import latest_records
+from hedonic.operators.records import KEY, latest_records
 from hedonic.session import keep_methods_compiled
 from hedonic.sources import tables as T
 
@@ -63,6 +63,24 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: Sales with several deliveries up to which their keys are sent to every task: about 100 MB.
+SENT_KEYS = 5_000_000
+
+
+def latest_whole_records(sales: DataFrame, sent_keys: int = SENT_KEYS) -> DataFrame:
+    """``latest_records`` for jobs that need all columns of a stored table.
+
+    The keys alone tell which sales were delivered more than once.  Only their
+    records are shuffled; all others are their sale's latest as they stand.  If more
+    than ``sent_keys`` sales were delivered again, all records are shuffled."""
+    repeated = materialize(sales.groupBy(KEY).count().where("count > 1").select(KEY), "repeated")
+    if repeated.count() > sent_keys:
+        return latest_records(sales)
+    marked = sales.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), KEY, "left")
+    several = F.col("_repeated").isNotNull() | F.col(KEY).isNull()
+    return marked.where(~several).select(sales.columns).unionByName(latest_records(marked.where(several).select(sales.columns)))
+
+
 class SaleData:
     """Inputs of the sale jobs for one data folder."""
 
@@ -95,9 +113,14 @@ class SaleData:
         """Latest delivery per sale, values as delivered."""
         return latest_records(self.sales)
 
+    @cached_property
+    def current_whole(self) -> DataFrame:
+        """``current`` for jobs that need most of its columns."""
+        return latest_whole_records(self.sales)
+
     @cached_property
     def stages(self) -> list[DataFrame]:
-        return clean_stages(self.sales, self.roles)
+        return repair_stages(self.current_whole, self.roles) if self.reuse else clean_stages(self.sales, self.roles)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -233,7 +233,7 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str, root: str | Non
     d = SaleData(spark, data_dir)
     root = root or workspace(spark, "stream_corrections")
     stream = stream_source(spark, data_dir, T.CORRECTIONS)
-    return apply_correction_stream(spark, stream, d.current, d.attributes, root)
+    return apply_correction_stream(spark, stream, d.current_whole, d.attributes, root)
 
 
 def stream_score_listings(spark: SparkSession, data_dir: str, root: str | None = None, model_dir: str | None = None) -> DataFrame:
