@@ -177,6 +177,92 @@ def _partial_gram_fn(design: Design, start_row: dict[str, float]):
     return fn, d, origin
 
 
+def _level_gram_fn(coded: int, origin: np.ndarray):
+    """The partition function of ``level_moments``.  Columns of Z are named by their
+    number (intercept, numerics, label) or, for a level, ``<block>:<level>``."""
+    plain = len(origin)
+
+    def fn(batches):
+        slots: dict[tuple[int, str], int] = {}
+        rows, acc = np.zeros(0), {}
+        for batch in batches:
+            at = np.empty((len(batch), coded), dtype=np.int64)
+            for i in range(coded):
+                column = batch[f"t{i}"].dictionary_encode()
+                found = [slots.setdefault((i, level), len(slots)) for level in column.dictionary.to_pylist()]
+                at[:, i] = np.array([*found, -1])[pc.fill_null(column.indices, len(found)).to_numpy()]
+            width = plain + len(slots)
+            at[at < 0] = len(slots)  # a missing level: a column that is cut off again
+            rows = np.pad(rows, (0, len(slots) - len(rows))) + np.bincount(at.ravel(), minlength=len(slots) + 1)[:-1]
+            numbers = np.ones((len(batch), plain))
+            for k in range(1, plain):
+                numbers[:, k] = batch[f"n{k}"].to_numpy(zero_copy_only=False)
+            complete = ~np.isnan(numbers).any(axis=1)
+            numbers -= origin
+            groups = batch["_g"].dictionary_encode()
+            codes = pc.fill_null(groups.indices, -1).to_numpy()
+            step = max(1, DENSE_CELLS // width)
+            for code, g in enumerate(groups.dictionary.to_pylist()):
+                members = np.flatnonzero(complete & (codes == code))
+                gram = acc.get(g, np.zeros((0, 0)))
+                acc[g] = gram = np.pad(gram, (0, width - len(gram))) if len(gram) < width else gram
+                for start in range(0, len(members), step):
+                    part = members[start : start + step]
+                    z = np.zeros((len(part), width + 1))
+                    z[:, :plain] = numbers[part]
+                    z[np.arange(len(part))[:, None], plain + at[part]] = 1.0
+                    z = z[:, :width]
+                    gram += z.T @ z
+        names = pa.array([*map(str, range(plain)), *(f"{i}:{level}" for i, level in slots)], pa.string())
+        out = ["_g", "i", "j", "value"]
+        levels = names.slice(plain)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(levels), pa.string()), levels, levels, pa.array(rows)], out)
+        for g, gram in acc.items():
+            i, j = np.nonzero(np.triu(gram))
+            yield pa.RecordBatch.from_arrays([pa.array([g] * len(i), pa.string()), names.take(pa.array(i)), names.take(pa.array(j)), pa.array(gram[i, j])], out)
+
+    return fn
+
+
+def level_moments(
+    df: DataFrame, categorical: list[str], numeric: list[str], label: str, group: str
+) -> tuple[dict[str, tuple[str, ...]], dict[str, Moments]]:
+    """The level dictionary of ``df`` and its moments per value of ``group``, in one pass.
+
+    Tasks give every level that they meet a slot of its own, so the dictionary need not
+    be known before.  Its levels are ranked as by ``fit_level_dictionary``; the moments
+    have the slots of ``categorical`` without their baselines, then those of ``numeric``,
+    and leave out the rows that ``moment_matrices`` leaves out."""
+    numbers = [F.col(c).cast("double").alias(f"n{k}") for k, c in enumerate([*numeric, label], 1)]
+    complete = F.lit(True)
+    for c in [*numeric, label]:
+        complete &= F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    first = df.where(complete).select(*numbers).head(1)
+    origin = np.array([0.0, *(first[0] if first else [0.0] * len(numbers))])
+    texts = [level_text(df, c, None).alias(f"t{i}") for i, c in enumerate(categorical)]
+    rows = df.select(F.col(group).cast("string").alias("_g"), *texts, *numbers)
+    partials = rows.mapInArrow(_level_gram_fn(len(categorical), origin), "_g string, i string, j string, value double")
+    table = partials.groupBy("_g", "i", "j").agg(F.sum("value").alias("value")).toPandas()
+
+    met: list[list[tuple[float, str]]] = [[] for _ in categorical]
+    for name, n in table.loc[table["_g"].isna(), ["i", "value"]].itertuples(index=False):
+        block, _, level = name.partition(":")
+        met[int(block)].append((-n, level))
+    levels = {c: tuple(level for _, level in sorted(found)) for c, found in zip(categorical, met)}
+    names = ["0", *(f"{i}:{level}" for i, c in enumerate(categorical) for level in levels[c][:-1]), *map(str, range(1, len(origin)))]
+    at, d = {name: k for k, name in enumerate(names)}, len(names)
+    start = np.concatenate([np.zeros(d - len(origin) + 1), origin[1:]])
+    out = {}
+    for g, part in table.groupby("_g", sort=False):
+        i, j = part["i"].map(at), part["j"].map(at)
+        used = (i.notna() & j.notna()).to_numpy()
+        half = np.zeros((d, d))
+        # Tasks meet levels in different orders, so a cell may come from either side of the diagonal.
+        np.add.at(half, (i[used].to_numpy(dtype=np.int64), j[used].to_numpy(dtype=np.int64)), part["value"].to_numpy()[used])
+        out[g] = Moments(half + half.T - np.diag(np.diag(half)), start)
+    return levels, out
+
+
 def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> dict[str, Moments]:
     """Z'Z per value of ``group`` over the rows of ``df``.
 

@@ -1,12 +1,11 @@
 """Shared inputs of the jobs: the tables of one data folder, the role spec,
 the current records and the clean modelling table.
 
-``SaleData`` builds each input lazily and once per job.  Inputs reused by
-several passes of a job (the clean table feeds the level dictionary, the
-moment aggregation and scoring) are cut from their lineage with
-a Parquet table written into the cluster's shared checkpoint folder, so a
-lost executor never forces the latest-version shuffle to be recomputed
-from the raw feed.
+``SaleData`` builds each input lazily and once per job.  The clean table is
+a projection of the feed that each pass of a job computes again: reading a
+stored copy takes no less.  Only the few records that had to be shuffled to
+find a sale's latest delivery are stored, as a Parquet table in the cluster's
+shared checkpoint folder, so no later pass shuffles them again.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from hedonic.operators.features import (
     fit_level_dictionary,
     with_ages,
 )
+from hedonic.operators.moments import Moments, level_moments
 from hedonic.operators.records import KEY, latest_records
 from hedonic.session import keep_methods_compiled
 from hedonic.sources import tables as T
@@ -67,26 +67,41 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 SENT_KEYS = 5_000_000
 
 
+def apart(df: DataFrame, keys: DataFrame, sent_keys: int = SENT_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose sale is in the stored table ``keys`` (once each), and all others.
+
+    Up to ``sent_keys`` keys are sent to every task, so no row is shuffled."""
+    listed = keys.select(F.col(KEY).alias("_key"), F.lit(True).alias("_listed"))
+    listed = F.broadcast(listed) if keys.count() <= sent_keys else listed
+    marked = df.join(listed, F.col(KEY).eqNullSafe(F.col("_key")), "left")
+    return marked.where("_listed").select(df.columns), marked.where("_listed is null").select(df.columns)
+
+
+def repeated_sales(sales: DataFrame) -> DataFrame:
+    """Keys of the sales that were delivered more than once."""
+    return sales.groupBy(KEY).count().where("count > 1").select(KEY)
+
+
 def latest_whole_records(sales: DataFrame, sent_keys: int = SENT_KEYS) -> DataFrame:
     """``latest_records`` for jobs that need all columns of a stored table.
 
     The keys alone tell which sales were delivered more than once.  Only their
     records are shuffled; all others are their sale's latest as they stand.  If more
-    than ``sent_keys`` sales were delivered again, all records are shuffled."""
-    repeated = materialize(sales.groupBy(KEY).count().where("count > 1").select(KEY), "repeated")
+    than ``sent_keys`` sales were delivered again, all records are shuffled.  What
+    was shuffled is stored, so the result can be read several times."""
+    repeated = materialize(repeated_sales(sales), "repeated")
     if repeated.count() > sent_keys:
-        return latest_records(sales)
-    marked = sales.join(F.broadcast(repeated.withColumn("_repeated", F.lit(True))), KEY, "left")
-    several = F.col("_repeated").isNotNull() | F.col(KEY).isNull()
-    return marked.where(~several).select(sales.columns).unionByName(latest_records(marked.where(several).select(sales.columns)))
+        return materialize(latest_records(sales), "latest")
+    again, once = apart(sales, repeated, sent_keys)
+    return once.unionByName(materialize(latest_records(again), "again"))
 
 
 class SaleData:
     """Inputs of the sale jobs for one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = True, clean: DataFrame | None = None):
-        """``reuse`` cuts the clean table's lineage for jobs that read it
-        several times; ``clean`` supplies a stored clean table instead."""
+        """``reuse`` stores what was shuffled for the clean table, for jobs that read
+        it several times; ``clean`` supplies a stored clean table instead."""
         keep_methods_compiled(spark)
         self.spark = spark
         self.data_dir = data_dir
@@ -125,10 +140,7 @@ class SaleData:
     @cached_property
     def clean(self) -> DataFrame:
         """The clean modelling table, all sale columns and types."""
-        if self._clean is not None:
-            return self._clean
-        df = self.stages[-1]
-        return materialize(df, "clean") if self.reuse else df
+        return self.stages[-1] if self._clean is None else self._clean
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -141,8 +153,31 @@ class SaleData:
 
     @cached_property
     def dictionary(self) -> dict[str, tuple[str, ...]]:
+        if "summed" in self.__dict__:
+            return self.summed[0]
         return fit_level_dictionary(self.clean, self.roles.model("categorical"))
 
+    @cached_property
+    def summed(self) -> tuple[dict[str, tuple[str, ...]], dict[str, Moments]]:
+        """The level dictionary and the moments of ``design`` for both folds of the
+        training rows (``0`` and ``1``) and the ``holdout`` rows, from one pass."""
+        part = F.when(F.col("split") == "train", fold_number(F.col("order_no")).cast("string")).otherwise("holdout")
+        coded, numeric = self.roles.model("categorical"), self.roles.model("numeric")
+        levels, found = level_moments(self.frame.withColumn("_part", part), coded, numeric, self.roles.label, "_part")
+        empty = Moments.empty(build_design(self.roles, levels).width)
+        return levels, {k: found.get(k, empty) for k in ("0", "1", "holdout")}
+
+    @cached_property
+    def moments(self) -> dict[str, Moments]:
+        """Moments of the training and the holdout rows, with the slots of ``design``."""
+        found = self.summed[1]
+        return {"train": found["0"] + found["1"], "holdout": found["holdout"]}
+
+    @cached_property
+    def summed_design(self) -> Design:
+        """``design`` for jobs that also use its moments, whose pass finds the levels."""
+        return build_design(self.roles, self.summed[0])
+
     @cached_property
     def design(self) -> Design:
         return build_design(self.roles, self.dictionary)

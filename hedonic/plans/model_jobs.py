@@ -20,7 +20,7 @@ from hedonic.operators import modeling as M
 from hedonic.operators import solvers as S
 from hedonic.operators.features import Design
 from hedonic.operators.formula import formula_model
-from hedonic.operators.moments import Moments, moment_matrices
+from hedonic.operators.moments import Moments
 from hedonic.plans.context import SaleData, workspace
 from hedonic.sources import csv_io
 from hedonic.sources.experiments import recorded_runs
@@ -55,12 +55,11 @@ class PriceModel:
 
     @cached_property
     def design(self) -> Design:
-        return self.data.design
+        return self.data.summed_design
 
     @cached_property
     def moments(self) -> dict[str, Moments]:
-        m = moment_matrices(self.data.frame, self.design, self.data.roles.label, "split")
-        return {s: m.get(s, Moments.empty(self.design.width)) for s in ("train", "holdout")}
+        return self.data.moments
 
     @cached_property
     def ols(self) -> S.LinearFit:
@@ -248,9 +247,8 @@ class CrossValidation:
     """Two-fold cross-validation of lambda and alpha over the grid."""
 
     def __init__(self, d: SaleData):
-        self.design = d.design
-        folds = moment_matrices(d.training_folds(), self.design, d.roles.label, "fold")
-        self.folds = [folds.get(str(k), Moments.empty(self.design.width)) for k in (0, 1)]
+        self.design = d.summed_design
+        self.folds = [d.summed[1][k] for k in ("0", "1")]
         errors: dict[tuple[float, float], list[float]] = {}
         for validated in (1, 0):
             for alpha in CV_GRID:

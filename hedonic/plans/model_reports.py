@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hedonic.functions.columns import split_label
 from hedonic.operators import modeling as M
 from hedonic.operators.features import Design
 from hedonic.operators.formula import formula_model, term_sql
@@ -52,8 +53,7 @@ def compare_models(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
     root = model_dir or workspace(spark, "compared_models")
     label = F.col(d.roles.label).cast("double")
-    rows = d.frame.where((F.col("split") == "holdout") & (label > 0)).select("order_no")
-    rows = d.clean.join(rows, "order_no", "left_semi")
+    rows = d.clean.where((split_label(F.col("order_no")) == "holdout") & (label > 0))
     for name in names:
         models[name][2].write().save(f"{root}/{name}")
         rows = PipelineModel.load(f"{root}/{name}").transform(rows).withColumnRenamed("prediction", f"_{name}")

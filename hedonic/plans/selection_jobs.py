@@ -41,8 +41,9 @@ class AttributeSearch:
     def __init__(self, d: SaleData):
         self.data = d
         self.candidates = _candidates(d)
+        slots = Sel.term_slots(d.summed_design, self.candidates)
+        self.train, self.holdout = (d.moments[split].subset(slots) for split in ("train", "holdout"))
         self.design = d.design_for(self.candidates)
-        self.train, self.holdout = _moments(d, self.design)
 
     def run(self):
         trace, chosen = Sel.forward_select(self.train, self.holdout, self.design, self.candidates)
