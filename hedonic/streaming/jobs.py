@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing
 from hedonic.operators import records as R
-from hedonic.plans.context import SaleData, workspace
+from hedonic.plans.context import SaleData, apart, materialize, workspace
 from hedonic.plans.final_model import saved_model, scored_listings
 from hedonic.sources import tables as T
 from hedonic.sources.model_folder import load_model
@@ -39,6 +39,17 @@ from hedonic.sources.model_folder import load_model
 ROWS_PER_BUCKET = 500_000
 
 
+def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The commit log at ``path``; None if nothing is committed yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # Only a missing or empty log means that nothing is committed; any other failure must stop the batch.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class BucketedTable:
     """A keyed table stored as per-bucket committed versions under one folder."""
 
@@ -53,12 +64,8 @@ class BucketedTable:
 
     def _latest(self, before: int | None) -> list[Row]:
         """The newest version of every bucket of every deal, as in ``commits``."""
-        try:
-            log = self.spark.read.parquet(f"{self.path}/_commits")
-        except AnalysisException as error:
-            # Only a missing or empty log means that nothing is committed; any other failure must stop the batch.
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
+        log = _committed(self.spark, f"{self.path}/_commits")
+        if log is None:
             return []
         if before is not None:
             log = log.where(F.col("version") < before)
@@ -198,33 +205,44 @@ def apply_correction_stream(spark: SparkSession, corrections: DataFrame, current
     """Run a correction stream into the sale table stored under ``root`` and
     return the table after all available input.
 
-    The first run stores ``current`` (one row per sale) there.  Per cell the
+    The first run stores ``current`` (one row per sale) there.  Sales get a row in
+    the bucketed table of corrected sales, which replaces their stored one, with their
+    first correction; so a batch rewrites corrected sales only.  Per cell the
     valid correction with the greatest (corrected_at, correction_id) wins,
     whatever order and batching the feed arrives in; invalid ones go to ``rejects``."""
     table = BucketedTable(spark, f"{root}/corrected_sales")
-    if not table.commits():
-        start = current.withColumns({
+    if _committed(spark, f"{root}/_stored") is None:
+        current.write.mode("overwrite").parquet(f"{root}/sales")
+        spark.range(1).write.mode("overwrite").parquet(f"{root}/_stored")
+    sales = spark.read.parquet(f"{root}/sales")
+
+    def correct(stored: DataFrame | None, valid: DataFrame) -> DataFrame:
+        new = valid.select("order_no").distinct()
+        if stored is not None:
+            new = new.join(stored.select("order_no"), "order_no", "left_anti")
+        added = apart(sales, materialize(new, "newly_corrected"))[0].withColumns({
             "_cells": F.create_map().cast("map<string,struct<at:timestamp,id:bigint>>"), "_applied": F.array().cast("array<bigint>"),
         })
-        table.upsert(start, -1, lambda _, new: new)
+        return _with_corrections(added if stored is None else stored.unionByName(added), valid)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sales = table.read()
-        if sales is None:  # no sale at all
-            sales = current
-        classified = R.classify_corrections(batch, sales.select("order_no"), attributes).persist()
+        named = materialize(batch.select("order_no").distinct(), "named")
+        known = apart(sales.select("order_no"), named)[0]
+        classified = R.classify_corrections(batch, known, attributes).persist()
         classified.where(F.col("reason").isNotNull()).select(
             "correction_id", "order_no", "column_name", "new_value", "reason"
         ).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
         valid = classified.where(F.col("reason").isNull()).select("order_no", "target", "corrected_at", "correction_id", "value")
-        table.upsert(valid, batch_id, _with_corrections)
+        table.upsert(valid, batch_id, correct)
         classified.unpersist()
 
     _run(corrections.writeStream.foreachBatch(merge), f"{root}/_checkpoint")
-    stored = table.read()
-    if stored is None:
-        return current.withColumn("n_corrections", F.lit(0).cast("long"))
-    return stored.withColumn("n_corrections", F.size("_applied").cast("long")).drop("_cells", "_applied")
+    corrected = table.read()
+    if corrected is None:
+        return sales.withColumn("n_corrections", F.lit(0).cast("long"))
+    others = apart(sales, materialize(corrected.select("order_no"), "corrected"))[1]
+    corrected = corrected.withColumn("n_corrections", F.size("_applied").cast("long")).drop("_cells", "_applied")
+    return others.withColumn("n_corrections", F.lit(0).cast("long")).unionByName(corrected)
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
