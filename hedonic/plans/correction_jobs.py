@@ -9,15 +9,20 @@ applying the same feed twice, gives the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hedonic.operators import records as R
-from hedonic.operators.cleaning import clean_stages
-from hedonic.plans.context import SaleData, workspace
+from hedonic.operators.cleaning import repair_stages
+from hedonic.plans.context import SaleData, apart, materialize, workspace
 from hedonic.sources import tables as T
 
 
 def corrected_sales(d: SaleData) -> tuple[DataFrame, DataFrame]:
-    return R.correct_sales(d.sales, d.table(T.CORRECTIONS), d.attributes, d.roles)
+    """(corrected current records, rejected corrections); only sales that a correction names are shuffled."""
+    corrections = d.table(T.CORRECTIONS)
+    named, others = apart(d.current_whole, materialize(corrections.select(R.KEY).distinct(), "named"))
+    corrected, rejects = R.correct_sales(materialize(named, "named_sales"), corrections, d.attributes, d.roles)
+    return others.withColumn("n_corrections", F.lit(0).cast("long")).unionByName(corrected), rejects
 
 
 def apply_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +46,8 @@ def clean_corrected_table(spark: SparkSession, data_dir: str) -> DataFrame:
     replacing the stored clean table."""
     d = SaleData(spark, data_dir)
     corrected, _ = corrected_sales(d)
-    # The corrected table already holds one row per sale; the recipe's
-    # latest-version step keeps it as it is.
-    clean = clean_stages(corrected.drop("n_corrections"), d.roles)[-1]
+    # The corrected table already holds one row per sale.
+    clean = repair_stages(corrected.drop("n_corrections"), d.roles)[-1]
     path = workspace(spark, "clean_corrected")
     clean.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from hedonic.functions.columns import MISSING_TOKENS, missing
 from hedonic.operators import records as R
-from hedonic.plans.context import SaleData, workspace
+from hedonic.plans.context import SaleData, apart, materialize, repeated_sales, workspace
 from hedonic.plans.correction_jobs import corrected_sales
 from hedonic.sources import tables
 from hedonic.sources.ingest import reject_reason
@@ -92,8 +92,13 @@ def record_versions(sales: DataFrame, corrections: DataFrame, attributes: DataFr
 
     A delivery replaces the record, but a column once corrected keeps the value of
     the newest correction.  Corrections older than the first delivery hold from
-    there on.  A sale has a handful of events, which meet in one window."""
+    there on.  A sale has a handful of events, which meet in one window.  Sales
+    with one delivery and no correction have one state, and aren't shuffled."""
     columns = [c for c in sales.columns if c not in (R.KEY, R.ARRIVAL)]
+    eventful = materialize(repeated_sales(sales).union(corrections.select(R.KEY)).distinct(), "eventful")
+    sales, single = apart(sales, eventful)
+    sales = materialize(sales, "eventful_sales")
+    unchanged = single.select(R.KEY, F.col(R.ARRIVAL).alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), *columns)
     deliveries = sales.dropDuplicates([R.KEY, R.ARRIVAL])
     first = deliveries.groupBy(R.KEY).agg(F.min(R.ARRIVAL).alias("first"))
     valid = R.classify_corrections(corrections, first, attributes).where("reason is null")
@@ -119,7 +124,8 @@ def record_versions(sales: DataFrame, corrections: DataFrame, attributes: DataFr
     by_time = Window.partitionBy(R.KEY).orderBy("at")
     before = F.lag(F.struct("state")).over(by_time)
     changed = states.withColumn("same", F.coalesce(before["state"].eqNullSafe(F.col("state")) & before.isNotNull(), F.lit(False))).where("not same")
-    return changed.select(R.KEY, F.col("at").alias("valid_from"), F.lead("at").over(by_time).alias("valid_to"), "state.*")
+    versions = changed.select(R.KEY, F.col("at").alias("valid_from"), F.lead("at").over(by_time).alias("valid_to"), "state.*")
+    return unchanged.unionByName(versions)
 
 
 def sale_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
