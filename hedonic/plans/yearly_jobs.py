@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.operators import modeling as M
@@ -18,13 +19,14 @@ from hedonic.operators.features import (
     index_expr,
     with_ages,
 )
+from hedonic.operators.formula import formula_model
 from hedonic.operators.moments import Moments, moment_matrices
 from hedonic.operators.profiling import level_long
 from hedonic.operators.solvers import metrics, ols
-from hedonic.plans.context import SaleData, materialize, workspace
+from hedonic.plans.context import SaleData, workspace
 from hedonic.plans.correction_jobs import clean_corrected_table
 from hedonic.plans.feature_jobs import FINAL_PRODUCTS, SELECTED_ATTRIBUTES
-from hedonic.plans.final_model import LOG_LABEL, fit_log_prices, log_prices
+from hedonic.plans.final_model import LOG_LABEL, log_prices
 from hedonic.sources.model_folder import ModelFolder
 from hedonic.sources.tables import Roles
 
@@ -58,51 +60,66 @@ def _every_slot(wide: Design, design: Design) -> np.ndarray:
     return out
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final model as it would be used: fitted on past years, predicting the next.
+class YearlySales:
+    """Levels and moments of the final model's terms per year of sale.
 
     Every year has levels, indexes and coefficients of its own, yet the sales
     are aggregated once: moments per year over all levels hold what each
-    year's design needs, as it is a linear map of them."""
-    d = SaleData(spark, data_dir)
-    rows = log_prices(d.clean, d.roles)
-    coded = [t for t in SELECTED_ATTRIBUTES if t in d.roles.model("categorical")]
-    by_year: dict[int, dict[str, Counter]] = {}
-    counts = level_long(rows, coded, extra=(F.col(YEAR),), unknown=None).groupBy(YEAR, "column_name", "level").count()
-    for year, column, level, n in counts.collect():  # one row per year and level, as in the model
-        by_year.setdefault(year, {c: Counter() for c in coded})[column][level] = n
-    years = sorted(by_year)
-    levels = {c: sorted(set().union(*[by_year[y][c] for y in years])) for c in coded}
-
-    # Every level gets a slot; '' means missing and so never is a level: it stands in as the baseline.
-    blocks = [Block(t, "categorical", (*levels[t], "")) if t in coded else Block(t, "numeric") for t in SELECTED_ATTRIBUTES]
-    frame, known = with_ages(rows), F.lit(True)
-    for a, b in FINAL_PRODUCTS:
-        frame = frame.withColumn(f"{a}*{b}", F.col(b))
-        blocks.append(Block(f"{a}*{b}", "categorical", (*levels[b], ""), weight=a))
-        first = constant_array([min(y for y in years if lv in by_year[y][b]) for lv in levels[b]], "int")
-        known &= F.get(first, index_expr(frame, b, (*levels[b], ""))) < F.col(YEAR)
-    wide = Design(tuple(blocks))
-    group = F.concat_ws(" ", F.col(YEAR), F.when(known, "known").otherwise("new"))
-    moments = moment_matrices(frame.withColumn("_group", group), wide, LOG_LABEL, "_group")
-
-    def of(year: int, sort: str) -> Moments:
-        return moments.get(f"{year} {sort}", Moments.empty(wide.width))
+    year's design needs, as it is a linear map of them.  ``part`` names groups
+    of rows within a year; it is given the rows and whether every product has a
+    level that was met in an earlier year."""
+
+    def __init__(self, rows: DataFrame, roles: Roles, part: Callable[[DataFrame, Column], Column]):
+        self.roles = roles
+        self.coded = coded = [t for t in SELECTED_ATTRIBUTES if t in roles.model("categorical")]
+        self.by_year: dict[int, dict[str, Counter]] = {}
+        counts = level_long(rows, coded, extra=(F.col(YEAR),), unknown=None).groupBy(YEAR, "column_name", "level").count()
+        for year, column, level, n in counts.collect():  # one row per year and level, as in the model
+            found = self.by_year.setdefault(year, {c: Counter() for c in coded})
+            found[column][level] = n
+        self.years = years = sorted(self.by_year)
+        levels = {c: sorted(set().union(*[self.by_year[y][c] for y in years])) for c in coded}
+
+        # Every level gets a slot; '' means missing and so never is a level: it stands in as the baseline.
+        blocks = [Block(t, "categorical", (*levels[t], "")) if t in coded else Block(t, "numeric") for t in SELECTED_ATTRIBUTES]
+        frame, known = with_ages(rows), F.lit(True)
+        for a, b in FINAL_PRODUCTS:
+            frame = frame.withColumn(f"{a}*{b}", F.col(b))
+            blocks.append(Block(f"{a}*{b}", "categorical", (*levels[b], ""), weight=a))
+            first = constant_array([min(y for y in years if lv in self.by_year[y][b]) for lv in levels[b]], "int")
+            known &= F.get(first, index_expr(frame, b, (*levels[b], ""))) < F.col(YEAR)
+        self.wide = Design(tuple(blocks))
+        group = F.concat_ws(" ", F.col(YEAR), part(frame, known))
+        self.moments = moment_matrices(frame.withColumn("_group", group), self.wide, LOG_LABEL, "_group")
+
+    def of(self, year: int, part: str) -> Moments:
+        return self.moments.get(f"{year} {part}", Moments.empty(self.wide.width))
+
+    def design(self, until: int) -> Design:
+        """The final terms with the levels of all sales up to the year ``until``."""
+        seen = {c: sum((self.by_year[y][c] for y in self.years if y <= until), Counter()) for c in self.coded}
+        return build_design(self.roles, {c: _ranked(seen[c]) for c in self.coded}, SELECTED_ATTRIBUTES, FINAL_PRODUCTS)
+
+    def moments_for(self, design: Design, moments: Moments) -> Moments:
+        change = _every_slot(self.wide, design)
+        return Moments(change.T @ moments.gram @ change)
 
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model as it would be used: fitted on past years, predicting the next."""
+    d = SaleData(spark, data_dir)
+    sales = YearlySales(log_prices(d.clean, d.roles), d.roles, lambda _, known: F.when(known, "known").otherwise("new"))
     out = []
-    past, seen = Moments.empty(wide.width), {c: Counter() for c in coded}
-    for year in years:
+    past = Moments.empty(sales.wide.width)
+    for before, year in zip([None, *sales.years], sales.years):
         if past.n:
-            design = build_design(d.roles, {c: _ranked(seen[c]) for c in coded}, SELECTED_ATTRIBUTES, FINAL_PRODUCTS)
-            change = _every_slot(wide, design)
-            train, test = (Moments(change.T @ m.gram @ change) for m in (past, of(year, "known")))
+            design = sales.design(before)
+            train, test = (sales.moments_for(design, m) for m in (past, sales.of(year, "known")))
             fit, n = ols(train), int(round(test.n))
             m = metrics(test, fit)
             mean = float(test.gram[0, -1] - fit.intercept * n - test.gram[0, 1:-1] @ fit.coef) / n if n else None
-            out.append((year, int(round(train.n)), n, int(round(of(year, "new").n)), m["mse"], mean, m["r2"]))
-        past = past + of(year, "known") + of(year, "new")
-        for c in coded:
-            seen[c].update(by_year[year][c])
+            out.append((year, int(round(train.n)), n, int(round(sales.of(year, "new").n)), m["mse"], mean, m["r2"]))
+        past = past + sales.of(year, "known") + sales.of(year, "new")
     return spark.createDataFrame(
         out, "yr_sold int, n_train bigint, n_test bigint, n_skipped bigint, mse double, mean_residual double, r2 double"
     )
@@ -133,15 +150,16 @@ def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "yr_sold int, n_sales bigint, adjusted_index double, raw_index double")
 
 
-def _renew(folder: ModelFolder, roles: Roles, known: DataFrame, version: int, tested: DataFrame) -> Row:
-    """Fit a candidate on the rows ``known``, save it, and take it into use if none
-    is yet or if it predicts the holdout rows among ``tested`` better.
+def _renew(folder: ModelFolder, sales: YearlySales, version: int, tested: DataFrame) -> Row:
+    """Fit a candidate on the sales up to the year ``version``, save it, and take it into
+    use if none is yet or if it predicts the holdout rows among ``tested`` better.
 
     Both models are compared on the same rows: those the model in use can price,
     as it gives no price where it never met the level of a product."""
-    coded = [t for t in SELECTED_ATTRIBUTES if t in roles.model("categorical")]
-    fitted = fit_log_prices(known, roles, fit_level_dictionary(known, coded))
-    saved = folder.save(fitted.model)
+    design = sales.design(version)
+    known = sum((sales.of(y, "train") for y in sales.years if y <= version), Moments.empty(sales.wide.width))
+    train = sales.moments_for(design, known)
+    saved = folder.save(formula_model(design, ols(train), sales.roles.absent_labels()))
     entry = folder.in_use()
     models = {"candidate": folder.load(saved)}
     if entry:
@@ -159,12 +177,13 @@ def _renew(folder: ModelFolder, roles: Roles, known: DataFrame, version: int, te
     new, old = figures.get("r2_candidate"), figures.get("r2_in_use")
     better = entry is None or (None not in (new, old) and new > old + MIN_GAIN)
     n_test = scores["candidate"].n if scores else 0
-    return folder.decide(version, saved, better, n_train=int(round(fitted.moments["train"].n)), n_test=n_test, **figures)
+    return folder.decide(version, saved, better, n_train=int(round(train.n)), n_test=n_test, **figures)
 
 
-def _corrected_log_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Roles]:
+def _corrected_log_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, YearlySales]:
     roles = SaleData(spark, data_dir).roles
-    return materialize(log_prices(clean_corrected_table(spark, data_dir), roles), "corrected"), roles
+    rows = log_prices(clean_corrected_table(spark, data_dir), roles)  # stored already
+    return rows, YearlySales(rows, roles, lambda frame, _: F.col("split"))
 
 
 def renew_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -176,14 +195,13 @@ def renew_model(spark: SparkSession, data_dir: str, model_dir: str | None = None
     call adds a candidate, and pricing jobs follow the one in use.  Without it, a
     model of the earlier years stands in for the one in use in a new folder.  If none
     is in use, the candidate is and stands alone."""
-    rows, roles = _corrected_log_prices(spark, data_dir)
-    first, last = rows.agg(F.min(YEAR), F.max(YEAR)).first()
+    rows, sales = _corrected_log_prices(spark, data_dir)
+    first, last = (sales.years[0], sales.years[-1]) if sales.years else (None, None)
     folder = ModelFolder(spark, model_dir or workspace(spark, "renewed_models"))
     if model_dir is None and first != last:
-        earlier = rows.where(F.col(YEAR) < F.lit(last))
-        _renew(folder, roles, earlier, last - 1, earlier.limit(0))
+        _renew(folder, sales, last - 1, rows.limit(0))
     before = folder.in_use()
-    new = _renew(folder, roles, rows, last, rows.where(F.col(YEAR) == F.lit(last)))
+    new = _renew(folder, sales, last, rows.where(F.col(YEAR) == F.lit(last)))
     out = [("candidate", new.n_train, new.n_test, new.mse_candidate, new.r2_candidate, new.adopted)]
     if before:
         out.append(("saved", before.n_train, new.n_test, new.mse_in_use, new.r2_in_use, not new.adopted))
@@ -196,12 +214,12 @@ def model_renewals(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
     Every renewal knows the sales up to its year only.  A year whose renewal is
     recorded in ``model_dir`` isn't renewed again, so a run that stopped goes on."""
-    rows, roles = _corrected_log_prices(spark, data_dir)
+    rows, sales = _corrected_log_prices(spark, data_dir)
     folder = ModelFolder(spark, model_dir or workspace(spark, "renewed_models"))
     done = {r.version for r in folder.record().collect()}
-    for year in sorted(r[0] for r in rows.select(YEAR).distinct().collect()):
+    for year in sales.years:
         if year not in done:
-            _renew(folder, roles, rows.where(F.col(YEAR) <= year), year, rows.where(F.col(YEAR) == year))
+            _renew(folder, sales, year, rows.where(F.col(YEAR) == year))
     return folder.record().select(
         F.col("version").alias(YEAR), "n_train", "n_test", "r2_candidate", "r2_in_use", "adopted", "version_in_use"
     )

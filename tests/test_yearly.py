@@ -85,3 +85,18 @@ def test_renewal_keeps_the_saved_model_unless_beaten(spark, data, tmp_path):
     assert first["candidate"].n_train > first["saved"].n_train and first["candidate"].n_test == first["saved"].n_test > 0
     better = first["candidate"].r2_test > first["saved"].r2_test + Y.MIN_GAIN
     assert (first["candidate"].in_use, first["saved"].in_use) == (better, not better)
+
+
+def test_each_year_is_fitted_from_one_pass(data, monkeypatch):
+    passes, summed = [], Y.moment_matrices
+    monkeypatch.setattr(Y, "moment_matrices", lambda *of: passes.append(of) or summed(*of))
+    rows = log_prices(data.clean, data.roles)
+    sales = Y.YearlySales(rows, data.roles, lambda frame, _: F.col("split"))
+    year = sales.years[1]
+    known = rows.where(F.col(Y.YEAR) <= year)
+    want = fit_log_prices(known, data.roles, fit_level_dictionary(known, sales.coded))
+    design = sales.design(year)
+    got = sales.moments_for(design, sales.of(sales.years[0], "train") + sales.of(year, "train"))
+    assert len(passes) == 1 and design == want.design
+    gram = want.moments["train"].gram
+    np.testing.assert_allclose(got.gram, gram, rtol=1e-9, atol=1e-12 * gram.max())
