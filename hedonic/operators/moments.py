@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.columns import level_text
 from hedonic.operators.features import Design, term_value
+from hedonic.session import batches_by_rows
 
 
 # Most cells of the dense row matrix Z that a task holds at once.
@@ -242,7 +243,8 @@ def level_moments(
     texts = [level_text(df, c, None).alias(f"t{i}") for i, c in enumerate(categorical)]
     rows = df.select(F.col(group).cast("string").alias("_g"), *texts, *numbers)
     partials = rows.mapInArrow(_level_gram_fn(len(categorical), origin), "_g string, i string, j string, value double")
-    table = partials.groupBy("_g", "i", "j").agg(F.sum("value").alias("value")).toPandas()
+    with batches_by_rows(df.sparkSession):
+        table = partials.groupBy("_g", "i", "j").agg(F.sum("value").alias("value")).toPandas()
 
     met: list[list[tuple[float, str]]] = [[] for _ in categorical]
     for name, n in table.loc[table["_g"].isna(), ["i", "value"]].itertuples(index=False):
@@ -294,7 +296,8 @@ def moment_matrices(df: DataFrame, design: Design, label: str, group: str) -> di
     partials = frame.mapInArrow(fn, "_g string, cell bigint, value double")
     merged = partials.groupBy("_g", "cell").agg(F.sum("value").alias("value"))
     out: dict[str, Moments] = {}
-    table = merged.toPandas()
+    with batches_by_rows(df.sparkSession):
+        table = merged.toPandas()
     for g, part in table.groupby("_g", sort=False):
         i, j = np.divmod(part["cell"].to_numpy(dtype=np.int64), d)
         gram = np.zeros((d, d))

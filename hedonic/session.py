@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 #: Bytes of a generated method up to which the JVM compiles it; a larger one runs interpreted, several times slower.
 COMPILED_METHOD = 8000
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_methods_compiled(spark: SparkSession) -> None:
@@ -16,6 +20,23 @@ def keep_methods_compiled(spark: SparkSession) -> None:
         spark.conf.set(METHOD_LIMIT, str(COMPILED_METHOD))
 
 
+@contextmanager
+def batches_by_rows(spark: SparkSession) -> Iterator[None]:
+    """Within the block, batches for Python tasks are bounded in rows only.
+
+    A bound in bytes makes Spark add up the sizes of all columns after every row,
+    which tells in tables of many short values.  For actions on such rows only, not
+    on texts.  A bound that the session was given stays."""
+    if BATCH_BYTES in spark.conf.getAll:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES, str(2**31 - 1))  # Spark's value for no bound
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+
+
 def build_session(master: str | None = None, app: str = "hedonic", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution, UTC time and Arrow transfer.

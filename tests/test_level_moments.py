@@ -1,9 +1,12 @@
 """Levels and moments from one pass, on small made-up sales."""
 
 import numpy as np
+import pytest
+from pyspark.sql import DataFrame
 
 from hedonic.operators.features import Block, Design, fit_level_dictionary
 from hedonic.operators.moments import level_moments, moment_matrices
+from hedonic.session import BATCH_BYTES
 
 
 def test_levels_and_moments_of_one_pass_are_those_of_two(spark):
@@ -22,3 +25,27 @@ def test_levels_and_moments_of_one_pass_are_those_of_two(spark):
 def test_no_rows_have_no_levels(spark):
     df = spark.createDataFrame([], "a string, size double, price double, part string")
     assert level_moments(df, ["a"], ["size"], "price", "part") == ({"a": ()}, {})
+
+
+@pytest.mark.parametrize("given", [None, "1m"])
+def test_batches_of_moments_are_bounded_in_rows_unless_the_session_bounds_bytes(spark, monkeypatch, given):
+    df = spark.createDataFrame([("x", 1.0, 2.0, "0"), ("y", 2.0, 3.0, "0")], "a string, size double, price double, part string")
+    default, seen, to_pandas = spark.conf.get(BATCH_BYTES), [], type(df).toPandas
+
+    def noted(self: DataFrame):
+        seen.append(spark.conf.get(BATCH_BYTES))
+        return to_pandas(self)
+
+    monkeypatch.setattr(type(df), "toPandas", noted)
+    if given:
+        spark.conf.set(BATCH_BYTES, given)
+    try:
+        before = spark.conf.get(BATCH_BYTES)
+        levels, _ = level_moments(df, ["a"], ["size"], "price", "part")
+        moment_matrices(df, Design((Block("a", "categorical", levels["a"]),)), "price", "part")
+        assert spark.conf.get(BATCH_BYTES) == before
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+    assert len(seen) == 2 and len(set(seen)) == 1
+    assert (seen[0] == before) == bool(given)
+    assert spark.conf.get(BATCH_BYTES) == default
