pairwise_products: form products as they become rows

Symptom: CPU time a GB rose with the size of the sale table; nearly all of it went into the last stage, which turns each sale into 190 rows.
Evidence: every sale's 190 products and 190 records of name and value were built before the first row left; over 1,471,750 deliveries that stage took 298 task seconds, 250 of them JVM CPU.
Fix: the list of pairs is a constant that is unfolded beside the sale's 20 terms, and a product is formed when its row is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3573 -> 2188 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 253 -> 136 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 15755 -> 11590 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 10.65 GB, longest task 335 -> 215 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2828 -> 2136 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 198 -> 132 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -20,6 +20,7 @@ from hedonic.operators.features import (
     log_label as add_log_label,
     one_hot_long,
     pairwise,
+    product_name,
     with_ages,
 )
 from hedonic.operators.moments import moment_matrices
@@ -110,13 +111,17 @@ def product_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairwise_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 190 pairwise products of the selected attributes, in long form."""
     d = SaleData(spark, data_dir)
-    pairs = pairwise(SELECTED_ATTRIBUTES)
-    design = d.design_for(SELECTED_ATTRIBUTES, pairs)
-    frame = design_frame(with_ages(d.clean), design, keep=["order_no"])
-    structs = [
-        F.struct(F.lit(f"{a}*{b}").alias("product"), F.col(f"p{j}").alias("value")) for j, (a, b) in enumerate(pairs)
-    ]
-    return frame.select("order_no", F.explode(F.array(*structs)).alias("_p")).select("order_no", "_p.*")
+    frame = design_frame(with_ages(d.clean), d.design_for(SELECTED_ATTRIBUTES), keep=["order_no"])
+    terms = F.array(*[F.col(f"t{i}").cast("double") for i in range(len(SELECTED_ATTRIBUTES))])
+    # The pairs are one constant list, so a sale's 190 products needn't all be held before they become rows.
+    place = SELECTED_ATTRIBUTES.index
+    pairs = F.array(*[
+        F.struct(F.lit(product_name(a, b)).alias("product"), F.lit(place(a)).alias("a"), F.lit(place(b)).alias("b"))
+        for a, b in pairwise(SELECTED_ATTRIBUTES)
+    ])
+    return frame.select("order_no", terms.alias("terms"), F.inline(pairs)).select(
+        "order_no", "product", (F.get("terms", F.col("a")) * F.get("terms", F.col("b"))).alias("value")
+    )
 
 
 def log_label(spark: SparkSession, data_dir: str) -> DataFrame:

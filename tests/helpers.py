@@ -37,3 +37,12 @@ def assert_rows_equal(got, want, rel=1e-9):
                     assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (a, b)
             else:
                 assert x == y, (a, b)
+
+
+def columns_entering(df, step: str) -> list[str]:
+    """Names of the columns that the first such step of the optimized plan reads."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != step:
+        plan = plan.children().head()
+    columns = plan.children().head().output()
+    return [columns.apply(i).name() for i in range(columns.size())]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from helpers import columns_entering
 
 from hedonic.operators import cleaning as C
 from hedonic.plans import cleaning_jobs, feature_jobs, model_jobs, profile_jobs, quality_jobs
@@ -119,6 +120,11 @@ def test_one_hot_and_products_follow_the_level_index(spark, clean):
     }
 
 
+def test_products_are_formed_as_they_become_rows(spark, sf_tiny):
+    columns = columns_entering(feature_jobs.pairwise_products(spark, sf_tiny), "Generate")
+    assert len(columns) <= 1 + len(feature_jobs.SELECTED_ATTRIBUTES)
+
+
 def test_intercept_only_scores_the_training_mean(spark, clean):
     d, train, holdout = clean
     r = model_jobs.fit_intercept_only(spark, d.data_dir).first()
