@@ -73,14 +73,15 @@ def value_counts(long: DataFrame, keys=("column_name",)) -> DataFrame:
     return long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def quartiles(long: DataFrame, keys=("column_name",), exact: bool = True) -> DataFrame:
+def quartiles(long: DataFrame, keys=("column_name",), exact: bool = True, counted: bool = False) -> DataFrame:
     """q1, median, q3 per group; linear interpolation when exact.
 
     The exact path weights each distinct value by its count, which gives
-    the same interpolated quantiles as the raw rows."""
+    the same interpolated quantiles as the raw rows.  ``counted`` says that
+    ``long`` holds such counts already, as ``n``."""
     if exact:
-        counted = value_counts(long, keys)
-        q = counted.groupBy(*keys).agg(F.percentile(F.col("value"), QUARTILES, F.col("n")).alias("_q"))
+        counts = long if counted else value_counts(long, keys)
+        q = counts.groupBy(*keys).agg(F.percentile(F.col("value"), QUARTILES, F.col("n")).alias("_q"))
     else:
         q = long.groupBy(*keys).agg(_quartile_cols(exact=False).alias("_q"))
     return q.select(
@@ -244,7 +245,10 @@ def screen_attributes(
     dominant_share: float = 0.95,
     missing_share: float = 0.5,
 ) -> DataFrame:
-    """Flag flat, dominated or mostly missing columns."""
+    """Flag flat, dominated or mostly missing columns.
+
+    Shares and quartiles come from the same counts per value, so the latest records
+    are found and unfolded once."""
     columns = numeric + categorical
     structs = [
         F.struct(
@@ -255,13 +259,14 @@ def screen_attributes(
         for c in columns
     ]
     long = df.select(F.explode(F.array(*structs)).alias("_v")).select("_v.*")
-    counts = long.groupBy("column_name", "text").agg(F.count(F.lit(1)).alias("_n"))
+    # A text has one value, so counting by both forms the same groups as by text.
+    counts = value_counts(long, ("column_name", "text"))
     per_column = counts.groupBy("column_name").agg(
-        F.sum("_n").alias("_rows"),
-        F.sum(F.when(F.col("text").isNull(), F.col("_n")).otherwise(0)).alias("_missing"),
-        F.max(F.when(F.col("text").isNotNull(), F.col("_n"))).alias("_top"),
+        F.sum("n").alias("_rows"),
+        F.sum(F.when(F.col("text").isNull(), F.col("n")).otherwise(0)).alias("_missing"),
+        F.max(F.when(F.col("text").isNotNull(), F.col("n"))).alias("_top"),
     )
-    flat = quartiles(long.where(F.col("column_name").isin(*numeric)) if numeric else long.limit(0))
+    flat = quartiles(counts, counted=True)
     roles = F.create_map(
         *[x for c in columns for x in (F.lit(c), F.lit("numeric" if c in numeric else "categorical"))]
     )

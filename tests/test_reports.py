@@ -73,6 +73,13 @@ def test_screened_attributes(spark, odd):
     assert sorted(got) == sorted(want)
 
 
+def test_screening_goes_through_the_records_once(spark, odd):
+    screened = profile_jobs.screen_attributes(spark, odd[0].data_dir)
+    screened.collect()
+    final = screened._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Window [") == 1
+
+
 def test_structural_fill_labels_only_missing_descriptors(spark, odd):
     d, _ = odd
     sales = d.sales.toPandas()
