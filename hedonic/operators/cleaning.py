label_correlations: repair sales before the latest delivery is chosen

Symptom: the query shuffled several times what it reads.
Evidence: all columns that the cleaning rules look at went through the shuffle that finds each sale's latest delivery, 40 MB for 147,175 deliveries, though only numbers are correlated.
Fix: a rule looks at one record, so each delivery is repaired and marked first; the shuffle carries the mark and the columns in use. Other queries that read the clean table once gain the same way; they were not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1025 -> 916 s, shuffle 3.98 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 244 -> 252 MB; at 6 GB of input CPU 4590 -> 3605 s, shuffle 23.87 -> 8.91 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 453 -> 185 MB; with hot keys, at 1 GB of input CPU 1045 -> 788 s, shuffle 3.96 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 244 -> 252 MB.

@@ -2,7 +2,7 @@
 
 Each rule is a ``DataFrame -> DataFrame`` projection or filter, so the
 recipe is one lazy Catalyst plan: Spark fuses the filters and projections
-into a single pass after the latest-version shuffle.  Audits are ordinary
+into a single pass.  Audits are ordinary
 aggregates over the same plan (see ``quality``); they run before the fills
 that would hide a violation.
 """
@@ -180,15 +180,26 @@ def _fill(df: DataFrame, fills: dict[str, Column]) -> DataFrame:
 
 def clean_stages(sales: DataFrame, roles: Roles) -> list[DataFrame]:
     """One DataFrame per stage: the latest delivery per sale with NA and ''
-    as null, then the table after each of the ``repairs``."""
-    return repair_stages(latest_records(sales), roles)
+    as null, then the table after each of the ``repairs``.
 
+    A repair looks at one record only, so every delivery is repaired and judged
+    before the latest is chosen.  The shuffle then carries the columns that a job
+    uses, not all those that the rules read.  A delivery that fails a rule takes part,
+    as it may replace an earlier one that does not."""
+    marked = repair_stages(sales, roles, mark="_kept")
+    return [latest_records(stage).where("_kept").drop("_kept") for stage in marked]
 
-def repair_stages(current: DataFrame, roles: Roles) -> list[DataFrame]:
-    """``clean_stages`` of records that are the latest of their sales already."""
-    stages = [tokens_to_null(current)]
+
+def repair_stages(current: DataFrame, roles: Roles, mark: str | None = None) -> list[DataFrame]:
+    """``clean_stages`` of records that are the latest of their sales already.
+
+    With ``mark`` all records stay, and that column tells those that the steps keep."""
+    start = tokens_to_null(current)
+    stages = [start.withColumn(mark, F.lit(True)) if mark else start]
     for step in repairs(roles):
-        kept = stages[-1] if step.keep is None else stages[-1].where(step.keep)
+        kept = stages[-1]
+        if step.keep is not None:
+            kept = kept.withColumn(mark, F.col(mark) & step.keep) if mark else kept.where(step.keep)
         stages.append(_fill(kept, step.fills))
     return stages
 
